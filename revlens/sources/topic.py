@@ -8,6 +8,8 @@ offset, timestamp, timestampType), which is how the jobs are tested.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,7 +47,18 @@ def read_topic_stream(
     reader = spark.readStream.format(fmt).schema(ENVELOPE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(source)
+    return reader.load(stream_path(source))
+
+
+def stream_path(source: str) -> str:
+    """A path the file stream source accepts.
+
+    The file source watches a folder; a single topic file is named through a
+    one-file glob pattern instead, so that it is streamed like a folder.
+    """
+    if any(ch in source for ch in "*?[") or not os.path.isfile(source):
+        return source
+    return source[:-1] + "[" + source[-1] + "]"
 
 
 def publish_messages(msgs: DataFrame, target, fmt: str = "parquet", topic: str = "game-reviews") -> None:
