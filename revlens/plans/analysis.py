@@ -195,3 +195,159 @@ def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def point_biserial(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Correlation of score and votes with its t-test."""
     return dist.point_biserial(silver_table(spark, tables_dir))
+
+
+_UTC_TS = "timezone('UTC', \"timestamp\")"
+_LEN = "coalesce(length(review_text), 0)"
+
+# Headline figures (DuckDB SQL over silver_reviews).
+OVERVIEW_SQL = """
+SELECT count(*) AS reviews, count(DISTINCT app_name) AS distinct_apps,
+    min("timestamp") AS first_review, max("timestamp") AS last_review
+FROM silver_reviews
+"""
+
+# Rows and percent per label.
+CLASS_DISTRIBUTION_SQL = """
+SELECT label, count(*) AS reviews, 100.0 * count(*) / (SELECT count(*) FROM silver_reviews) AS percent
+FROM silver_reviews GROUP BY label
+"""
+
+# Majority to minority ratio.
+CLASS_IMBALANCE_SQL = """
+SELECT positives, negatives,
+    greatest(positives, negatives) / greatest(least(positives, negatives), 1)::DOUBLE AS ratio,
+    greatest(positives, negatives) / greatest(least(positives, negatives), 1)::DOUBLE > 2
+        OR least(positives, negatives) = 0 AS imbalanced
+FROM (SELECT count(*) FILTER (WHERE label = 1) AS positives, count(*) FILTER (WHERE label = 0) AS negatives
+      FROM silver_reviews)
+"""
+
+DESCRIBE_NUMERIC_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, count({c}) AS count, avg({c}::DOUBLE) AS mean,
+        stddev_samp({c}::DOUBLE) AS std, min({c})::DOUBLE AS min,
+        quantile_cont({c}::DOUBLE, 0.25) AS p25, quantile_cont({c}::DOUBLE, 0.5) AS p50,
+        quantile_cont({c}::DOUBLE, 0.75) AS p75, max({c})::DOUBLE AS max FROM silver_reviews"""
+    for c in ("app_id", "review_score", "review_votes")
+)
+
+NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, count(*) FILTER (WHERE "{c}" IS NULL) AS null_count,
+        CASE WHEN count(*) > 0 THEN 100.0 * count(*) FILTER (WHERE "{c}" IS NULL) / count(*) ELSE 0.0 END
+        AS null_pct FROM silver_reviews"""
+    for c in (
+        "timestamp", "user_id", "event_type", "app_id", "app_name",
+        "review_text", "review_score", "review_votes", "label",
+    )
+)
+
+WITH_CALENDAR_SQL = f"""
+SELECT user_id, "timestamp", CAST({_UTC_TS} AS DATE) AS review_date, CAST(hour({_UTC_TS}) AS INTEGER) AS hour,
+    dayname({_UTC_TS}) AS day_name, CAST(date_trunc('week', {_UTC_TS}) AS DATE) AS week_start
+FROM silver_reviews
+"""
+
+DAILY_COUNTS_SQL = f"""
+SELECT CAST({_UTC_TS} AS DATE) AS review_date, count(*) AS reviews
+FROM silver_reviews WHERE "timestamp" IS NOT NULL GROUP BY 1
+"""
+
+HOURLY_COUNTS_SQL = f"""
+SELECT CAST(hour({_UTC_TS}) AS INTEGER) AS hour, count(*) AS reviews
+FROM silver_reviews WHERE "timestamp" IS NOT NULL GROUP BY 1
+"""
+
+WEEKLY_COUNTS_SQL = f"""
+SELECT CAST(date_trunc('week', {_UTC_TS}) AS DATE) AS week_start, count(*) AS reviews
+FROM silver_reviews WHERE "timestamp" IS NOT NULL GROUP BY 1
+"""
+
+DAILY_SENTIMENT_SQL = f"""
+SELECT CAST({_UTC_TS} AS DATE) AS review_date,
+    count(*) FILTER (WHERE label = 1) AS positive, count(*) FILTER (WHERE label = 0) AS negative
+FROM silver_reviews WHERE "timestamp" IS NOT NULL GROUP BY 1
+"""
+
+VOLUME_TREND_SQL = f"""
+SELECT review_date, reviews,
+    CASE WHEN count(*) OVER w = 7 THEN avg(reviews) OVER w END AS rolling_mean
+FROM ({DAILY_COUNTS_SQL})
+WINDOW w AS (ORDER BY review_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+"""
+
+SENTIMENT_TREND_SQL = f"""
+SELECT review_date, positive, negative, avg(positive) OVER w AS positive_ma, avg(negative) OVER w AS negative_ma
+FROM ({DAILY_SENTIMENT_SQL})
+WINDOW w AS (ORDER BY review_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+"""
+
+PEAK_HOUR_SQL = f"SELECT hour, reviews FROM ({HOURLY_COUNTS_SQL}) ORDER BY reviews DESC, hour LIMIT 1"
+
+LENGTH_STATS_SQL = f"""
+SELECT avg({_LEN}) AS mean_length, quantile_cont({_LEN}, 0.5) AS median_length,
+    quantile_cont({_LEN}, 0.99) AS p99_length, max({_LEN})::BIGINT AS max_length
+FROM silver_reviews
+"""
+
+LENGTH_BY_CLASS_SQL = f"""
+SELECT label, avg({_LEN}) AS mean_length, quantile_cont({_LEN}, 0.5) AS median_length,
+    stddev_samp({_LEN}) AS std_length
+FROM silver_reviews GROUP BY label
+"""
+
+VOTE_STATS_SQL = """
+SELECT avg(review_votes) AS mean_votes, quantile_cont(review_votes, 0.5) AS median_votes,
+    max(review_votes) AS max_votes, 100.0 * count(*) FILTER (WHERE review_votes = 0) / count(*) AS zero_pct
+FROM silver_reviews
+"""
+
+VOTES_BY_CLASS_SQL = "SELECT label, avg(review_votes) AS mean_votes FROM silver_reviews GROUP BY label"
+
+
+def _histogram_sql(values_sql: str, bins: int = 100) -> str:
+    return f"""
+WITH v AS ({values_sql}),
+b AS (SELECT CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+             CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi FROM v HAVING count(*) > 0),
+w AS (SELECT lo, (hi - lo) / {bins} AS w FROM b),
+g AS (SELECT x, lo, w, CAST(floor((x - lo) / w) AS INTEGER) AS guess FROM v, w),
+c AS (SELECT least(greatest(CASE WHEN x < lo + guess * w THEN guess - 1
+                                 WHEN x >= lo + (guess + 1) * w THEN guess + 1 ELSE guess END, 0), {bins - 1}) AS bin,
+             count(*) AS n
+      FROM g GROUP BY 1)
+SELECT g.bin::INTEGER AS bin, lo + g.bin * w AS lower, lo + (g.bin + 1) * w AS upper, coalesce(c.n, 0) AS reviews
+FROM w, range({bins}) g(bin) LEFT JOIN c ON c.bin = g.bin
+"""
+
+
+LENGTH_HISTOGRAM_SQL = _histogram_sql(f"SELECT {_LEN}::DOUBLE AS x FROM silver_reviews")
+VOTE_HISTOGRAM_SQL = _histogram_sql("SELECT review_votes::DOUBLE AS x FROM silver_reviews WHERE review_votes > 0")
+
+BOX_STATS_SQL = """
+WITH v AS (SELECT label, review_votes::DOUBLE AS x FROM silver_reviews WHERE review_votes IS NOT NULL),
+q AS (SELECT label, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3
+      FROM v GROUP BY label),
+w AS (SELECT q.label, q1, median, q3,
+        least(min(x) FILTER (WHERE x >= q1 - 1.5 * (q3 - q1)), q1) AS lower_whisker,
+        greatest(max(x) FILTER (WHERE x <= q3 + 1.5 * (q3 - q1)), q3) AS upper_whisker
+      FROM v JOIN q USING (label) GROUP BY q.label, q1, median, q3)
+SELECT w.label, q1, median, q3, lower_whisker, upper_whisker,
+    count(*) FILTER (WHERE x < lower_whisker OR x > upper_whisker) AS outliers
+FROM v JOIN w USING (label) GROUP BY w.label, q1, median, q3, lower_whisker, upper_whisker
+"""
+
+_CORR_VARS = {
+    "app_id": "app_id::DOUBLE",
+    "review_score": "review_score::DOUBLE",
+    "review_votes": "review_votes::DOUBLE",
+    "text_length": "length(review_text)::DOUBLE",
+}
+
+CORRELATION_MATRIX_SQL = " UNION ALL ".join(
+    f"""SELECT '{a}' AS col_a, '{b}' AS col_b,
+        CASE WHEN regr_count({eb}, {ea}) >= 2 AND regr_sxx({eb}, {ea}) > 0 AND regr_syy({eb}, {ea}) > 0
+             THEN {"1.0" if a == b else f"greatest(-1.0, least(1.0, regr_sxy({eb}, {ea}) / sqrt(regr_sxx({eb}, {ea}) * regr_syy({eb}, {ea}))))"}
+        END AS r FROM silver_reviews"""
+    for a, ea in _CORR_VARS.items()
+    for b, eb in _CORR_VARS.items()
+)

@@ -149,3 +149,68 @@ def dashboard_tables(spark: SparkSession, tables_dir: str, root: str | None = No
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Confusion counts per model (DuckDB SQL over scored_reviews).
+CONFUSION_MATRIX_SQL = """
+SELECT run_id, model,
+    count(*) FILTER (WHERE label = 1 AND prediction = 1.0) AS tp,
+    count(*) FILTER (WHERE label <> 1 AND prediction <> 1.0) AS tn,
+    count(*) FILTER (WHERE label <> 1 AND prediction = 1.0) AS fp,
+    count(*) FILTER (WHERE label = 1 AND prediction <> 1.0) AS fn
+FROM scored_reviews GROUP BY run_id, model
+"""
+
+CLASSIFICATION_METRICS_SQL = f"""
+WITH c AS ({CONFUSION_MATRIX_SQL}),
+r AS (SELECT run_id, model, tp::DOUBLE AS tp, tn::DOUBLE AS tn, fp::DOUBLE AS fp, fn::DOUBLE AS fn,
+        (tp + tn + fp + fn)::DOUBLE AS n FROM c),
+p AS (SELECT *,
+        CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0 END AS p1,
+        CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0 END AS r1,
+        CASE WHEN tn + fn > 0 THEN tn / (tn + fn) ELSE 0 END AS p0,
+        CASE WHEN tn + fp > 0 THEN tn / (tn + fp) ELSE 0 END AS r0,
+        (tp + fn) / n AS w1, (tn + fp) / n AS w0 FROM r)
+SELECT run_id, model, (tp + tn) / n AS accuracy, w1 * p1 + w0 * p0 AS precision, w1 * r1 + w0 * r0 AS recall,
+    w1 * CASE WHEN p1 + r1 > 0 THEN 2 * p1 * r1 / (p1 + r1) ELSE 0 END
+        + w0 * CASE WHEN p0 + r0 > 0 THEN 2 * p0 * r0 / (p0 + r0) ELSE 0 END AS f1
+FROM p
+"""
+
+
+def _auc_sql(score: str, name: str) -> str:
+    return f"""
+WITH s AS (SELECT run_id, model, {score} AS score,
+             count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg
+           FROM scored_reviews GROUP BY ALL),
+c AS (SELECT *, sum(neg) OVER (PARTITION BY run_id, model ORDER BY score
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS below FROM s)
+SELECT run_id, model,
+    CASE WHEN sum(pos) > 0 AND sum(neg) > 0
+         THEN sum(pos * (coalesce(below, 0) + 0.5 * neg)) / (sum(pos) * sum(neg)) END AS {name}
+FROM c GROUP BY run_id, model
+"""
+
+
+ROC_AUC_SQL = _auc_sql("probability[2]", "auc")
+EVALUATOR_AUC_SQL = _auc_sql("raw_prediction[2]", "auc_raw")
+
+BEST_RUN_SQL = """
+SELECT run_id,
+    CASE model WHEN 'LogisticRegression' THEN 'Logistic Regression' WHEN 'DecisionTree' THEN 'Decision Tree'
+        WHEN 'RandomForest' THEN 'Random Forest' WHEN 'GBT' THEN 'GBT' WHEN 'NaiveBayes' THEN 'Naive Bayes'
+        ELSE model END AS display_name,
+    auc, accuracy, f1, precision, recall,
+    CAST(row_number() OVER (ORDER BY auc DESC, run_id) AS INTEGER) AS rank,
+    row_number() OVER (ORDER BY auc DESC, run_id) = 1 AS is_best
+FROM model_runs WHERE experiment = 'review_sentiment' AND auc IS NOT NULL
+"""
+
+DASHBOARD_SUMMARY_SQL = f"""
+SELECT s.*, b.models_compared, b.best_model, b.best_auc
+FROM (SELECT count(*) AS total_reviews, count(*) FILTER (WHERE label = 1) AS positives,
+        count(*) FILTER (WHERE label = 0) AS negatives, count(DISTINCT app_name) AS distinct_apps
+      FROM silver_reviews) s,
+     (SELECT count(*) AS models_compared, max(display_name) FILTER (WHERE rank = 1) AS best_model,
+        max(auc) FILTER (WHERE rank = 1) AS best_auc FROM ({BEST_RUN_SQL})) b
+"""

@@ -80,3 +80,12 @@ def feature_table(spark: SparkSession, tables_dir: str, root: str | None = None)
     path = os.path.join(root, "features")
     build_feature_table(silver_table(spark, tables_dir), path)
     return read_layer(spark, path)
+
+
+# Class weights over all rows (DuckDB SQL over silver_reviews).
+CLASS_WEIGHTS_SQL = """
+SELECT label, count(*) AS rows,
+    (SELECT count(*) FROM silver_reviews) / ((SELECT count(DISTINCT label) FROM silver_reviews) * count(*))::DOUBLE
+        AS weight
+FROM silver_reviews GROUP BY label
+"""

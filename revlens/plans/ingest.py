@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.functions.parsing import parse_message_time
+from revlens.functions.parsing import DECIMAL_PATTERN, NA_TOKENS, parse_message_time
 from revlens.operators import ingest as ingest_ops
 from revlens.operators import layers as layer_ops
 from revlens.operators import messages as message_ops
@@ -128,3 +128,99 @@ def silver_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed Silver-style review table."""
     pin_utc(spark)
     return read_named(spark, tables_dir, "silver_reviews")
+
+
+def _sql_na(col: str) -> str:
+    tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in NA_TOKENS)
+    return f"({col} IS NULL OR {col} IN ({tokens}))"
+
+
+def _sql_number(col: str) -> str:
+    stripped = f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
+    return (
+        f"CASE WHEN coalesce(regexp_full_match({col}, '{DECIMAL_PATTERN[1:-1]}'), false) "
+        f"AND isfinite(TRY_CAST({stripped} AS DOUBLE)) THEN TRY_CAST({stripped} AS DOUBLE) END"
+    )
+
+
+_PARSED_EXPORT_SQL = f"""
+    SELECT *,
+        {_sql_na('app_id')} AS m_app_id, {_sql_na('app_name')} AS m_app_name,
+        {_sql_na('review_text')} AS m_text, {_sql_na('review_score')} AS m_score,
+        {_sql_na('review_votes')} AS m_votes, {_sql_na('timestamp_created')} AS m_time,
+        {_sql_number('app_id')} AS d_app_id, {_sql_number('review_score')} AS d_score,
+        {_sql_number('review_votes')} AS d_votes, {_sql_number('timestamp_created')} AS d_time
+    FROM review_csv
+"""
+
+_VALIDATED_SQL = f"""
+    SELECT *, CASE
+        WHEN m_app_id THEN 'missing_app_id'
+        WHEN m_app_name THEN 'missing_app_name'
+        WHEN m_text THEN 'missing_review_text'
+        WHEN m_score THEN 'missing_review_score'
+        WHEN d_score IS NULL THEN 'bad_review_score'
+        WHEN NOT m_votes AND d_votes IS NULL THEN 'bad_review_votes'
+        WHEN d_app_id IS NULL THEN 'bad_app_id'
+    END AS reject_reason
+    FROM ({_PARSED_EXPORT_SQL})
+"""
+
+# Accept or reject each export record (DuckDB SQL over the review_csv table).
+VALIDATE_REVIEWS_SQL = f"""
+SELECT record_no, reject_reason IS NULL AS accepted, reject_reason FROM ({_VALIDATED_SQL})
+"""
+
+# Rejected records per first failed check.
+REJECT_COUNTS_SQL = f"""
+SELECT reject_reason, count(*) AS records FROM ({_VALIDATED_SQL})
+WHERE reject_reason IS NOT NULL GROUP BY reject_reason
+"""
+
+_SCORE_SQL = "CASE WHEN trunc(d_score) IN (1, -1) THEN trunc(d_score) WHEN trunc(d_score) > 0 THEN 1 ELSE -1 END"
+
+# Accepted, rejected, positive and negative counts and shares.
+INGEST_SUMMARY_SQL = f"""
+SELECT accepted, rejected, positive, negative,
+    CASE WHEN accepted > 0 THEN 100.0 * positive / accepted ELSE 0.0 END AS positive_pct,
+    CASE WHEN accepted > 0 THEN 100.0 * negative / accepted ELSE 0.0 END AS negative_pct
+FROM (
+    SELECT count(*) FILTER (WHERE reject_reason IS NULL) AS accepted,
+        count(*) FILTER (WHERE reject_reason IS NOT NULL) AS rejected,
+        count(*) FILTER (WHERE reject_reason IS NULL AND {_SCORE_SQL} = 1) AS positive,
+        count(*) FILTER (WHERE reject_reason IS NULL AND {_SCORE_SQL} = -1) AS negative
+    FROM ({_VALIDATED_SQL})
+)
+"""
+
+# Typed message fields of each accepted record, with the fixed default time.
+NORMALIZE_REVIEWS_SQL = f"""
+SELECT record_no,
+    CASE WHEN m_time THEN '{FIXED_DEFAULT_TS.strftime("%Y-%m-%dT%H:%M:%S+00:00")}'
+         WHEN d_time IS NOT NULL AND trunc(d_time) BETWEEN -62135596800 AND 253402300799
+         THEN strftime(timezone('UTC', to_timestamp(trunc(d_time)::BIGINT)), '%Y-%m-%dT%H:%M:%S+00:00')
+         ELSE timestamp_created END AS timestamp,
+    'u_' || substr(md5(CAST(trunc(d_app_id)::BIGINT AS VARCHAR) || '|' || substr(review_text, 1, 500)), 1, 12) AS user_id,
+    'steam_review' AS event_type,
+    trunc(d_app_id)::BIGINT AS app_id,
+    app_name,
+    substr(review_text, 1, 500) AS review_text,
+    CAST({_SCORE_SQL} AS INTEGER) AS review_score,
+    CASE WHEN m_votes THEN 0 ELSE trunc(d_votes)::BIGINT END AS review_votes
+FROM ({_VALIDATED_SQL})
+WHERE reject_reason IS NULL
+"""
+
+# Largest offset + 1 and messages per topic partition.
+TOPIC_VOLUME_SQL = """
+SELECT topic, "partition", max("offset") + 1 AS end_offset, count(*) AS messages
+FROM review_topic GROUP BY topic, "partition"
+"""
+
+# Messages per epoch-aligned 10-second interval of broker time.
+TOPIC_THROUGHPUT_SQL = """
+SELECT to_timestamp(w) AS window_start, to_timestamp(w + 10) AS window_end,
+    count(*) AS messages, count(*) / 10.0 AS per_second
+FROM (SELECT CAST(floor(epoch("timestamp") / 10) * 10 AS BIGINT) AS w FROM review_topic)
+GROUP BY w
+"""

@@ -114,3 +114,13 @@ def layer_counts(spark: SparkSession, tables_dir: str, root: str | None = None)
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Gold daily statistics of the landed review table (DuckDB SQL).
+DAILY_STATS_SQL = """
+SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS review_date, app_id, app_name,
+    count(*) AS total_reviews,
+    count(*) FILTER (WHERE label = 1) AS positive_count,
+    count(*) FILTER (WHERE label = 0) AS negative_count
+FROM silver_reviews GROUP BY ALL
+"""
