@@ -177,7 +177,7 @@ def apply_features(model: PipelineModel, df: DataFrame) -> DataFrame:
 def _has_negative(df: DataFrame, col: str) -> bool:
     from pyspark.ml.stat import Summarizer
 
-    row = df.select(Summarizer.min(F.col(col)).alias("m")).first()
+    row = df.filter(F.col(col).isNotNull()).select(Summarizer.min(F.col(col)).alias("m")).first()
     return row is not None and row["m"] is not None and float(min(row["m"].toArray(), default=0.0)) < 0
 
 
