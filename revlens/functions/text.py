@@ -24,11 +24,15 @@ def word_runs(text: Column, stop_words=WORD_STOP_WORDS, min_len: int = 3) -> Col
     """Lower-cased runs of ASCII letters a-z of at least ``min_len``, minus stop words.
 
     Occurrences are kept (a higher-order ``filter``, not a set difference), so
-    repeats stay for frequency counts. A null text gives an empty array.
+    repeats stay for frequency counts. A null text gives an empty array. The
+    stop-word test is an ``isin``, which the optimizer turns into a hash-set
+    lookup (``INSET``) rather than a scan of the list for every word.
     """
     runs = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit("([a-z]+)"), 1)
-    stop = F.array(*[F.lit(w) for w in stop_words]) if stop_words else F.array().cast("array<string>")
-    return F.filter(runs, lambda t: (F.length(t) >= min_len) & ~F.array_contains(stop, t))
+    stop = list(stop_words)
+    if not stop:
+        return F.filter(runs, lambda t: F.length(t) >= min_len)
+    return F.filter(runs, lambda t: (F.length(t) >= min_len) & ~t.isin(stop))
 
 
 def code_point_length(text: Column) -> Column:
