@@ -1,7 +1,12 @@
-"""Queries equal their reference SQL, run by DuckDB over the same tables."""
+"""Queries equal their reference SQL, run by DuckDB over the same tables.
+
+Both the regular tables and the odd ones (nulls, repeated rows and keys) are
+compared.
+"""
 
 import datetime as dt
 import math
+import os
 
 import duckdb
 import pytest
@@ -48,13 +53,14 @@ CASES = {
 TABLES = ("review_csv", "review_topic", "silver_reviews", "scored_reviews", "model_runs")
 
 
-@pytest.fixture(scope="module")
-def duck(sf001):
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_root):
+    folder = os.path.join(data_root, request.param)
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{sf001}/{t}.parquet'")
-    yield con
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
+    yield folder, con
     con.close()
 
 
@@ -71,9 +77,10 @@ def _rows(rows):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_equals_reference_sql(spark, sf001, duck, name):
+def test_query_equals_reference_sql(spark, tables, name):
+    folder, duck = tables
     query, sql = CASES[name]
-    got = query(spark, sf001)
+    got = query(spark, folder)
     expected = duck.execute(sql)
     assert [c.lower() for c in got.columns] == [d[0].lower() for d in expected.description]
     assert _rows(got.collect()) == _rows(expected.fetchall())
