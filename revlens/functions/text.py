@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,24 @@ WORD_STOP_WORDS = tuple(
 WHITESPACE_CLASS = "[ \\t\\n\\x0B\\f\\r]"
 
 
+# The only non-ASCII characters whose Unicode lower case holds an ASCII letter:
+# capital I with dot above (lower case: i, combining dot above) and the Kelvin
+# sign (lower case: k).
+DOTTED_CAPITAL_I = "\u0130"
+KELVIN_SIGN = "\u212a"
+
+
+def letters_lowered(text: Column) -> Column:
+    """``text`` with the same runs of ASCII letters a-z as its full Unicode lower case.
+
+    Every other character lower-cases to something outside a-z, so mapping
+    A-Z, the dotted capital I and the Kelvin sign is enough; unlike ``lower``
+    it needs no Unicode case tables, whose first use costs seconds per JVM.
+    """
+    dotted = F.regexp_replace(text, DOTTED_CAPITAL_I, "i\u0307")
+    return F.translate(dotted, string.ascii_uppercase + KELVIN_SIGN, string.ascii_lowercase + "k")
+
+
 def word_runs(text: Column, stop_words=WORD_STOP_WORDS, min_len: int = 3) -> Column:
     """Lower-cased runs of ASCII letters a-z of at least ``min_len``, minus stop words.
 
@@ -28,7 +48,7 @@ def word_runs(text: Column, stop_words=WORD_STOP_WORDS, min_len: int = 3) -> Col
     stop-word test is an ``isin``, which the optimizer turns into a hash-set
     lookup (``INSET``) rather than a scan of the list for every word.
     """
-    runs = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit("([a-z]+)"), 1)
+    runs = F.regexp_extract_all(letters_lowered(F.coalesce(text, F.lit(""))), F.lit("([a-z]+)"), 1)
     stop = list(stop_words)
     if not stop:
         return F.filter(runs, lambda t: F.length(t) >= min_len)

@@ -132,6 +132,22 @@ def test_word_tokens_and_top_words(spark):
     assert top == {"great": 3, "fun": 2}
 
 
+def test_letter_runs_match_full_lower_case(spark):
+    from revlens.functions.text import letters_lowered
+
+    texts = ["\u0130stanbul KELVIN 5\u212a", "Stra\u00dfe \u03a3\u0391\u03a3 \u01c5ungla", "plain ascii", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "review_text string")
+
+    def runs(c):
+        return F.regexp_extract_all(c, F.lit("([a-z]+)"), 1)
+
+    rows = df.select(
+        runs(F.lower("review_text")).alias("full"), runs(letters_lowered(F.col("review_text"))).alias("ascii")
+    ).collect()
+    assert all(r.full == r.ascii for r in rows)
+    assert rows[0].ascii == ["i", "stanbul", "kelvin", "k"]
+
+
 def test_null_mask_sample_is_repeatable(spark):
     df = spark.createDataFrame([(i, None if i % 3 else "a") for i in range(50)], "k int, v string")
     a = profile.null_mask_sample(df.repartition(4), n=20, seed=7).collect()
