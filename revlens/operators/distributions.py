@@ -14,6 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revlens.functions.scalars import with_one_row
 from revlens.functions.text import code_point_length
 
 CORRELATION_COLUMNS = ("app_id", "review_score", "review_votes", "text_length")
@@ -105,7 +106,7 @@ def histogram(values: DataFrame, col: str, bins: int = 100, by=()) -> DataFrame:
     stats = stats.select(*by, lo.alias("__lo"), hi.alias("__hi"), "__n").withColumn(
         "__w", (F.col("__hi") - F.col("__lo")) / F.lit(bins)
     )
-    joined = vals.join(F.broadcast(stats), by, "inner") if by else vals.crossJoin(F.broadcast(stats))
+    joined = vals.join(F.broadcast(stats), by, "inner") if by else with_one_row(vals, stats)
     counts = joined.groupBy(
         *by, _bin_of(F.col("__v"), F.col("__lo"), F.col("__w"), F.lit(bins)).alias("bin")
     ).agg(F.count(F.lit(1)).alias("reviews"))
@@ -137,11 +138,7 @@ def clipped_lengths(silver: DataFrame, clip: float = 0.99) -> DataFrame:
     """(label, length) rows with lengths above the global ``clip`` quantile dropped."""
     lengths = with_length(silver).select("label", "length")
     cut = lengths.agg(F.percentile("length", clip).alias("__cut"))
-    return (
-        lengths.crossJoin(F.broadcast(cut))
-        .filter(F.col("length") <= F.col("__cut"))
-        .select("label", "length", "__cut")
-    )
+    return with_one_row(lengths, cut).filter(F.col("length") <= F.col("__cut")).select("label", "length", "__cut")
 
 
 def density_by_class(silver: DataFrame, bins: int = 80, clip: float = 0.99) -> DataFrame:
@@ -168,9 +165,9 @@ def kde_by_class(silver: DataFrame, points: int = 300, clip: float = 0.99) -> Da
     vals = clipped_lengths(silver, clip)
     cut = vals.agg(F.max("__cut").alias("__cut"))
     per_value = vals.groupBy("label", "length").agg(F.count(F.lit(1)).alias("__c"))
-    stats = vals.groupBy("label").agg(
-        F.count(F.lit(1)).alias("__n"), F.stddev_samp("length").alias("__s")
-    ).crossJoin(F.broadcast(cut)).withColumn(
+    stats = with_one_row(
+        vals.groupBy("label").agg(F.count(F.lit(1)).alias("__n"), F.stddev_samp("length").alias("__s")), cut
+    ).withColumn(
         "__h", F.col("__s") * F.pow(F.col("__n").cast("double"), F.lit(-0.2))
     )
     grid_x = F.col("__cut") * F.col("point") / F.lit(points - 1)

@@ -15,6 +15,7 @@ from pyspark.ml.linalg import SparseVector, DenseVector, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revlens.functions.scalars import with_one_row
 from revlens.functions.text import exclamation_count, uppercase_ratio, word_count
 
 TEXT_FEATURES = ("text_length", "word_count", "review_votes_d", "uppercase_ratio", "exclamation_count")
@@ -106,7 +107,7 @@ def class_weights(df: DataFrame, label: str = "label") -> DataFrame:
     """Per label: rows and weight = N / (classes present * rows)."""
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("rows"))
     totals = counts.agg(F.sum("rows").alias("__n"), F.count(F.lit(1)).alias("__c"))
-    return counts.crossJoin(F.broadcast(totals)).select(
+    return with_one_row(counts, totals).select(
         label, "rows", (F.col("__n") / (F.col("__c") * F.col("rows"))).alias("weight")
     )
 

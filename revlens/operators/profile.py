@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from revlens.functions.scalars import with_one_row
 from revlens.functions.text import code_point_length
 
 NUMERIC_COLUMNS = ("app_id", "review_score", "review_votes")
@@ -32,7 +33,7 @@ def class_distribution(df: DataFrame, label: str = "label") -> DataFrame:
     """Rows and percent of all rows per label value."""
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("reviews"))
     total = df.agg(F.count(F.lit(1)).alias("total"))
-    return counts.crossJoin(F.broadcast(total)).select(
+    return with_one_row(counts, total).select(
         label, "reviews", (100.0 * F.col("reviews") / F.col("total")).alias("percent")
     )
 
@@ -211,9 +212,7 @@ def eda_report(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> DataFra
         return F.round(F.when(F.col("silver_rows") > 0, share).otherwise(0.0), 2)
 
     return (
-        b.crossJoin(s)
-        .crossJoin(g)
-        .join(top, how="left")
+        with_one_row(with_one_row(with_one_row(s, b), g), top)
         .select(
             "bronze_rows",
             "silver_rows",

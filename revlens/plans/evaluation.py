@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revlens.functions.scalars import with_one_row
 from revlens.operators import distributions as dist
 from revlens.operators import evaluation as ev
 from revlens.operators import layers as layer_ops
@@ -99,7 +100,7 @@ def summary_row(silver: DataFrame, runs: DataFrame, experiment: str = ru.DEFAULT
         F.max_by("display_name", F.when(F.col("rank") == 1, F.lit(1))).alias("best_model"),
         F.max(F.when(F.col("rank") == 1, F.col("auc"))).alias("best_auc"),
     )
-    return counts.crossJoin(best)
+    return with_one_row(counts, best)
 
 
 def dashboard_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
