@@ -99,3 +99,33 @@ def top_app_days(gold: DataFrame, k: int = 5) -> DataFrame:
     return gold.orderBy(
         F.desc("total_reviews"), F.asc("review_date"), F.asc("app_id"), F.asc("app_name")
     ).limit(k)
+
+
+def app_daily_sentiment(silver: DataFrame, days: int = TREND_ROWS) -> DataFrame:
+    """Per app and UTC date: reviews, positives, positive share and its trailing ``days``-day share.
+
+    The trailing share pools the app's reviews of the ``days`` calendar days
+    ending at the date (missing days count as no reviews), so a quiet day does
+    not weigh as much as a busy one. Rows without a time are left out.
+
+    Rows are first aggregated to one per (app, date), so even an app holding
+    a large share of all reviews adds only one row per day to its window
+    partition; the window never sees raw reviews.
+    """
+    per_day = (
+        silver.filter(F.col("timestamp").isNotNull())
+        .groupBy("app_id", "app_name", review_date(F.col("timestamp")).alias("review_date"))
+        .agg(F.count(F.lit(1)).alias("reviews"), F.count_if(F.col("label") == 1).alias("positive"))
+    )
+    day_no = F.unix_date(F.col("review_date"))
+    w = Window.partitionBy("app_id", "app_name").orderBy(day_no).rangeBetween(-(days - 1), Window.currentRow)
+    return per_day.select(
+        "app_id",
+        "app_name",
+        "review_date",
+        "reviews",
+        "positive",
+        (F.col("positive") / F.col("reviews")).alias("positive_share"),
+        F.sum("reviews").over(w).alias("reviews_window"),
+        (F.sum("positive").over(w) / F.sum("reviews").over(w)).alias("positive_share_window"),
+    )

@@ -127,6 +127,11 @@ def sentiment_trend(spark: SparkSession, tables_dir: str, n: int = 7) -> DataFra
     return ts.sentiment_trend(daily_sentiment(spark, tables_dir), n)
 
 
+def app_daily_sentiment_share(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
+    """Per app and date, the positive share of reviews and its trailing ``days``-day share."""
+    return ts.app_daily_sentiment(silver_table(spark, tables_dir), days)
+
+
 def peak_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The busiest UTC hour."""
     return ts.peak_hour(hourly_counts(spark, tables_dir))
@@ -281,6 +286,18 @@ FROM ({DAILY_SENTIMENT_SQL})
 WINDOW w AS (ORDER BY review_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
 """
 
+APP_DAILY_SENTIMENT_SHARE_SQL = f"""
+WITH per_day AS (
+    SELECT app_id, app_name, CAST({_UTC_TS} AS DATE) AS review_date,
+        count(*) AS reviews, count(*) FILTER (WHERE label = 1) AS positive
+    FROM silver_reviews WHERE "timestamp" IS NOT NULL GROUP BY 1, 2, 3
+)
+SELECT app_id, app_name, review_date, reviews, positive, positive / reviews AS positive_share,
+    sum(reviews) OVER w AS reviews_window, sum(positive) OVER w / sum(reviews) OVER w AS positive_share_window
+FROM per_day
+WINDOW w AS (PARTITION BY app_id, app_name ORDER BY review_date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
+"""
+
 PEAK_HOUR_SQL = f"SELECT hour, reviews FROM ({HOURLY_COUNTS_SQL}) ORDER BY reviews DESC, hour LIMIT 1"
 
 LENGTH_STATS_SQL = f"""

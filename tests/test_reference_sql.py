@@ -33,6 +33,7 @@ CASES = {
     "daily_sentiment": (analysis.daily_sentiment, analysis.DAILY_SENTIMENT_SQL),
     "volume_trend": (analysis.volume_trend, analysis.VOLUME_TREND_SQL),
     "sentiment_trend": (analysis.sentiment_trend, analysis.SENTIMENT_TREND_SQL),
+    "app_daily_sentiment_share": (analysis.app_daily_sentiment_share, analysis.APP_DAILY_SENTIMENT_SHARE_SQL),
     "peak_hour": (analysis.peak_hour, analysis.PEAK_HOUR_SQL),
     "length_stats": (analysis.length_stats, analysis.LENGTH_STATS_SQL),
     "length_by_class": (analysis.length_by_class, analysis.LENGTH_BY_CLASS_SQL),

@@ -148,6 +148,28 @@ def test_letter_runs_match_full_lower_case(spark):
     assert rows[0].ascii == ["i", "stanbul", "kelvin", "k"]
 
 
+def test_app_daily_sentiment_window_counts_calendar_days(spark):
+    def day(d, h=12):
+        return dt.datetime(2024, 1, d, h, tzinfo=dt.timezone.utc)
+
+    rows = [
+        (1, "a", day(1), 1), (1, "a", day(1, 3), 0), (1, "a", day(2), 1),
+        (1, "a", day(9), 0),  # 8 days after the first: days 1 and 2 are out of its window
+        (2, None, day(1), 1), (2, None, None, 1),  # no time: left out
+    ]
+    df = spark.createDataFrame(rows, "app_id int, app_name string, timestamp timestamp, label int")
+    got = {
+        (r.app_id, r.review_date.day): (r.reviews, r.positive, r.positive_share, r.reviews_window, r.positive_share_window)
+        for r in timeseries.app_daily_sentiment(df).collect()
+    }
+    assert got == {
+        (1, 1): (2, 1, 0.5, 2, 0.5),
+        (1, 2): (1, 1, 1.0, 3, pytest.approx(2 / 3)),
+        (1, 9): (1, 0, 0.0, 1, 0.0),
+        (2, 1): (1, 1, 1.0, 1, 1.0),
+    }
+
+
 def test_null_mask_sample_is_repeatable(spark):
     df = spark.createDataFrame([(i, None if i % 3 else "a") for i in range(50)], "k int, v string")
     a = profile.null_mask_sample(df.repartition(4), n=20, seed=7).collect()
