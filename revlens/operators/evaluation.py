@@ -267,3 +267,35 @@ def leaderboard(preds: DataFrame, runs: DataFrame | None = None, by=GROUP) -> Da
         "train_time_seconds",
         F.row_number().over(w).cast("int").alias("rank"),
     )
+
+
+def calibration(preds: DataFrame, bins: int = 10, by=GROUP, label: str = "label", probability: str = "probability") -> DataFrame:
+    """Reliability table: per group and probability bin, mean predicted probability and observed positive rate.
+
+    Bin ``b`` holds class-1 probabilities in [b / bins, (b + 1) / bins); 1.0
+    falls in the last bin. Rows without a probability (null or NaN) are left
+    out; ``positive_rate`` is over rows with a label. A plain grouped
+    aggregate, partially aggregated before the shuffle.
+    """
+    p = positive_probability(preds, probability)
+    rows = preds.select(*by, p.alias("__p"), F.col(label).alias("__y")).filter(
+        F.col("__p").isNotNull() & ~F.isnan("__p")
+    )
+    b = F.greatest(F.least(F.floor(F.col("__p") * bins), F.lit(bins - 1)), F.lit(0)).cast("int")
+    return (
+        rows.groupBy(*by, b.alias("bin"))
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.avg("__p").alias("mean_probability"),
+            F.avg((F.col("__y") == 1).cast("double")).alias("positive_rate"),
+        )
+        .select(
+            *by,
+            "bin",
+            (F.col("bin") / F.lit(bins)).alias("lower"),
+            ((F.col("bin") + 1) / F.lit(bins)).alias("upper"),
+            "rows",
+            "mean_probability",
+            "positive_rate",
+        )
+    )

@@ -73,3 +73,25 @@ def topic_throughput(envelope: DataFrame, seconds: int = 10) -> DataFrame:
             (F.col("messages") / F.lit(float(seconds))).alias("per_second"),
         )
     )
+
+
+LATENESS_SECONDS = (60, 3600, 86400)
+
+
+def message_lateness(decoded: DataFrame, thresholds=LATENESS_SECONDS) -> DataFrame:
+    """Per UTC date of broker time: messages, those with an event time, and how many arrived late.
+
+    Lateness is broker time minus event time in seconds; ``late_<s>s`` counts
+    messages more than ``s`` seconds late, and ``max_lateness_seconds`` is the
+    largest lateness seen (negative when every event time lies ahead of the
+    broker). It shows how large a watermark must be for a windowed Gold
+    aggregate to keep the late messages. Input is ``decode_messages`` output.
+    """
+    lateness = (F.unix_micros(F.col("kafka_timestamp")) - F.unix_micros(F.col("timestamp"))) / F.lit(1_000_000.0)
+    rows = decoded.select(F.to_date(F.col("kafka_timestamp")).alias("broker_date"), lateness.alias("__late"))
+    return rows.groupBy("broker_date").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count("__late").alias("with_event_time"),
+        *[F.count_if(F.col("__late") > s).alias(f"late_{s}s") for s in thresholds],
+        F.max("__late").alias("max_lateness_seconds"),
+    )

@@ -55,6 +55,11 @@ def roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.roc_auc(_scored(spark, tables_dir))
 
 
+def model_calibration(spark: SparkSession, tables_dir: str, bins: int = 10) -> DataFrame:
+    """Per model and probability decile, mean predicted probability against the observed positive rate."""
+    return ev.calibration(_scored(spark, tables_dir), bins)
+
+
 def leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Models ranked by AUC with their metrics and fit times."""
     return ev.leaderboard(_scored(spark, tables_dir), _runs(spark, tables_dir))
@@ -196,6 +201,17 @@ FROM c GROUP BY run_id, model
 ROC_AUC_SQL = _auc_sql("probability[2]", "auc")
 EVALUATOR_AUC_SQL = _auc_sql("raw_prediction[2]", "auc_raw")
 
+MODEL_CALIBRATION_SQL = """
+WITH p AS (
+    SELECT run_id, model, probability[2] AS p, label FROM scored_reviews
+    WHERE probability[2] IS NOT NULL AND NOT isnan(probability[2])
+)
+SELECT run_id, model, b AS bin, b / 10 AS lower, (b + 1) / 10 AS upper, count(*) AS "rows",
+    avg(p) AS mean_probability, avg(CASE WHEN label IS NULL THEN NULL WHEN label = 1 THEN 1.0 ELSE 0.0 END) AS positive_rate
+FROM (SELECT *, CAST(greatest(least(floor(p * 10), 9), 0) AS INTEGER) AS b FROM p)
+GROUP BY run_id, model, b
+"""
+
 BEST_RUN_SQL = """
 SELECT run_id,
     CASE model WHEN 'LogisticRegression' THEN 'Logistic Regression' WHEN 'DecisionTree' THEN 'Decision Tree'

@@ -109,6 +109,11 @@ def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return message_ops.decode_messages(_topic(spark, tables_dir))
 
 
+def message_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per broker date, messages arriving more than a minute, an hour and a day after their event time."""
+    return message_ops.message_lateness(message_ops.decode_messages(_topic(spark, tables_dir), keep_position=False))
+
+
 def contract_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages with and without each required key."""
     return message_ops.contract_report(_topic(spark, tables_dir))

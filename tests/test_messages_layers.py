@@ -136,3 +136,25 @@ def test_batch_layers_invariants(spark, sf0001, workdir):
     assert gold.agg(F.sum(F.col("positive_count") + F.col("negative_count"))).first()[0] == silver.count()
     again = layer_jobs.run_layers(spark, f"{sf0001}/review_topic.parquet", workdir)
     assert spark.read.parquet(again["bronze"]).count() == topic.count()
+
+
+def test_message_lateness_per_broker_date(spark):
+    env = _envelope(
+        spark,
+        [
+            (_msg(), 0, 0, 0),  # two hours late
+            (_msg(timestamp="2024-01-01T11:59:30+00:00"), 0, 1, 0),  # 30 s late
+            (_msg(timestamp="2023-12-30T12:00:00+00:00"), 0, 2, 0),  # two days late
+            (_msg(timestamp="2024-01-01T12:05:00+00:00"), 0, 3, 0),  # event time ahead of the broker
+            (None, 0, 4, 0),
+            (_msg(timestamp="not a time"), 0, 5, 0),
+            (_msg(timestamp="2024-01-01T11:59:30+00:00"), 1, 0, 86400),  # next broker day
+        ],
+    )
+    got = {r.broker_date.day: r.asDict() for r in messages.message_lateness(messages.decode_messages(env)).collect()}
+    assert {k: (v["messages"], v["with_event_time"], v["late_60s"], v["late_3600s"], v["late_86400s"]) for k, v in got.items()} == {
+        1: (6, 4, 2, 2, 1),
+        2: (1, 1, 1, 1, 1),
+    }
+    assert got[1]["max_lateness_seconds"] == 2 * 86400
+    assert got[2]["max_lateness_seconds"] == 86400 + 30

@@ -48,6 +48,7 @@ CASES = {
     "roc_auc": (evaluation.roc_auc, evaluation.ROC_AUC_SQL),
     "evaluator_auc": (evaluation.evaluator_auc, evaluation.EVALUATOR_AUC_SQL),
     "best_run": (evaluation.best_run, evaluation.BEST_RUN_SQL),
+    "model_calibration": (evaluation.model_calibration, evaluation.MODEL_CALIBRATION_SQL),
     "dashboard_summary": (evaluation.dashboard_summary, evaluation.DASHBOARD_SUMMARY_SQL),
     "class_weights": (features.class_weights, features.CLASS_WEIGHTS_SQL),
 }
