@@ -95,3 +95,38 @@ def message_lateness(decoded: DataFrame, thresholds=LATENESS_SECONDS) -> DataFra
         *[F.count_if(F.col("__late") > s).alias(f"late_{s}s") for s in thresholds],
         F.max("__late").alias("max_lateness_seconds"),
     )
+
+
+def replayed_messages(envelope: DataFrame) -> DataFrame:
+    """Per topic partition and UTC broker date: messages, replays, and the largest replay gap.
+
+    A message is a replay when the same value bytes were first seen at another
+    position; the first copy is the earliest by (broker time, partition,
+    offset). ``max_gap_seconds`` is the longest time from a first copy to a
+    replay of it. Null values are never replays. This audits producer
+    retries and re-sends before the Silver dedup hides them.
+
+    The first copy of each repeated value comes from a partially aggregated
+    ``groupBy(value)``, so a value repeated millions of times is folded
+    before the shuffle; joining it back is an equi-join whose hot keys
+    adaptive execution splits (its skew-join handling), never a window that
+    sorts all copies of one value in one task.
+    """
+    position = F.struct("timestamp", "partition", "offset")
+    firsts = (
+        envelope.filter(F.col("value").isNotNull())
+        .groupBy("value")
+        .agg(F.min(position).alias("__first"), F.count(F.lit(1)).alias("__copies"))
+        .filter(F.col("__copies") > 1)
+        .select("value", "__first")
+    )
+    rows = envelope.select("value", "timestamp", "partition", "offset").join(firsts, "value", "left")
+    is_replay = F.col("__first").isNotNull() & (
+        (F.col("partition") != F.col("__first.partition")) | (F.col("offset") != F.col("__first.offset"))
+    )
+    gap = (F.unix_micros(F.col("timestamp")) - F.unix_micros(F.col("__first.timestamp"))) / F.lit(1_000_000.0)
+    return rows.groupBy("partition", F.to_date(F.col("timestamp")).alias("broker_date")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(is_replay).alias("replays"),
+        F.max(F.when(is_replay, gap)).alias("max_gap_seconds"),
+    )

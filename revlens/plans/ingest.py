@@ -114,6 +114,11 @@ def message_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return message_ops.message_lateness(message_ops.decode_messages(_topic(spark, tables_dir), keep_position=False))
 
 
+def replayed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per partition and broker date, messages whose exact bytes were first seen at another position."""
+    return message_ops.replayed_messages(_topic(spark, tables_dir))
+
+
 def contract_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages with and without each required key."""
     return message_ops.contract_report(_topic(spark, tables_dir))
@@ -222,6 +227,24 @@ SELECT topic, "partition", max("offset") + 1 AS end_offset, count(*) AS messages
 FROM review_topic GROUP BY topic, "partition"
 """
 
+# Messages per partition and broker date, and those whose bytes were first seen at another position.
+REPLAYED_MESSAGES_SQL = """
+WITH f AS (
+    SELECT *,
+        first_value("timestamp") OVER w AS f_ts, first_value("partition") OVER w AS f_p,
+        first_value("offset") OVER w AS f_o, count(*) OVER (PARTITION BY value) AS copies
+    FROM review_topic
+    WINDOW w AS (PARTITION BY value ORDER BY "timestamp" NULLS FIRST, "partition" NULLS FIRST, "offset" NULLS FIRST
+        ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+), r AS (
+    SELECT *, value IS NOT NULL AND copies > 1 AND ("partition" != f_p OR "offset" != f_o) AS is_replay FROM f
+)
+SELECT "partition", CAST(timezone('UTC', "timestamp") AS DATE) AS broker_date, count(*) AS messages,
+    count(*) FILTER (WHERE is_replay) AS replays,
+    max(CASE WHEN is_replay THEN (epoch_us("timestamp") - epoch_us(f_ts)) / 1000000.0 END) AS max_gap_seconds
+FROM r GROUP BY 1, 2
+"""
+
 # Messages per epoch-aligned 10-second interval of broker time.
 TOPIC_THROUGHPUT_SQL = """
 SELECT to_timestamp(w) AS window_start, to_timestamp(w + 10) AS window_end,

@@ -158,3 +158,25 @@ def test_message_lateness_per_broker_date(spark):
     }
     assert got[1]["max_lateness_seconds"] == 2 * 86400
     assert got[2]["max_lateness_seconds"] == 86400 + 30
+
+
+def test_replayed_messages_counts_copies_at_other_positions(spark):
+    a, b = _msg(user_id="u_a"), _msg(user_id="u_b")
+    env = _envelope(
+        spark,
+        [
+            (a, 0, 0, 0),  # first copy of a
+            (a, 0, 0, 0),  # the same record read twice: not a replay
+            (a, 1, 5, 30),  # replay of a, 30 s later
+            (a, 0, 9, 86400 + 60),  # replay of a on the next broker day
+            (b, 1, 6, 10),  # only copy of b
+            (None, 1, 7, 10),
+            (None, 1, 8, 10),  # null values are never replays
+        ],
+    )
+    got = {(r.partition, r.broker_date.day): (r.messages, r.replays, r.max_gap_seconds) for r in messages.replayed_messages(env).collect()}
+    assert got == {
+        (0, 1): (2, 0, None),
+        (1, 1): (4, 1, 30.0),
+        (0, 2): (1, 1, 86460.0),
+    }

@@ -20,6 +20,7 @@ CASES = {
     "reject_counts": (ingest.reject_counts, ingest.REJECT_COUNTS_SQL),
     "topic_volume": (ingest.topic_volume, ingest.TOPIC_VOLUME_SQL),
     "topic_throughput": (ingest.topic_throughput, ingest.TOPIC_THROUGHPUT_SQL),
+    "replayed_messages": (ingest.replayed_messages, ingest.REPLAYED_MESSAGES_SQL),
     "daily_stats": (layers.daily_stats, layers.DAILY_STATS_SQL),
     "overview": (analysis.overview, analysis.OVERVIEW_SQL),
     "class_distribution": (analysis.class_distribution, analysis.CLASS_DISTRIBUTION_SQL),
