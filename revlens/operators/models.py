@@ -1,7 +1,7 @@
 """The five sentiment classifiers, fitted with MLlib on weighted features.
 
 All fit ``features`` to ``label`` with ``classWeight`` as row weight; the
-reference parameters are the defaults. Every tree model takes seed 42 so a
+parameters below are the defaults. Every tree model takes seed 42 so a
 refit on the same data gives the same model.
 """
 
