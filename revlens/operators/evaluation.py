@@ -17,13 +17,16 @@ SCAN_BUCKETS = 64
 
 
 def positive_probability(preds: DataFrame, col: str = "probability") -> Column:
-    """The class-1 element of a probability array or vector."""
+    """The class-1 element of a probability array or vector; null when there is none.
+
+    ``try_element_at`` keeps a short or empty array from failing the job.
+    """
     dtype = preds.schema[col].dataType.typeName()
     if dtype == "array":
-        return F.col(col)[1]
+        return F.try_element_at(F.col(col), F.lit(2))
     from pyspark.ml.functions import vector_to_array
 
-    return vector_to_array(F.col(col))[1]
+    return F.try_element_at(vector_to_array(F.col(col)), F.lit(2))
 
 
 def confusion_matrix(preds: DataFrame, by=GROUP, label: str = "label", prediction: str = "prediction") -> DataFrame:

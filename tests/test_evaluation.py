@@ -101,3 +101,24 @@ def test_best_run_ignores_tags_and_maps_names(spark):
     assert set(out) == {"a", "b"}
     assert out["b"]["is_best"] and out["b"]["display_name"] == "logreg_v2"
     assert out["a"]["display_name"] == "Random Forest" and out["a"]["rank"] == 2
+
+
+def test_calibration_bins_and_short_probability_arrays(spark):
+    rows = [
+        ("r", "m", 1, [0.05, 0.95]),
+        ("r", "m", 0, [0.15, 0.85]),
+        ("r", "m", 1, [0.0, 1.0]),  # 1.0 falls in the last bin
+        ("r", "m", 0, [0.9, 0.1]),
+        ("r", "m", 1, [1.0]),  # no class-1 entry: left out, not an error
+        ("r", "m", 0, None),
+        ("r", "m", None, [0.4, 0.6]),  # no label: counted, not in the positive rate
+    ]
+    p = spark.createDataFrame(rows, "run_id string, model string, label int, probability array<double>")
+    got = {r.bin: (r.rows, r.mean_probability, r.positive_rate) for r in ev.calibration(p).collect()}
+    assert got == {
+        9: (2, pytest.approx((0.95 + 1.0) / 2), 1.0),
+        8: (1, pytest.approx(0.85), 0.0),
+        1: (1, pytest.approx(0.1), 0.0),
+        6: (1, pytest.approx(0.6), None),
+    }
+    assert ev.roc_auc(p).count() == 1
