@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -27,8 +28,10 @@ from revlens.llm.common import by_batch, list_array, map_batches, offsets, take_
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 NO_MERGE = np.iinfo(np.int32).max
+#: From so many places on, a merge is applied to all of them at once.
+MANY = 24
 #: Distinct pieces remembered between batches of a Python worker; beyond that it starts anew.
-REMEMBERED_PIECES = 800_000
+REMEMBERED_PIECES = 500_000
 
 
 def default_ranks() -> str:
@@ -53,8 +56,9 @@ class Vocabulary:
                 left, right = ids.get(token[:cut]), ids.get(token[cut:])
                 if left is not None and right is not None:
                     pairs[left << 32 | right] = rank
+        self.merges = pairs
         self.pairs = np.array(sorted(pairs), np.int64)
-        self.merged = np.array([pairs[pair] for pair in self.pairs.tolist()], np.int32)
+        self.merged = np.array([pairs[pair] for pair in self.pairs.tolist()], np.int64)
 
     def merge(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Id of each merged pair, NO_MERGE where the two don't merge or one is missing (-1)."""
@@ -65,48 +69,63 @@ class Vocabulary:
     def encode(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all pieces one after another, and the number of ids of each."""
         sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
-        token = np.append(self.single[np.frombuffer(b"".join(pieces), np.uint8)], -1)
-        end = len(token) - 1  # stands for "nothing there"
+        tokens = np.append(self.single[np.frombuffer(b"".join(pieces), np.uint8)], -1)
+        end = len(tokens) - 1  # stands for "nothing there"
         ends = np.cumsum(sizes)
-        after, before = np.arange(1, end + 2), np.arange(-1, end)
-        after[ends - 1] = end
-        before[ends - sizes] = end
-        rank = np.append(self.merge(token[:-1], token[after[:-1]]), NO_MERGE)
-
-        index: dict[int, list[int]] = {}
-
-        def enter(places: np.ndarray) -> None:
-            places = places[rank[places] != NO_MERGE]
-            for r, place in zip(rank[places].tolist(), places.tolist(), strict=True):
-                if r in index:
-                    index[r].append(place)
-                else:
-                    index[r] = [place]
-                    heapq.heappush(queue, r)
-
-        queue: list[int] = []
-        enter(np.arange(end))
+        following, previous = np.arange(1, end + 2), np.arange(-1, end)
+        following[ends - 1] = following[end] = end
+        previous[ends - sizes] = end
+        ranks = self.merge(tokens, tokens[following])
+
+        order = np.argsort(ranks, kind="stable")[: np.count_nonzero(ranks != NO_MERGE)]
+        found, firsts = np.unique(ranks[order], return_index=True)
+        index = {r: places.tolist() for r, places in zip(found.tolist(), np.split(order, firsts[1:]), strict=False)}
+        queue = found.tolist()
+        token, rank, after, before = (array("i", a.astype(np.int32).tobytes()) for a in (tokens, ranks, following, previous))
+        tokens, ranks, following, previous = (np.frombuffer(a, np.int32) for a in (token, rank, after, before))
+        merged = self.merges.get
+
+        def enter(place: int, new: int) -> None:
+            if new in index:
+                index[new].append(place)
+            else:
+                index[new] = [place]
+                heapq.heappush(queue, new)
+
         while queue:
             r = heapq.heappop(queue)
-            left = np.unique(np.array(index.pop(r)))
-            left = left[rank[left] == r]
-            if len(left) > 1:  # of overlapping pairs the first merges, then every other one
-                chained = np.append(False, after[left[:-1]] == left[1:])
-                first = np.maximum.accumulate(np.where(chained, 0, np.arange(len(left))))
-                left = left[(np.arange(len(left)) - first) % 2 == 0]
-            right = after[left]
-            following = after[right]
-            token[left], token[right] = r, -1
-            rank[right] = NO_MERGE
-            after[left] = following
-            before[following] = left
-            touched = np.concatenate((left, before[left]))
-            touched = touched[touched != end]
-            rank[touched] = self.merge(token[touched], token[after[touched]])
-            enter(touched)
-        alive = token[:-1] >= 0
-        counts = np.add.reduceat(alive, ends - sizes, dtype=np.int64) if len(pieces) else sizes
-        return token[:-1][alive].astype(np.int32), counts
+            places = sorted(index.pop(r))  # of overlapping pairs the first one merges
+            if len(places) >= MANY:
+                left = np.array(places)
+                left = left[(ranks[left] == r) & np.append(True, left[1:] != left[:-1])]
+                if not (following[left[:-1]] == left[1:]).any():
+                    right = following[left]
+                    beyond = following[right]
+                    following[left], previous[beyond] = beyond, left
+                    tokens[left], tokens[right], ranks[right] = r, -1, NO_MERGE
+                    touched = np.concatenate((left, previous[left]))
+                    touched = touched[touched != end]
+                    ranks[touched] = new = self.merge(tokens[touched].astype(np.int64), tokens[following[touched]].astype(np.int64))
+                    merging = new != NO_MERGE
+                    for place, rank_there in zip(touched[merging].tolist(), new[merging].tolist(), strict=True):
+                        enter(place, rank_there)
+                    continue
+            for left in places:
+                if rank[left] != r:
+                    continue  # the pair is gone
+                right = after[left]
+                after[left] = beyond = after[right]
+                before[beyond] = left
+                token[left], token[right] = r, -1
+                rank[left] = rank[right] = NO_MERGE
+                for place, pair in ((left, r << 32 | token[beyond]), (before[left], token[before[left]] << 32 | r)):
+                    if place != end:
+                        rank[place] = new = merged(pair, NO_MERGE)
+                        if new != NO_MERGE:
+                            enter(place, new)
+        tokens = tokens[:-1]
+        alive = tokens >= 0
+        return tokens[alive], np.add.reduceat(alive, ends - sizes, dtype=np.int64) if pieces else sizes
 
 
 @lru_cache(maxsize=2)
@@ -190,4 +209,4 @@ def decode(encoded: DataFrame, rank_path: str | None = None) -> DataFrame:
         return pa.RecordBatch.from_arrays([batch["doc_id"], ids, decoded], ["doc_id", "ids", "decoded"])
 
     ids = encoded.select("doc_id", F.col("ids").cast("array<int>").alias("ids"))
-    return map_batches(ids, by_batch(work), "doc_id long, ids array<int>, decoded binary")
+    return map_batches(ids, by_batch(work, rows=500), "doc_id long, ids array<int>, decoded binary")

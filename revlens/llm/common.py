@@ -53,23 +53,25 @@ def map_batches(frame: DataFrame, function: Callable, schema: str) -> DataFrame:
     return frame.mapInArrow(function, schema)
 
 
-def by_batch(work: Callable[[pa.RecordBatch], pa.RecordBatch | None]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A ``mapInArrow`` function that handles each non-empty batch on its own."""
+def by_batch(work: Callable[[pa.RecordBatch], pa.RecordBatch], rows: int = 1 << 30) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A ``mapInArrow`` function that works on so many rows at a time."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows and (out := work(batch)) is not None:
-                yield out
+            for first in range(0, batch.num_rows, rows):
+                yield work(batch.slice(first, rows))
 
     return run
 
 
 def take_runs(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray, index: np.ndarray) -> np.ndarray:
     """Concatenate the runs ``values[starts[i] : starts[i] + sizes[i]]`` for every i in ``index``."""
-    lengths = sizes[index]
-    ends = np.cumsum(lengths)
-    total = int(ends[-1]) if len(ends) else 0
-    return values[np.arange(total) + np.repeat(starts[index] - (ends - lengths), lengths)]
+    parts = [values[:0]]
+    for first in range(0, len(index), 1 << 18):  # the places of all values at once would take far more room than the values
+        part = index[first : first + (1 << 18)]
+        ends = np.cumsum(sizes[part])
+        parts.append(values[np.arange(ends[-1]) + np.repeat(starts[part] - (ends - sizes[part]), sizes[part])])
+    return np.concatenate(parts)
 
 
 def offsets(sizes: np.ndarray) -> np.ndarray:
