@@ -209,4 +209,4 @@ def decode(encoded: DataFrame, rank_path: str | None = None) -> DataFrame:
         return pa.RecordBatch.from_arrays([batch["doc_id"], ids, decoded], ["doc_id", "ids", "decoded"])
 
     ids = encoded.select("doc_id", F.col("ids").cast("array<int>").alias("ids"))
-    return map_batches(ids, by_batch(work, rows=500), "doc_id long, ids array<int>, decoded binary")
+    return map_batches(ids, by_batch(work, "ids", 2_000_000), "doc_id long, ids array<int>, decoded binary")

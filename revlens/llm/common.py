@@ -10,6 +10,8 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,13 +55,24 @@ def map_batches(frame: DataFrame, function: Callable, schema: str) -> DataFrame:
     return frame.mapInArrow(function, schema)
 
 
-def by_batch(work: Callable[[pa.RecordBatch], pa.RecordBatch], rows: int = 1 << 30) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A ``mapInArrow`` function that works on so many rows at a time."""
+def portions(batch: pa.RecordBatch, column: str, limit: int) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows of ``batch`` with about ``limit`` bytes (texts) or items (lists) in ``column``; a larger row stands alone."""
+    values = batch[column]
+    lengths = values.value_lengths() if pa.types.is_list(values.type) else pc.binary_length(values)
+    part = np.cumsum(lengths.fill_null(0).to_numpy(zero_copy_only=False)) // limit
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+    for first, end in zip(cuts, cuts[1:], strict=False):
+        if end > first:
+            yield batch.slice(first, end - first)
+
+
+def by_batch(work: Callable[[pa.RecordBatch], pa.RecordBatch], column: str = "text", limit: int = 6_000_000) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A ``mapInArrow`` function that works on ``portions`` of the rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first in range(0, batch.num_rows, rows):
-                yield work(batch.slice(first, rows))
+            for part in portions(batch, column, limit):
+                yield work(part)
 
     return run
 
@@ -81,3 +94,18 @@ def offsets(sizes: np.ndarray) -> np.ndarray:
 
 def list_array(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets(sizes), pa.int32()), pa.array(values))
+
+
+def hinted(frame: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """A stored table of few short columns, marked for broadcasting if it is counted to have at most ``rows`` rows."""
+    return F.broadcast(frame) if frame.count() <= rows else frame
+
+
+class WordHashes(dict):
+    """64-bit hash of each word, remembered."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) > 500_000:
+            self.clear()
+        self[word] = value = xxhash.xxh3_64_intdigest(word)
+        return value

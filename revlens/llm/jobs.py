@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import bpe, exact_dedup, packing, quality, token_counts, warc
+from revlens.llm import bpe, exact_dedup, html_text, lm_score, near_dedup, packing, quality, token_counts, warc
 from revlens.session import fresh_folder
 from revlens.sources.tables import read_named
 
@@ -50,3 +50,20 @@ def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality measures and verdict of every document."""
     return quality.document_quality(read_named(spark, tables_dir, "documents"))
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the group of near-duplicates, by shingles of four words, that it belongs to."""
+    return near_dedup.near_groups(read_named(spark, tables_dir, "documents"), size=4)
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pseudo-likelihood of every document under a network trained on all documents."""
+    docs = read_named(spark, tables_dir, "documents")
+    return lm_score.score(docs, lm_score.fit(docs))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page."""
+    found = html_text.main_text(read_named(spark, tables_dir, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
