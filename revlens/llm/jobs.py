@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import bpe, exact_dedup, html_text, lm_score, near_dedup, packing, quality, token_counts, warc
+from revlens.llm import bpe, exact_dedup, html_text, lm_score, near_dedup, packing, quality, repeats, token_counts, warc
 from revlens.session import fresh_folder
 from revlens.sources.tables import read_named
 
@@ -67,3 +67,15 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every page."""
     found = html_text.main_text(read_named(spark, tables_dir, "pages"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats an earlier one, and a digest of what remains."""
+    found = repeats.without_repeats(read_named(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.select(
+        "row.doc_id",
+        "n_bytes",
+        F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.length).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
