@@ -39,6 +39,8 @@ LENGTH = 50
 ANCHOR, SEED = 26, 8
 #: Text of a block, and of the documents hashed at a time.
 BLOCK_BYTES, SLICE_BYTES = 8_000_000, 1_000_000
+#: Text whose anchors one task compares at a time.
+BUCKET_BYTES = 32_000_000
 #: Answers of at most so many bytes in total are broadcast to the blocks.
 SMALL_ANSWERS = 64_000_000
 #: Anchor hashes are shortened until a chance match has this probability, as a power of 2.
@@ -327,11 +329,12 @@ def _later_strings(blocks: DataFrame, buckets: int) -> DataFrame:
 
 def has_earlier_home(data: np.ndarray, starts: np.ndarray, hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """Whether the string at each start also starts in a document with a smaller id."""
-    order = np.lexsort((ids, hashes))
-    new = np.diff(hashes[order], prepend=~hashes[order[:1]]) != 0
-    home = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    order = np.argsort(hashes)
+    firsts = np.flatnonzero(np.diff(hashes[order], prepend=~hashes[order[:1]]) != 0)
+    sizes = np.diff(firsts, append=len(order))
     later = np.zeros(len(starts), bool)
-    later[order] = ids[order] > ids[home]
+    later[order] = ids[order] > np.repeat(np.minimum.reduceat(ids[order], firsts), sizes)
+    home = np.repeat(order[firsts], sizes)
     unequal = order[~same(data, starts[order], starts[home])]
     if len(unequal):  # different strings with one hash: settle them by their bytes
         smallest: dict[bytes, int] = {}
@@ -386,7 +389,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """
     blocks = _blocks(docs)
     total = blocks.agg(F.sum("n_bytes")).first()[0] or 0
-    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // 64_000_000)
+    buckets = max(2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // BUCKET_BYTES)
     shared = stored(_shared_anchors(blocks, buckets, max(0, 64 - total.bit_length() - CHANCE_BITS)), "shared-anchors")
     informed = _told(blocks, shared, "shared")
     later = stored(_later_strings(informed, buckets), "later-strings")
