@@ -8,9 +8,9 @@
    large, yields more pairs than it has members.
 3. Pairs whose signatures agree well enough are confirmed on the full sets, and
    the confirmed links are joined into components.
-4. Only buckets that still hold several components are compared in full, in
-   blocks of signatures, so that a link between two members that both differ
-   from the smallest one is found too.
+4. Only buckets that still hold several components are compared further, in
+   blocks, so that a link between two members that both differ from the smallest
+   one is found too. A block returns just the links that join its components.
 """
 
 from __future__ import annotations
@@ -118,53 +118,76 @@ def _agreeing(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return map_batches(joined, by_batch(work, "sig_a"), "a long, b long")
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, size: int) -> DataFrame:
-    """The pairs whose full shingle sets have a similarity of SIMILAR_PERCENT or more."""
-    pairs = stored(pairs.distinct(), "near-pairs")
-    wanted = stored(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "near-ids")
+def _sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """Stored shingle sets of the documents listed in ``ids``."""
 
-    def sets(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = [shingles(text.encode(), size).tobytes() for text in batch["text"].to_pylist()]
         return pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.binary())], ["doc_id", "shingles"])
 
+    wanted = texts(docs).join(hinted(stored(ids.distinct(), "near-ids")), "doc_id", "left_semi")
+    return stored(map_batches(wanted, by_batch(work), "doc_id long, shingles binary"), "near-sets")
+
+
+def _similar(a: np.ndarray, b: np.ndarray) -> bool:
+    common = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * common >= SIMILAR_PERCENT * (len(a) + len(b) - common)
+
+
+def confirmed(pairs: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """The pairs whose full shingle sets have a similarity of SIMILAR_PERCENT or more."""
+    pairs = stored(pairs, "near-pairs")
+
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        linked = []
-        for a, b in zip(batch["set_a"].to_pylist(), batch["set_b"].to_pylist(), strict=True):
-            a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-            common = len(np.intersect1d(a, b, assume_unique=True))
-            linked.append(100 * common >= SIMILAR_PERCENT * (len(a) + len(b) - common))
+        sets = ([np.frombuffer(s, np.uint64) for s in batch[c].to_pylist()] for c in ("set_a", "set_b"))
+        linked = [_similar(a, b) for a, b in zip(*sets, strict=True)]
         return batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    members = texts(docs).join(hinted(wanted), "doc_id", "left_semi")
-    members = stored(map_batches(members, by_batch(sets), "doc_id long, shingles binary"), "near-sets")
+    members = _sets(docs, pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")), size)
     one = lambda name: members.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"set_{name}"))
     joined = pairs.join(one("a"), "a").join(one("b"), "b").select("a", "b", "set_a", "set_b")
     return map_batches(joined, by_batch(work, "set_a"), "a long, b long")
 
 
-def _unsettled(buckets: DataFrame, classes: DataFrame, links: DataFrame) -> DataFrame:
-    """Further pairs in agreement, from buckets of three or more that hold several components."""
+def _joining_links(component: np.ndarray, own: np.ndarray, signature: np.ndarray, sets: list[np.ndarray], across: bool) -> list[tuple[int, int]]:
+    """Links between members of different components, none where earlier ones already join the two.
+
+    ``across``: only members of different blocks are compared.
+    """
+    component, found = component.copy(), []
+    for k in range(len(sets) - 1):
+        others = np.flatnonzero((component[k + 1 :] != component[k]) & ((own[k + 1 :] != own[k]) | (not across))) + k + 1
+        agreement = (signature[others] == signature[k]).mean(axis=1)
+        for other in others[np.argsort(-agreement)][: np.count_nonzero(agreement >= SIGNATURE_SHARE)].tolist():
+            if component[other] != component[k] and _similar(sets[k], sets[other]):
+                component[component == component[other]] = component[k]
+                found.append((k, other))
+    return found
+
+
+def _unsettled(buckets: DataFrame, classes: DataFrame, links: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """Further links, from buckets of three or more that hold several components."""
     known = components(links).withColumnRenamed("node", "rep")
     members = buckets.join(known, "rep", "left").select("band", "rep", F.coalesce("component", "rep").alias("component"))
-    open_buckets = members.groupBy("band").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-    open_buckets = open_buckets.where("n > 2 and low != high").select("band", F.expr(f"int(ceil(n / {BLOCK}))").alias("blocks"))
-    members = members.join(open_buckets, "band").withColumn("own", F.expr("int(pmod(xxhash64(rep), blocks))"))
+    held = members.groupBy("band").agg(
+        F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"), F.sum(F.xxhash64("rep") % (1 << 40)).alias("who")
+    )
+    held = held.where("n > 2 and low != high").groupBy("n", "who").agg(F.min("band").alias("band"))  # equal buckets once
+    held = held.select("band", F.expr(f"int(ceil(n / {BLOCK}))").alias("blocks"))
+    members = stored(members.join(held, "band"), "near-members").withColumn("own", F.expr("int(pmod(xxhash64(rep), blocks))"))
+    sets = _sets(docs, members.select(F.col("rep").alias("doc_id")), size).withColumnRenamed("doc_id", "rep")
     members = members.select("*", F.explode(F.expr("sequence(0, blocks - 1)")).alias("other")).select(
         "band", "rep", "component", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")
     )
-    members = members.join(classes.select("rep", "signature"), "rep")
+    members = members.join(classes.select("rep", "signature"), "rep").join(sets, "rep")
 
     def compare(table: pa.Table) -> pa.Table:
         rep, component, own = (table[c].to_numpy() for c in ("rep", "component", "own"))
-        across = table["i"][0].as_py() != table["j"][0].as_py()
         signature = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16).reshape(len(rep), -1)
-        found = []
-        for k in range(len(rep) - 1):
-            others = np.flatnonzero((component[k + 1 :] != component[k]) & ((own[k + 1 :] != own[k]) | (not across))) + k + 1
-            alike = others[(signature[others] == signature[k]).mean(axis=1) >= SIGNATURE_SHARE]
-            found.append(np.stack((np.minimum(rep[alike], rep[k]), np.maximum(rep[alike], rep[k]))))
-        a, b = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+        found = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
+        pairs = _joining_links(component, own, signature, found, table["i"][0] != table["j"][0])
+        a, b = np.array(pairs, np.int64).reshape(-1, 2).T
+        return pa.table({"a": pa.array(rep[a], pa.int64()), "b": pa.array(rep[b], pa.int64())})
 
     return members.groupBy("band", "i", "j").applyInArrow(compare, "a long, b long")
 
@@ -189,10 +212,8 @@ def near_groups(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
     shared = stored(buckets.join(least, "band").select("band", "a", "rep"), "near-buckets")
     pairs = shared.where("a != rep").select("a", F.col("rep").alias("b")).distinct()
     links = stored(confirmed(_agreeing(pairs, classes), docs, size), "near-links")
-    more = stored(_unsettled(shared.select("band", "rep"), classes, links).distinct(), "near-pairs")
-    if not more.isEmpty():
-        links = links.union(stored(confirmed(more, docs, size), "near-links"))
-    component = components(links).withColumnRenamed("node", "rep")
+    more = stored(_unsettled(shared.select("band", "rep"), classes, links, docs, size), "near-links")
+    component = components(links.union(more)).withColumnRenamed("node", "rep")
     of_class = classes.select("set_key", "rep").join(component, "rep", "left")
     of_class = of_class.select("set_key", F.coalesce("component", "rep").alias("component_id"))
     of_document = found.where("doc_id is not null").select("doc_id", "set_key", "n_shingles").join(of_class, "set_key")
