@@ -31,7 +31,10 @@ SENTENCE_CUT, HARD_CUT = 2, 32
 #: Longer stretches without a sentence end get a boundary after every so many tokens.
 STRETCH = 64
 #: Distinct words remembered between batches of a Python worker; beyond that it starts anew.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 1_000_000
+
+#: Marks that often follow a word.
+MARKS = ".,;:!?"
 
 PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -55,6 +58,7 @@ class WordEncoder:
 
     def forget(self) -> None:
         self.numbers = _Numbers()
+        self.parts: dict[str, bytes] = {"": b""}  # ids of stems, marks and other words
         self.ids, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
     @staticmethod
@@ -72,19 +76,21 @@ class WordEncoder:
         return (text if "<|" in text else text.lower()).split()
 
     def learn(self, words: list[str]) -> None:
-        """Encode new words: those of letters alone as one text, where the last token of each ends the word."""
-        found: dict[str, list[int]] = {}
-        plain = [word for word in words if word.isalpha()]
-        ids = np.array(self.tokenizer.encode(" ".join(plain), add_special_tokens=False).ids, np.uint32)
-        ends = np.flatnonzero(self.word_end[ids]) + 1
-        if len(ends) == len(plain):
-            found = dict(zip(plain, np.split(ids, ends[:-1]), strict=True))
-        rest = [word for word in words if word not in found]
+        """Encode new words. Letters and the marks after them never share a token, so each stem is encoded once."""
+        stems = [word.rstrip(MARKS) for word in words]
+        new = [stem for stem in dict.fromkeys(stems) if stem not in self.parts and stem.isalpha()]
+        ids = np.array(self.tokenizer.encode(" ".join(new), add_special_tokens=False).ids, np.uint32)
+        ends = (np.flatnonzero(self.word_end[ids]) + 1) * 4  # the last token of a stem ends a word
+        if len(ends) == len(new):
+            data = ids.tobytes()
+            self.parts.update((stem, data[a:b]) for stem, a, b in zip(new, [0, *ends.tolist()], ends.tolist(), strict=False))
+        whole = [word[len(stem) :] if stem in self.parts and stem[-1:].isalnum() else word for word, stem in zip(words, stems, strict=True)]
+        rest = [part for part in dict.fromkeys(whole) if part not in self.parts]
         encoded = self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)
-        found |= {word: np.array(one.ids, np.uint32) for word, one in zip(rest, encoded, strict=True)}
-        runs = [found[word] for word in words]
-        self.sizes = np.concatenate((self.sizes, np.fromiter(map(len, runs), np.int64, len(runs))))
-        self.ids = np.concatenate((self.ids, *runs))
+        self.parts.update((part, np.array(one.ids, np.uint32).tobytes()) for part, one in zip(rest, encoded, strict=True))
+        runs = [self.parts[part] if part == word else self.parts[stem] + self.parts[part] for word, stem, part in zip(words, stems, whole, strict=True)]
+        self.sizes = np.concatenate((self.sizes, np.fromiter(map(len, runs), np.int64, len(runs)) // 4))
+        self.ids = np.concatenate((self.ids, np.frombuffer(b"".join(runs), np.uint32)))
 
     def encode(self, batch: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, and the number of ids of each text."""
