@@ -124,4 +124,6 @@ def document_quality(docs: DataFrame) -> DataFrame:
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """``docs`` without the rejected documents, all columns unchanged."""
-    return judged(docs).where("rejected_by is null").select("row.*")
+    # the row number keeps the optimizer from copying every measure into the filter, which takes it minutes
+    numbered = judged(docs).select("row", "rejected_by", F.monotonically_increasing_id().alias("number"))
+    return numbered.where("rejected_by is null and number >= 0").select("row.*")
