@@ -51,7 +51,7 @@ _LONG_BOUND = 9.2e18
 # How a message writes its time: ISO-8601 with a numeric UTC offset.
 MESSAGE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ssxxx"
 # What a message time may look like when it is read back.
-ISO_OFFSET_PARSE_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
+ISO_OFFSET_PARSE_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
 
 
 def is_missing(col: Column, na_tokens=NA_TOKENS) -> Column:
@@ -84,6 +84,12 @@ def format_message_time(ts: Column) -> Column:
     return F.date_format(ts, MESSAGE_TIME_FORMAT)
 
 
+def json_object_text(value: Column) -> Column:
+    """The bytes as text when they can be one JSON object; null when other text follows its closing brace."""
+    text = value.cast("string")
+    return F.when(text.rlike(r"\}\s*\z"), text)
+
+
 def parse_message_time(text: Column) -> Column:
     """ISO-8601 text with an offset as a timestamp; any other text gives null."""
     return F.try_to_timestamp(text, F.lit(ISO_OFFSET_PARSE_FORMAT))

@@ -177,7 +177,7 @@ def auc_from_counts(counts: DataFrame, by=GROUP) -> DataFrame:
         F.first("N").alias("N"),
     ).select(
         *by,
-        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("__num") / (F.col("P") * F.col("N"))).alias("auc"),
+        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("__num") / (F.col("P").cast("double") * F.col("N"))).alias("auc"),
     )
 
 
@@ -256,7 +256,7 @@ def leaderboard(preds: DataFrame, runs: DataFrame | None = None, by=GROUP) -> Da
     metrics = classification_metrics(preds, by).join(roc_auc(preds, by), list(by), "left")
     if runs is not None and "run_id" in by:
         times = runs.groupBy("run_id").agg(F.max("train_time_seconds").alias("train_time_seconds"))
-        metrics = metrics.join(F.broadcast(times), "run_id", "left")
+        metrics = metrics.join(times, "run_id", "left")
     else:
         metrics = metrics.withColumn("train_time_seconds", F.lit(None).cast("double"))
     w = Window.orderBy(F.desc_nulls_last("auc"), *[F.asc(c) for c in by])

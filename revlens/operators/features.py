@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import IDF, HashingTF, StopWordsRemover, Tokenizer, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import SparseVector, DenseVector, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +21,6 @@ TEXT_FEATURES = ("text_length", "word_count", "review_votes_d", "uppercase_ratio
 NUM_HASH_FEATURES = 5000
 MIN_DOC_FREQ = 5
 FEATURE_WIDTH = NUM_HASH_FEATURES + len(TEXT_FEATURES)
-_VECTOR_STRUCT = "struct<v:struct<type:tinyint,size:int,indices:array<int>,values:array<double>>>"
 
 
 def text_features(df: DataFrame, votes: Column | None = None) -> DataFrame:
@@ -87,10 +85,8 @@ def sparse_entries(df: DataFrame, vector_col: str, keep, slot: str = "bucket", v
 
     Dense vectors list every slot; sparse ones only their stored entries.
     """
-    parsed = df.select(
-        *keep, F.from_json(F.to_json(F.struct(F.col(vector_col).alias("v"))), _VECTOR_STRUCT).alias("__p")
-    )
-    v = F.col("__p.v")
+    parsed = df.select(*keep, F.unwrap_udt(vector_col).alias("__v"))
+    v = F.col("__v")
     idx = F.when(v["type"] == 0, v["indices"]).otherwise(
         F.sequence(F.lit(0), F.size(v["values"]) - 1)
     )
@@ -175,13 +171,6 @@ def apply_features(model: PipelineModel, df: DataFrame) -> DataFrame:
     return model.transform(prepare_text(df))
 
 
-def _has_negative(df: DataFrame, col: str) -> bool:
-    from pyspark.ml.stat import Summarizer
-
-    row = df.filter(F.col(col).isNotNull()).select(Summarizer.min(F.col(col)).alias("m")).first()
-    return row is not None and row["m"] is not None and float(min(row["m"].toArray(), default=0.0)) < 0
-
-
 def _clip_vector(v):
     if v is None:
         return None
@@ -190,21 +179,6 @@ def _clip_vector(v):
     return DenseVector([max(x, 0.0) for x in v.toArray()])
 
 
-def clip_negative(df: DataFrame, col: str = "features", out: str = "features_nn", dense_limit: int = 1024) -> DataFrame:
-    """Element-wise max(x, 0) of a vector column; nulls stay null.
-
-    When no entry is negative (checked with a distributed minimum) the column
-    is copied as it is, keeping its sparsity. Otherwise narrow vectors are
-    clipped with built-in array functions (dense result) and wide sparse
-    ones with a small per-row helper that keeps their sparsity.
-    """
-    if not _has_negative(df, col):
-        return df.withColumn(out, F.col(col))
-    first = df.select(F.col(col)).filter(F.col(col).isNotNull()).first()
-    width = first[0].size if first is not None else 0
-    if width <= dense_limit:
-        arr = vector_to_array(F.col(col))
-        clipped = array_to_vector(F.transform(arr, lambda x: F.greatest(x, F.lit(0.0))))
-        return df.withColumn(out, F.when(F.col(col).isNotNull(), clipped))
-    clip_udf = F.udf(_clip_vector, VectorUDT())
-    return df.withColumn(out, clip_udf(F.col(col)))
+def clip_negative(df: DataFrame, col: str = "features", out: str = "features_nn") -> DataFrame:
+    """Element-wise max(x, 0) of a vector column; sparse vectors stay sparse and nulls stay null."""
+    return df.withColumn(out, F.udf(_clip_vector, VectorUDT())(F.col(col)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.functions.parsing import parse_message_time
+from revlens.functions.parsing import json_object_text, parse_message_time
 from revlens.schemas import MESSAGE_WIRE_SCHEMA
 
 REQUIRED_KEYS = ("timestamp", "user_id", "event_type", "app_id")
@@ -19,7 +19,7 @@ def decode_messages(envelope: DataFrame, keep_position: bool = True) -> DataFram
     timestamp. The broker time is kept as ``kafka_timestamp``; with
     ``keep_position`` the partition and offset that identify a message lead.
     """
-    msg = F.from_json(F.col("value").cast("string"), MESSAGE_WIRE_SCHEMA)
+    msg = F.from_json(json_object_text(F.col("value")), MESSAGE_WIRE_SCHEMA)
     parsed = envelope.select(
         *(["partition", "offset"] if keep_position else []),
         msg.alias("m"),
@@ -36,7 +36,7 @@ def decode_messages(envelope: DataFrame, keep_position: bool = True) -> DataFram
 
 def contract_report(envelope: DataFrame, required=REQUIRED_KEYS) -> DataFrame:
     """How many messages carry each required top-level key (null values count)."""
-    keys = F.json_object_keys(F.col("value").cast("string"))
+    keys = F.json_object_keys(json_object_text(F.col("value")))
     has = [F.coalesce(F.array_contains(keys, k), F.lit(False)) for k in required]
     agg = envelope.agg(
         F.count(F.lit(1)).alias("n"),

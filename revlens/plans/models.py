@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
@@ -123,6 +124,7 @@ def train_all(silver: DataFrame, root: str, runs_path: str, experiment: str = ru
     it, appended to the runs table and summarised in a JSON report.
     """
     spark = silver.sparkSession
+    root = os.path.join(root, f"run-{uuid.uuid4().hex}")  # no run reads or replaces what another one wrote
     sets = prepare_training(silver, root)
     models_dir = os.path.join(root, "models")
     pred_path = os.path.join(root, "predictions")

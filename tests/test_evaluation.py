@@ -122,3 +122,10 @@ def test_calibration_bins_and_short_probability_arrays(spark):
         6: (1, pytest.approx(0.6), None),
     }
     assert ev.roc_auc(p).count() == 1
+
+
+def test_auc_of_billions_of_rows(spark):
+    counts = spark.createDataFrame(
+        [("m", 0.9, 4 * 10**9, 0), ("m", 0.5, 0, 4 * 10**9)], "model string, score double, pos long, neg long"
+    )
+    assert ev.auc_from_counts(counts, ("model",)).first()["auc"] == 1.0

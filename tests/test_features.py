@@ -83,6 +83,8 @@ def test_clip_negative(spark):
     sparse = spark.createDataFrame([(SparseVector(5000, {1: -3.0, 4: 2.0}),)], ["features"])
     got = fe.clip_negative(sparse).first()["features_nn"]
     assert isinstance(got, SparseVector) and got.size == 5000 and got[1] == 0.0 and got[4] == 2.0
+    narrow = spark.createDataFrame([(SparseVector(10, {1: -3.0, 4: 2.0}),)], ["features"])
+    assert isinstance(fe.clip_negative(narrow).first()["features_nn"], SparseVector)
 
 
 def test_feature_vector_layout_and_names(spark, reviews):

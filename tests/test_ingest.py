@@ -133,3 +133,9 @@ def test_numeric_test_matches_python(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r[0] for r in df.select(is_numeric(F.col("v"))).collect()]
     assert got == [_python_numeric(v) for v in values]
+
+
+def test_score_sign_of_any_size(spark):
+    df = spark.createDataFrame([(s,) for s in (1e30, 1.0, 0.5, 0.0, -1.0, -1e30)], "s double")
+    found = [r[0] for r in df.select(ingest._normalised_score(F.col("s"))).collect()]
+    assert found == [1, 1, -1, -1, -1, -1]

@@ -180,3 +180,11 @@ def test_replayed_messages_counts_copies_at_other_positions(spark):
         (1, 1): (4, 1, 30.0),
         (0, 2): (1, 1, 86460.0),
     }
+
+
+def test_text_after_the_object_is_no_message(spark):
+    # made-up broken values: a second text follows the object
+    env = _envelope(spark, [('{"app_id": 5} xyz', 0, 0, 0), ('{"app_id": 5} \n', 0, 1, 1)])
+    assert sorted(str(r["app_id"]) for r in messages.decode_messages(env).collect()) == ["5", "None"]
+    present = {r["required_key"]: r["present"] for r in messages.contract_report(env).collect()}
+    assert present["app_id"] == 1
