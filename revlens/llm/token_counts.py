@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.llm.bpe import SPLIT_PATTERN, _read, default_ranks
-from revlens.llm.common import by_batch, map_batches, texts
+from revlens.llm.common import by_batch, map_batches, stored, texts
 
 #: Lengths whose suffix sums one task works out.
 BLOCK = 4096
@@ -59,7 +59,7 @@ def limit_table(lengths: DataFrame) -> DataFrame:
     (``truncated_total_at``). Null lengths are left out; an empty input gives no rows.
     """
     histogram = lengths.where("n_tokens is not null").groupBy("n_tokens").agg(F.count("*").alias("documents"))
-    histogram = histogram.withColumns({"tokens": F.expr("n_tokens * documents"), "block": F.expr(f"n_tokens div {BLOCK}")})
+    histogram = stored(histogram, "token-histogram").withColumns({"tokens": F.expr("n_tokens * documents"), "block": F.expr(f"n_tokens div {BLOCK}")})
     blocks = histogram.groupBy("block").agg(F.sum("documents").alias("in_block"), F.sum("tokens").alias("tokens_in_block"))
     later = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy()
