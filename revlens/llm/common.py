@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import shutil
 import tempfile
 from collections.abc import Callable, Iterator
@@ -48,11 +49,24 @@ def _ship(application: str, context) -> None:
     context.addPyFile(archive)
 
 
+def return_memory() -> None:
+    """Give freed memory back to the system: Python workers live on between tasks, beside the executor's heap."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only in the GNU C library
+    if trim:
+        trim(0)
+
+
 def map_batches(frame: DataFrame, function: Callable, schema: str) -> DataFrame:
     """``frame.mapInArrow``, with this package at hand on executors that don't have it installed."""
     context = frame.sparkSession.sparkContext
     _ship(context.applicationId, context)
-    return frame.mapInArrow(function, schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        return_memory()
+
+    return frame.mapInArrow(run, schema)
 
 
 def portions(batch: pa.RecordBatch, column: str, limit: int) -> Iterator[pa.RecordBatch]:
