@@ -284,27 +284,29 @@ def correlation_matrix(df: DataFrame, cols=CORRELATION_COLUMNS) -> DataFrame:
     return one.select(F.inline(F.array(*rows)))
 
 
-def _betacf(a: float, b: float, x: float, iters: int = 500, eps: float = 1e-15) -> float:
-    """Continued fraction of the regularised incomplete beta (modified Lentz)."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, iters + 1):
-        m2 = 2 * m
-        for aa in (
-            m * (b - m) * x / ((qam + m2) * (a + m2)),
-            -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2)),
-        ):
-            d = 1.0 + aa * d
-            d = 1.0 / (d if abs(d) > tiny else tiny)
-            c = 1.0 + aa / c
-            c = c if abs(c) > tiny else tiny
-            h *= d * c
-        if abs(d * c - 1.0) < eps:
-            break
-    return h
+def _beta_fraction(x: float, a: float, b: float, depth: int) -> float:
+    """1 / (1 + d1 / (1 + d2 / ...)) cut after ``depth`` terms, evaluated from the innermost (DLMF 8.17.22)."""
+    value = 1.0
+    for term in range(depth, 0, -1):
+        m, odd = divmod(term, 2)
+        place = a + 2 * m
+        if odd:
+            d = -(a + m) * (a + b + m) * x / (place * (place + 1))
+        else:
+            d = m * (b - m) * x / ((place - 1) * place)
+        value = 1.0 + d / value
+    return 1.0 / value
+
+
+def _converged_fraction(x: float, a: float, b: float) -> float:
+    """The fraction at twice the depth until that no longer changes it; large ``a`` or ``b`` need more terms."""
+    depth, last = 32, _beta_fraction(x, a, b, 16)
+    while depth <= 1 << 20:
+        value = _beta_fraction(x, a, b, depth)
+        if abs(value - last) <= 1e-15 * abs(value):
+            return value
+        depth, last = 2 * depth, value
+    return last
 
 
 def regularized_incomplete_beta(x: float, a: float, b: float) -> float:
@@ -316,8 +318,8 @@ def regularized_incomplete_beta(x: float, a: float, b: float) -> float:
     log_front = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
     front = math.exp(log_front)
     if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
+        return front * _converged_fraction(x, a, b) / a
+    return 1.0 - front * _converged_fraction(1.0 - x, b, a) / b
 
 
 def student_t_two_sided(t: float, dof: float) -> float:

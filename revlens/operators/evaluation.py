@@ -1,10 +1,10 @@
 """Evaluation of scored predictions: confusion counts, metrics, ROC curves and AUC.
 
-Predictions are first counted per (model, distinct score). Running sums over
-scores in descending order are then computed in two levels so no model's
-scores are sorted in one task: scores are cut into ``SCAN_BUCKETS`` ranges
-from approximate quantiles, each range runs its own window, and the totals
-of the higher ranges (a table of models x ranges rows) are broadcast back.
+Predictions are first counted per (model, distinct score), and the counts are
+stored in ranges of descending score, as many as the shuffle has partitions.
+Running sums over scores are then computed in two levels so no model's scores
+are sorted in one task: each range runs its own window, and the totals of the
+higher ranges (at most one row per model and range) are broadcast back.
 """
 
 from __future__ import annotations
@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from revlens.session import fresh_folder
+from revlens.sources.tables import overwrite_layer, read_layer
+
 GROUP = ("run_id", "model")
-SCAN_BUCKETS = 64
 
 
 def positive_probability(preds: DataFrame, col: str = "probability") -> Column:
@@ -31,13 +33,17 @@ def positive_probability(preds: DataFrame, col: str = "probability") -> Column:
 
 def confusion_matrix(preds: DataFrame, by=GROUP, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """TP, TN, FP and FN per group; the positive class is label 1."""
+    return preds.groupBy(*by).agg(*_confusion_counts(label, prediction))
+
+
+def _confusion_counts(label: str = "label", prediction: str = "prediction") -> list[Column]:
     y, p = F.col(label) == 1, F.col(prediction) == 1.0
-    return preds.groupBy(*by).agg(
+    return [
         F.count_if(y & p).alias("tp"),
         F.count_if(~y & ~p).alias("tn"),
         F.count_if(~y & p).alias("fp"),
         F.count_if(y & ~p).alias("fn"),
-    )
+    ]
 
 
 def _ratio(num: Column, den: Column) -> Column:
@@ -71,15 +77,26 @@ def classification_metrics(preds: DataFrame, by=GROUP) -> DataFrame:
     )
 
 
-def score_counts(preds: DataFrame, score: Column, by=GROUP, label: str = "label") -> DataFrame:
-    """Positives and negatives per (group, distinct score)."""
+def score_counts(preds: DataFrame, score: Column, by=GROUP, label: str = "label", extra=()) -> DataFrame:
+    """Positives and negatives, and any ``extra`` aggregates, per (group, distinct score)."""
     return preds.groupBy(*by, score.alias("score")).agg(
-        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")
+        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"), *extra
     )
 
 
-def descending_scan(counts: DataFrame, by=GROUP, buckets: int = SCAN_BUCKETS) -> DataFrame:
-    """Running sums over distinct scores, highest first, per group.
+def in_ranges(counts: DataFrame, by=GROUP) -> DataFrame:
+    """``score_counts`` stored with the number ``__b`` of their range; it rises as a group's scores fall.
+
+    Predictions are read once for it, and the numbers survive lost executors.
+    """
+    path = fresh_folder(counts.sparkSession, "score-counts")
+    ranges = counts.repartitionByRange(*by, F.desc("score")).withColumn("__b", F.spark_partition_id())
+    overwrite_layer(ranges, path)
+    return read_layer(counts.sparkSession, path)
+
+
+def descending_scan(rows: DataFrame, by=GROUP) -> DataFrame:
+    """Running sums over the distinct scores of ``in_ranges``, highest first, per group.
 
     Adds ``cum_pos`` / ``cum_neg`` (rows scoring at least this score),
     ``position`` (1 for the highest score), ``prev_pos`` / ``prev_neg`` and
@@ -87,12 +104,6 @@ def descending_scan(counts: DataFrame, by=GROUP, buckets: int = SCAN_BUCKETS) ->
     the ends), and group totals ``P`` / ``N`` / ``points``.
     """
     by = list(by)
-    qs = [i / buckets for i in range(1, buckets)]
-    bounds = counts.groupBy(*by).agg(F.percentile_approx("score", qs, 10000).alias("__bounds"))
-    bucket = F.size(F.filter(F.col("__bounds"), lambda b: b >= F.col("score")))
-    rows = counts.join(F.broadcast(bounds), by).select(
-        *by, "score", "pos", "neg", bucket.alias("__b")
-    )
     per_bucket = rows.groupBy(*by, "__b").agg(
         F.sum("pos").alias("__bp"),
         F.sum("neg").alias("__bn"),
@@ -108,8 +119,6 @@ def descending_scan(counts: DataFrame, by=GROUP, buckets: int = SCAN_BUCKETS) ->
         F.coalesce(F.sum("__bp").over(before), F.lit(0)).alias("__pp"),
         F.coalesce(F.sum("__bn").over(before), F.lit(0)).alias("__pn"),
         F.coalesce(F.sum("__bk").over(before), F.lit(0)).alias("__pk"),
-        F.count(F.lit(1)).over(before).alias("__nb_before"),
-        F.lead("__bp").over(wb).alias("__next_bp"),
         F.lead("__first").over(wb).alias("__next_first"),
         "__bp",
         "__bn",
@@ -127,12 +136,11 @@ def descending_scan(counts: DataFrame, by=GROUP, buckets: int = SCAN_BUCKETS) ->
         "P",
         "N",
         "points",
-        "__nb_before",
+        "__b",
         "__next_first",
         (F.col("__pp") + F.sum("pos").over(run)).alias("cum_pos"),
         (F.col("__pn") + F.sum("neg").over(run)).alias("cum_neg"),
         (F.col("__pk") + F.row_number().over(w)).alias("position"),
-        F.lag("pos").over(w).alias("__lag_pos"),
         F.lead("pos").over(w).alias("__lead_pos"),
         F.lead("neg").over(w).alias("__lead_neg"),
         (F.col("__pp") + F.col("__bp")).alias("__end_pos"),
@@ -151,6 +159,7 @@ def descending_scan(counts: DataFrame, by=GROUP, buckets: int = SCAN_BUCKETS) ->
     )
     return scanned.select(
         *by,
+        "__b",
         "score",
         "pos",
         "neg",
@@ -169,7 +178,11 @@ def descending_scan(counts: DataFrame, by=GROUP, buckets: int = SCAN_BUCKETS) ->
 
 def auc_from_counts(counts: DataFrame, by=GROUP) -> DataFrame:
     """Exact AUC per group: P(positive scores above negative), ties counting half."""
-    s = descending_scan(counts, by)
+    return _auc(in_ranges(counts, by), by)
+
+
+def _auc(ranges: DataFrame, by=GROUP) -> DataFrame:
+    s = descending_scan(ranges, by)
     below = F.col("N") - F.col("cum_neg")
     return s.groupBy(*by).agg(
         F.sum(F.col("pos") * (below + 0.5 * F.col("neg"))).alias("__num"),
@@ -206,7 +219,8 @@ def roc_curve(preds: DataFrame, by=GROUP, drop_intermediate: bool = True, score:
     """
     by = list(by)
     score = positive_probability(preds) if score is None else score
-    s = descending_scan(score_counts(preds, score, by), by)
+    ranges = in_ranges(score_counts(preds, score, by), by)
+    s = descending_scan(ranges, by)
     inner = F.col("prev_pos").isNotNull() & F.col("next_pos").isNotNull()
     drop = inner & _zero2("prev_pos", "cum_pos", "next_pos") & _zero2("prev_neg", "cum_neg", "next_neg")
     kept = s.filter(~drop) if drop_intermediate else s
@@ -218,7 +232,7 @@ def roc_curve(preds: DataFrame, by=GROUP, drop_intermediate: bool = True, score:
         _rate("cum_neg", "N").alias("fpr"),
         _rate("cum_pos", "P").alias("tpr"),
     )
-    origin = s.groupBy(*by).agg(F.first("P").alias("P"), F.first("N").alias("N")).select(
+    origin = ranges.groupBy(*by).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")).select(
         *by,
         F.lit(0).alias("point"),
         F.lit(None).cast("double").alias("threshold"),
@@ -236,12 +250,8 @@ def _rate(c: str, total: str) -> Column:
     return F.when(F.col(total) > 0, F.col(c) / F.col(total))
 
 
-def _number_descending(df: DataFrame, by, buckets: int = SCAN_BUCKETS) -> DataFrame:
+def _number_descending(rows: DataFrame, by) -> DataFrame:
     """Add ``point``: 1.. in descending score order per group, in two levels."""
-    qs = [i / buckets for i in range(1, buckets)]
-    bounds = df.groupBy(*by).agg(F.percentile_approx("score", qs, 10000).alias("__bounds"))
-    bucket = F.size(F.filter(F.col("__bounds"), lambda b: b >= F.col("score")))
-    rows = df.join(F.broadcast(bounds), by).withColumn("__b", bucket).drop("__bounds")
     per_bucket = rows.groupBy(*by, "__b").agg(F.count(F.lit(1)).alias("__k"))
     wb = Window.partitionBy(*by).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     per_bucket = per_bucket.select(*by, "__b", F.coalesce(F.sum("__k").over(wb), F.lit(0)).alias("__before"))
@@ -252,8 +262,13 @@ def _number_descending(df: DataFrame, by, buckets: int = SCAN_BUCKETS) -> DataFr
 
 
 def leaderboard(preds: DataFrame, runs: DataFrame | None = None, by=GROUP) -> DataFrame:
-    """One row per group: AUC, accuracy, F1, precision, recall, fit time and rank by AUC."""
-    metrics = classification_metrics(preds, by).join(roc_auc(preds, by), list(by), "left")
+    """One row per group: AUC, accuracy, F1, precision, recall, fit time and rank by AUC.
+
+    All metrics come from one table of counts per score, so the predictions are read once.
+    """
+    ranges = in_ranges(score_counts(preds, positive_probability(preds), by, extra=_confusion_counts()), by)
+    confusion = ranges.groupBy(*by).agg(*[F.sum(c).alias(c) for c in ("tp", "tn", "fp", "fn")])
+    metrics = metrics_from_counts(confusion, by).join(_auc(ranges, by), list(by), "left")
     if runs is not None and "run_id" in by:
         times = runs.groupBy("run_id").agg(F.max("train_time_seconds").alias("train_time_seconds"))
         metrics = metrics.join(times, "run_id", "left")

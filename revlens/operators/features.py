@@ -2,12 +2,13 @@
 
 Tokenising, hashing, IDF and assembly are MLlib transformers (JVM-side);
 document frequencies are reduced to a 5,000-slot vector, so nothing grows
-with the data on the driver. Sparse vectors are read out as (slot, value)
-rows through their JSON form, which costs their non-zero entries only.
+with the data on the driver.
 """
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import IDF, HashingTF, StopWordsRemover, Tokenizer, VectorAssembler
 from pyspark.ml.linalg import SparseVector, DenseVector, VectorUDT
@@ -116,6 +117,12 @@ def with_class_weights(df: DataFrame, fit_on: DataFrame | None = None, label: st
     return df.join(F.broadcast(weights), label, "left")
 
 
+def assembled_labels(df: DataFrame, label: str = "label") -> DataFrame:
+    """Labels of the rows that feature assembly keeps, found without building any feature vector."""
+    valid = [F.col(c).isNotNull() & ~F.isnan(c) for c in TEXT_FEATURES]
+    return prepare_text(df).filter(functools.reduce(Column.__and__, valid)).select(label)
+
+
 def split_column(df: DataFrame, train: float = 0.8, seed: int = 42) -> Column:
     """'train' or 'test' from a seeded hash of the whole row.
 

@@ -106,21 +106,24 @@ def replayed_messages(envelope: DataFrame) -> DataFrame:
     replay of it. Null values are never replays. This audits producer
     retries and re-sends before the Silver dedup hides them.
 
+    Values are told apart by their SHA-256, so no message body is shuffled.
     The first copy of each repeated value comes from a partially aggregated
-    ``groupBy(value)``, so a value repeated millions of times is folded
+    grouping on that digest, so a value repeated millions of times is folded
     before the shuffle; joining it back is an equi-join whose hot keys
     adaptive execution splits (its skew-join handling), never a window that
     sorts all copies of one value in one task.
     """
     position = F.struct("timestamp", "partition", "offset")
+    digests = envelope.select(F.unhex(F.sha2("value", 256)).alias("digest"), "timestamp", "partition", "offset")
+    filled = digests.filter(F.col("digest").isNotNull())
     firsts = (
-        envelope.filter(F.col("value").isNotNull())
-        .groupBy("value")
+        filled.groupBy("digest")
         .agg(F.min(position).alias("__first"), F.count(F.lit(1)).alias("__copies"))
         .filter(F.col("__copies") > 1)
-        .select("value", "__first")
+        .select("digest", "__first")
     )
-    rows = envelope.select("value", "timestamp", "partition", "offset").join(firsts, "value", "left")
+    empty = digests.filter(F.col("digest").isNull())
+    rows = filled.join(firsts, "digest", "left").unionByName(empty, allowMissingColumns=True)
     is_replay = F.col("__first").isNotNull() & (
         (F.col("partition") != F.col("__first.partition")) | (F.col("offset") != F.col("__first.offset"))
     )

@@ -97,9 +97,11 @@ def describe_numeric(df: DataFrame, cols=NUMERIC_COLUMNS, quartiles: bool = True
 def describe_categorical(df: DataFrame, cols=CATEGORICAL_COLUMNS) -> DataFrame:
     """Filled count, distinct values, a most frequent value and its frequency per column.
 
-    Values are unpivoted and counted per (column, value) with partial
-    aggregation, then reduced per column: a hot value costs one partial row
-    per task. Columns without values still get a row (0, 0, null, null).
+    Values are unpivoted and counted per (column, SHA-256 of the value) with
+    partial aggregation, then reduced per column: a hot value costs one
+    partial row per task, and no long text is shuffled. One value per column
+    is then looked up by its digest. Columns without values still get a row
+    (0, 0, null, null).
     """
     pairs = df.select(
         F.inline(
@@ -111,13 +113,16 @@ def describe_categorical(df: DataFrame, cols=CATEGORICAL_COLUMNS) -> DataFrame:
             )
         )
     ).filter(F.col("value").isNotNull())
-    per_value = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    digests = pairs.withColumn("digest", F.unhex(F.sha2("value", 256)))
+    per_value = digests.groupBy("column_name", "digest").agg(F.count(F.lit(1)).alias("n"))
     per_column = per_value.groupBy("column_name").agg(
         F.sum("n").alias("count"),
         F.count(F.lit(1)).alias("distinct"),
-        F.max_by("value", F.struct("n", "value")).alias("top"),
+        F.max_by("digest", F.struct("n", "digest")).alias("digest"),
         F.max("n").alias("freq"),
     )
+    top = digests.join(F.broadcast(per_column.select("column_name", "digest")), ["column_name", "digest"], "left_semi")
+    per_column = per_column.join(top.groupBy("column_name").agg(F.any_value("value").alias("top")), "column_name")
     names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
     return (
         F.broadcast(names)

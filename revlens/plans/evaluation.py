@@ -72,8 +72,15 @@ def record_run(
     params: dict | None = None,
     fit_seconds: dict | None = None,
     root: str | None = None,
+    fitted: dict | None = None,
 ) -> DataFrame:
-    """Append one evaluated run record per scored model to a copy of the runs table."""
+    """Append one evaluated run record per scored model to a copy of the runs table.
+
+    Each model is saved under its record's path: those in ``fitted`` (by model
+    name) as they are, the others fitted on the landed reviews with ``params``.
+    """
+    from revlens.plans.models import save_models
+
     root = root or fresh_folder(spark, "runs")
     runs_path = os.path.join(root, "runs")
     existing = _runs(spark, tables_dir)
@@ -82,6 +89,7 @@ def record_run(
     new_path = os.path.join(root, "new_records")
     overwrite_layer(records, new_path)
     stored = read_layer(spark, new_path)
+    save_models(silver_table(spark, tables_dir), stored, root, params, fitted)
     append_layer(ru.align_to_runs(stored, existing.schema), runs_path)
     return stored.select(*ru.RECORD_COLUMNS)
 
@@ -119,12 +127,15 @@ def dashboard_frames(silver: DataFrame, scored: DataFrame, runs: DataFrame, impo
     frames = {
         "model_comparison": ru.best_run(runs),
         "sentiment_trend": ts.sentiment_trend(ts.daily_sentiment(gold)),
-        "length_density": dist.density_by_class(silver, bins=60),
+        "length_density": dist.density_by_class(silver, bins=80),
+        "length_density_summary": dist.density_by_class(silver, bins=60),
+        "length_by_class": dist.length_by_class(silver),
         "length_kde": dist.kde_by_class(silver),
         "class_distribution": profile.class_distribution(silver),
         "confusion_matrix": ev.confusion_matrix(scored),
         "roc_curve": ev.roc_curve(scored),
-        "top_apps": text_ops.top_apps_sentiment(silver, 10),
+        "top_apps": text_ops.top_apps_sentiment(silver, 20),
+        "top_apps_summary": text_ops.top_apps_sentiment(silver, 10),
         "summary": summary_row(silver, runs),
     }
     if importance is not None:

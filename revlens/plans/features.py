@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from revlens.operators import features as fe
 from revlens.plans.ingest import silver_table
-from revlens.session import fresh_folder, log
-from revlens.sources.tables import overwrite_layer, read_layer
+from revlens.session import fresh_folder
+from revlens.sources.tables import overwrite_layer, read_layer, write_report
 
 FEATURE_TABLE_COLUMNS = (
     "app_id",
@@ -61,16 +61,18 @@ def build_feature_table(silver: DataFrame, path: str, fmt: str = "parquet") -> d
     """Fit TF-IDF on ``silver``, assemble, weight and replace the feature table.
 
     The vector keeps its slot names in the column metadata. Returns the
-    vector size and the class weights (a row per class).
+    vector size and the class weights (a row per class), and writes them as a
+    report table beside the features, at ``<path>_report``.
     """
     model = fe.fit_features(silver, with_clipped=False)
     assembled = fe.apply_features(model, silver)
-    weighted = fe.with_class_weights(assembled)
+    weighted = fe.with_class_weights(assembled, fit_on=fe.assembled_labels(silver))
     overwrite_layer(weighted.select(*FEATURE_TABLE_COLUMNS), path, fmt)
     stored = read_layer(silver.sparkSession, path, fmt)
     weights = {r["label"]: r["classWeight"] for r in stored.groupBy("label").agg(F.first("classWeight").alias("classWeight")).collect()}
     report = {"vector_size": fe.FEATURE_WIDTH, "class_weights": weights}
-    log.info("feature table: %s", report)
+    figures = {"vector_size": fe.FEATURE_WIDTH} | {f"class_weight_{label}": weight for label, weight in weights.items()}
+    write_report(silver.sparkSession, figures, f"{path}_report")
     return report
 
 

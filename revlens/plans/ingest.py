@@ -13,9 +13,9 @@ from revlens.operators import ingest as ingest_ops
 from revlens.operators import layers as layer_ops
 from revlens.operators import messages as message_ops
 from revlens.schemas import MESSAGE_FIELDS
-from revlens.session import fresh_folder, log, pin_utc
+from revlens.session import fresh_folder, pin_utc
 from revlens.sources.export import read_review_export
-from revlens.sources.tables import read_named, table_path
+from revlens.sources.tables import read_named, table_path, write_report
 from revlens.sources.topic import publish_messages, read_topic_batch
 
 # The time given to records without one when a query runs without a caller's
@@ -70,11 +70,13 @@ def publish_export(
     topic_fmt: str = "parquet",
     default_ts=None,
     n: int = 0,
+    report_path: str | None = None,
 ):
     """The ingest job: validate and normalise the export, publish accepted records.
 
     Rejected records are skipped and counted. Returns the ingest summary row
-    (as a dict); the messages land in ``topic_target`` with ``offset`` equal
+    (as a dict) and writes it as a table to ``report_path`` if one is given;
+    the messages land in ``topic_target`` with ``offset`` equal
     to the record's ``record_no`` on partition 0.
     """
     pin_utc(spark)
@@ -83,14 +85,18 @@ def publish_export(
     messages = ingest_ops.to_messages(ingest_ops.take_reviews(normalized, n))
     publish_messages(messages.withColumn("offset", F.col("record_no")), topic_target, topic_fmt)
     summary = ingest_ops.ingest_summary(validated).first().asDict()
-    log.info("ingest summary: %s", summary)
+    if report_path:
+        write_report(spark, summary, report_path)
     return summary
 
 
-def csv_to_topic(spark: SparkSession, tables_dir: str, default_ts=FIXED_DEFAULT_TS, n: int = 0) -> DataFrame:
-    """Publish the export to a fresh topic folder and read the messages back."""
-    target = os.path.join(fresh_folder(spark, "review-topic"), "topic")
-    publish_export(spark, table_path(tables_dir, "review_csv"), target, default_ts=default_ts, n=n)
+def csv_to_topic(
+    spark: SparkSession, tables_dir: str, default_ts=FIXED_DEFAULT_TS, n: int = 0, root: str | None = None
+) -> DataFrame:
+    """Publish the export to a topic folder, with the ingest summary beside it, and read the messages back."""
+    root = root or fresh_folder(spark, "review-topic")
+    target, report = os.path.join(root, "topic"), os.path.join(root, "ingest_summary")
+    publish_export(spark, table_path(tables_dir, "review_csv"), target, default_ts=default_ts, n=n, report_path=report)
     return read_topic_batch(spark, target).select(
         F.col("offset").alias("record_no"), F.col("value").cast("string").alias("value")
     )

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from revlens.operators import layers as layer_ops
 from revlens.operators import messages as message_ops
 from revlens.plans.ingest import _topic, silver_table
-from revlens.session import fresh_folder, log, pin_utc
-from revlens.sources.tables import overwrite_layer, read_layer, table_path
+from revlens.session import fresh_folder, pin_utc
+from revlens.sources.tables import overwrite_layer, read_layer, table_path, write_report
 from revlens.sources.topic import read_topic_batch
 
 LAYERS = ("bronze", "silver", "gold")
@@ -53,12 +53,13 @@ def write_gold(spark: SparkSession, silver_path: str, root: str, fmt: str = "par
 
 
 def run_layers(spark: SparkSession, topic_source, root: str, fmt: str = "parquet", topic_fmt: str = "parquet") -> dict:
-    """Bronze, then Silver from Bronze, then Gold from Silver; logs the layer counts."""
+    """Bronze, then Silver from Bronze, then Gold from Silver; the layer counts go to the report table ``layer_counts``."""
     bronze = write_bronze(spark, topic_source, root, fmt, topic_fmt)
     silver = write_silver(spark, bronze, root, fmt)
     gold = write_gold(spark, silver, root, fmt)
     paths = {"bronze": bronze, "silver": silver, "gold": gold}
-    log.info("layer counts: %s", {k: read_layer(spark, p, fmt).count() for k, p in paths.items()})
+    counts = {name: read_layer(spark, path, fmt).count() for name, path in paths.items()}
+    write_report(spark, counts, os.path.join(root, "layer_counts"))
     return paths
 
 
@@ -103,17 +104,9 @@ def batch_layers(spark: SparkSession, tables_dir: str, root: str | None = None)
 def layer_counts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Row counts of the three layers a batch run builds."""
     root = root or fresh_folder(spark, "layers")
-    paths = run_layers(spark, table_path(tables_dir, "review_topic"), root)
-    parts = [
-        read_layer(spark, paths[name]).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("layer"), "row_count"
-        )
-        for name in LAYERS
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    run_layers(spark, table_path(tables_dir, "review_topic"), root)
+    report = read_layer(spark, os.path.join(root, "layer_counts"))
+    return report.select(F.col("name").alias("layer"), F.col("value").cast("bigint").alias("row_count"))
 
 
 # Gold daily statistics of the landed review table (DuckDB SQL).

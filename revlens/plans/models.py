@@ -16,42 +16,48 @@ from revlens.operators import features as fe
 from revlens.operators import models as mo
 from revlens.operators import runs as ru
 from revlens.plans.ingest import silver_table
-from revlens.session import fresh_folder, log
-from revlens.sources.tables import append_layer, overwrite_layer, read_layer, read_named, table_path
+from revlens.session import fresh_folder
+from revlens.sources.tables import append_layer, overwrite_layer, read_layer, read_named, write_report
 
 PREDICTION_COLUMNS = ("user_id", "label", "prob_positive", "prediction")
 
 
-def prepare_training(silver: DataFrame, root: str, train: float = 0.8, seed: int = 42) -> dict:
+def prepare_training(silver: DataFrame, root: str, train: float = 0.8, seed: int = 42, clipped: bool = False) -> dict:
     """Split, fit features and class weights on the training rows, and store both sides.
 
+    ``clipped`` adds the non-negative vector that naive Bayes needs. Class
+    weights are counted on the stored rows, so each row is featurised once.
+
     Both sides are written as tables under ``root`` and read back, which cuts
     the lineage before the iterative fits: a lost executor recomputes from
     the stored features, not from the raw reviews.
     """
     train_df, test_df = fe.split_train_test(silver, train, seed)
-    model = fe.fit_features(train_df)
+    model = fe.fit_features(train_df, with_clipped=clipped)
     model.write().overwrite().save(os.path.join(root, "feature_model"))
-    train_feats = fe.with_class_weights(fe.apply_features(model, train_df))
-    test_feats = fe.apply_features(model, test_df)
-    cols = ["user_id", "app_id", "label", "features", "features_nn"]
+    cols = ["user_id", "app_id", "label", "features", *(["features_nn"] if clipped else [])]
     paths = {"train": os.path.join(root, "train"), "test": os.path.join(root, "test")}
-    overwrite_layer(train_feats.select(*cols, "classWeight"), paths["train"])
-    overwrite_layer(test_feats.select(*cols), paths["test"])
+    overwrite_layer(fe.apply_features(model, train_df).select(*cols), paths["train"])
+    overwrite_layer(fe.apply_features(model, test_df).select(*cols), paths["test"])
     spark = silver.sparkSession
     sets = {k: read_layer(spark, p) for k, p in paths.items()}
+    sets["train"] = fe.with_class_weights(sets["train"])
     sets["feature_model"] = model
     return sets
 
 
-def train_one(name: str, sets: dict, models_dir: str, **params):
-    """Fit one model on the stored training rows, save it and score the test rows."""
+def fit_stored(name: str, sets: dict, **params):
+    """Fit one model on the stored training rows; returns (model, fit seconds)."""
     train = sets["train"].persist()
     try:
-        features_col = "features_nn" if name == "NaiveBayes" else "features"
-        model, seconds = mo.fit_model(name, train, features_col, **params)
+        return mo.fit_model(name, train, "features_nn" if name == "NaiveBayes" else "features", **params)
     finally:
         train.unpersist()
+
+
+def train_one(name: str, sets: dict, models_dir: str, **params):
+    """Fit one model on the stored training rows, save it and score the test rows."""
+    model, seconds = fit_stored(name, sets, **params)
     path = os.path.join(models_dir, name)
     model.write().overwrite().save(path)
     scored = mo.score(model, sets["test"])
@@ -60,9 +66,9 @@ def train_one(name: str, sets: dict, models_dir: str, **params):
 
 def _fit_query(spark: SparkSession, tables_dir: str, name: str, root: str | None = None) -> DataFrame:
     root = root or fresh_folder(spark, f"fit-{name}")
-    sets = prepare_training(silver_table(spark, tables_dir), root)
-    _, seconds, path, scored = train_one(name, sets, os.path.join(root, "models"))
-    log.info("%s fitted in %.1f s, saved to %s", name, seconds, path)
+    sets = prepare_training(silver_table(spark, tables_dir), root, clipped=name == "NaiveBayes")
+    _, seconds, _, scored = train_one(name, sets, os.path.join(root, "models"))
+    write_report(spark, {"fit_seconds": seconds}, os.path.join(root, "fit_report"))
     return scored.select(*PREDICTION_COLUMNS)
 
 
@@ -125,7 +131,7 @@ def train_all(silver: DataFrame, root: str, runs_path: str, experiment: str = ru
     """
     spark = silver.sparkSession
     root = os.path.join(root, f"run-{uuid.uuid4().hex}")  # no run reads or replaces what another one wrote
-    sets = prepare_training(silver, root)
+    sets = prepare_training(silver, root, clipped="NaiveBayes" in names)
     models_dir = os.path.join(root, "models")
     pred_path = os.path.join(root, "predictions")
     seconds, params, paths = {}, {}, {}
@@ -147,6 +153,8 @@ def train_all(silver: DataFrame, root: str, runs_path: str, experiment: str = ru
     preds = read_layer(spark, pred_path)
     records = ru.run_records(preds, experiment, models_dir, params, seconds)
     records = records.withColumn("model_path", F.concat(F.lit(models_dir.rstrip("/") + "/"), F.col("model")))
+    overwrite_layer(records, os.path.join(root, "records"))
+    records = read_layer(spark, os.path.join(root, "records"))  # metrics are computed once
     _append_runs(spark, records, runs_path)
     ranked = _rank_models(records)
     report = {
@@ -201,40 +209,78 @@ def train_and_rank(spark: SparkSession, tables_dir: str, root: str | None = None
     return out["ranked"]
 
 
-def score_best(spark: SparkSession, tables_dir: str, root: str | None = None, experiment: str = ru.DEFAULT_EXPERIMENT) -> DataFrame:
+def score_best(
+    spark: SparkSession,
+    tables_dir: str,
+    root: str | None = None,
+    experiment: str = ru.DEFAULT_EXPERIMENT,
+    runs_path: str | None = None,
+) -> DataFrame:
     """Score every assembled review with the saved model of the best recorded run.
 
-    Runs are ranked as ``best_run`` does; the best run whose saved model can
-    be loaded is used (run logs may name models that are no longer stored).
+    ``runs_path`` is the runs table, by default the one in ``tables_dir``. Runs
+    are ranked as ``best_run`` does, and those whose model is no longer stored
+    are passed over. Models are trained, and recorded under ``root``, only if
+    no run has a stored one.
     """
-    root = root or fresh_folder(spark, "best")
-    runs_path = os.path.join(root, "runs")
-    seed_runs_table(spark, tables_dir, runs_path)
     silver = silver_table(spark, tables_dir)
-    train_all(silver, root, runs_path, experiment)
-    runs = read_layer(spark, runs_path)
+    runs = read_layer(spark, runs_path) if runs_path else read_named(spark, tables_dir, "model_runs")
+    best = _best_stored(runs, experiment)
+    if best is None:
+        root = root or fresh_folder(spark, "best")
+        runs_path = os.path.join(root, "runs")
+        seed_runs_table(spark, tables_dir, runs_path)
+        train_all(silver, root, runs_path, experiment)
+        best = _best_stored(read_layer(spark, runs_path), experiment)
+    if best is None:
+        raise RuntimeError("no recorded run has a stored model")
+    run_id, name, path = best
+    feature_model = PipelineModel.load(os.path.join(os.path.dirname(os.path.dirname(path)), "feature_model"))
+    scored = mo.score(mo.load_model(name, path), fe.apply_features(feature_model, silver))
+    return scored.select(
+        F.lit(run_id).alias("run_id"),
+        F.lit(name).alias("model"),
+        "user_id",
+        "label",
+        "prob_positive",
+        "prediction",
+    )
+
+
+def _best_stored(runs: DataFrame, experiment: str) -> tuple[str, str, str] | None:
+    """Run id, model name and model path of the best run whose model is stored."""
     ranked = ru.best_run(runs, experiment).join(runs.select("run_id", "model", "model_path"), "run_id")
-    candidates = ranked.orderBy("rank").select("run_id", "model", "model_path", "rank").collect()
-    for cand in candidates:
-        name = _model_class_name(cand["model"])
-        if name is None or not cand["model_path"]:
-            continue
-        try:
-            model = mo.load_model(name, cand["model_path"])
-        except Exception:
-            continue
-        feature_path = os.path.join(os.path.dirname(os.path.dirname(cand["model_path"])), "feature_model")
-        feats = fe.apply_features(PipelineModel.load(feature_path), silver)
-        scored = mo.score(model, feats)
-        return scored.select(
-            F.lit(cand["run_id"]).alias("run_id"),
-            F.lit(name).alias("model"),
-            "user_id",
-            "label",
-            "prob_positive",
-            "prediction",
-        )
-    raise RuntimeError("no recorded run has a loadable model")
+    for run in ranked.filter("model_path is not null").orderBy("rank").toLocalIterator():
+        name = _model_class_name(run["model"])
+        if name and _is_stored(runs.sparkSession, run["model_path"]):
+            return run["run_id"], name, run["model_path"]
+    return None
+
+
+def _is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether a saved model lies at ``path``; any fault but a missing path is raised."""
+    try:
+        spark.read.text(os.path.join(path, "metadata"))
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
+def save_models(silver: DataFrame, records: DataFrame, root: str, params: dict | None = None, models: dict | None = None) -> None:
+    """Save the model of every run record under the record's path.
+
+    ``models`` holds fitted models by name. The others are fitted on
+    ``silver`` once per name, with their features under ``root``.
+    """
+    models, sets = dict(models or {}), None
+    for record in records.select("model", "model_path").toLocalIterator():
+        name = _model_class_name(record["model"]) or record["model"]
+        if name not in models:
+            sets = sets or prepare_training(silver, root, clipped=True)
+            models[name], _ = fit_stored(name, sets, **(params or {}).get(record["model"], {}))
+        models[name].write().overwrite().save(record["model_path"])
 
 
 def _model_class_name(run_name: str):

@@ -32,6 +32,12 @@ def append_layer(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.format(fmt).mode("append").save(path)
 
 
+def write_report(spark: SparkSession, figures: dict, path: str) -> None:
+    """Replace the job report at ``path``: a table with one (name, value) row per figure."""
+    rows = [(str(name), None if value is None else float(value)) for name, value in figures.items()]
+    overwrite_layer(spark.createDataFrame(rows, "name string, value double").coalesce(1), path)
+
+
 def overwrite_layer(df: DataFrame, path: str, fmt: str = "parquet", partition_by=None) -> None:
     """Replace the rows, and the schema, of the table at ``path``."""
     writer = df.write.format(fmt).mode("overwrite")
