@@ -22,7 +22,7 @@ from revlens.sources.tables import append_layer, overwrite_layer, read_layer, re
 PREDICTION_COLUMNS = ("user_id", "label", "prob_positive", "prediction")
 
 
-def prepare_training(silver: DataFrame, root: str, train: float = 0.8, seed: int = 42, clipped: bool = False) -> dict:
+def prepare_training(silver: DataFrame, root: str, train: float = 0.8, seed: int = 42, clipped: bool = True) -> dict:
     """Split, fit features and class weights on the training rows, and store both sides.
 
     ``clipped`` adds the non-negative vector that naive Bayes needs. Class
@@ -101,7 +101,7 @@ def score_reviews(spark: SparkSession, tables_dir: str, root: str | None = None)
     """Every assembled review scored by the saved (and reloaded) logistic regression."""
     root = root or fresh_folder(spark, "score")
     silver = silver_table(spark, tables_dir)
-    sets = prepare_training(silver, root)
+    sets = prepare_training(silver, root, clipped=False)
     _, _, path, _ = train_one("LogisticRegression", sets, os.path.join(root, "models"))
     everything = fe.apply_features(sets["feature_model"], silver)
     loaded = mo.load_model("LogisticRegression", path)
@@ -118,7 +118,7 @@ def score_reviews(spark: SparkSession, tables_dir: str, root: str | None = None)
 def feature_importance(spark: SparkSession, tables_dir: str, k: int = 15, model: str = "RandomForest", root: str | None = None) -> DataFrame:
     """The most important slots of the random forest (or boosted trees)."""
     root = root or fresh_folder(spark, "importance")
-    sets = prepare_training(silver_table(spark, tables_dir), root)
+    sets = prepare_training(silver_table(spark, tables_dir), root, clipped=False)
     fitted, _, _, _ = train_one(model, sets, os.path.join(root, "models"))
     return mo.feature_importance(fitted, sets["train"], "features", k)
 
@@ -278,7 +278,7 @@ def save_models(silver: DataFrame, records: DataFrame, root: str, params: dict |
     for record in records.select("model", "model_path").toLocalIterator():
         name = _model_class_name(record["model"]) or record["model"]
         if name not in models:
-            sets = sets or prepare_training(silver, root, clipped=True)
+            sets = sets or prepare_training(silver, root)
             models[name], _ = fit_stored(name, sets, **(params or {}).get(record["model"], {}))
         models[name].write().overwrite().save(record["model_path"])
 
