@@ -116,7 +116,7 @@ def _anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     starts = np.flatnonzero(inside[LENGTH : LENGTH + count])
     anchor = anchor[starts]
     new = np.flatnonzero((np.diff(anchor, prepend=-1) != 0) | (np.diff(starts, prepend=-2) != 1))
-    first, last = starts[new], starts[np.append(new[1:], len(starts)) - 1][: len(new)]
+    first, last = starts[new], starts[np.append(new[1:], len(starts))[: len(new)] - 1]
     anchor = anchor[new]
     covered = hashes.of(first, last - first + LENGTH) + (anchor - first).astype(np.uint64) * np.uint64(BASE)
     return first, last, hashes.of(anchor, ANCHOR), covered

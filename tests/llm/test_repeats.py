@@ -74,3 +74,8 @@ def test_drop_repeats_keeps_other_columns_and_whole_characters(spark):
 
 def test_repeats_of_an_empty_table(spark):
     assert repeats.without_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_texts_that_are_all_shorter_than_a_passage(spark):
+    docs = spark.createDataFrame([(i, "thirty bytes of invented text." * (i > 0)) for i in range(4)], "doc_id long, text string")
+    assert check(docs.coalesce(1)) == 0
