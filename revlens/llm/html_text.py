@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from revlens.llm.common import by_batch, hinted, map_batches, stored
 
 #: Elements whose content is never text of the page.
-RAW = "script|style|noscript|template|textarea|title|svg|iframe|object|select|button|canvas|math"
+RAW = "script|style|noscript|template|textarea|title|svg|iframe|object|select|button|canvas"
 #: Elements that can hold the article or boilerplate; their path is a role.
 STRUCTURE = {"body", "main", "article", "section", "div", "nav", "header", "footer", "aside", "form", "dialog", "menu", "center", "table", "figure", "details", "fieldset"}
 #: Elements before and after which a new block of text begins.
@@ -43,8 +43,10 @@ BOILERPLATE_WORDS = {
     "share", "sharing", "social", "newsletter", "subscribe", "signup", "login", "popup", "modal", "overlay", "pagination", "toolbar",
 }
 
+ATTRIBUTES = r"""[^>"']*(?:(?:"[^"]*"|'[^']*')[^>"']*)*"""
+#: A self-closed svg is empty; in HTML no other element of RAW can close itself.
 TOKEN = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9:-]*)([^>"']*(?:(?:"[^"]*"|'[^']*')[^>"']*)*)>|<[a-z/!?][^>]*>""",
+    rf"""<!--.*?(?:-->|\Z)|<svg(?=[\s/]){ATTRIBUTES}(?<=/)>|<({RAW})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9:-]*)({ATTRIBUTES})>|<[a-z/!?][^>]*>""",
     re.S | re.I,
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)

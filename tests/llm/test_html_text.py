@@ -54,5 +54,13 @@ def test_odd_pages(spark):
     assert found[5] == "kept text" + "\nx" * 3000
 
 
+def test_elements_without_text_end_where_they_close():
+    html = (
+        "<p>one <svg class='a>b' /> two</p><button-group><p>three</p></button-group><p><math><mi>x</mi><mo>=</mo><mn>4</mn></math></p>"
+        "<math/><p>five<svg><text>drawn</text></svg><button>press</button></p><p>six</p>"
+    )
+    assert html_text.Page(html).text(None) == "one two\nthree\nx=4\nfive\nsix"
+
+
 def test_an_empty_table(spark):
     assert html_text.main_text(spark.createDataFrame([], SCHEMA)).count() == 0
