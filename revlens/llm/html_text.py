@@ -4,8 +4,8 @@ Every structural element of a page has a role: the path of elements that leads
 to it. Roles that occur in the same pages equally often share an occurrence
 vector and form an equivalence class. Classes whose roles stand once in a page,
 in most pages of the host, nest into its template; all other elements are what
-fills the template's slots. The slot that carries the host's text is the
-article, and each page gives the blocks that lie there. Elements that are
+fills the template's slots. The smallest element of the template around all slots with text
+is the article, and each page gives the blocks that lie there. Elements that are
 boilerplate by their own name (menus, forms, adverts, comments, ...) are left
 out wherever they stand.
 
@@ -38,7 +38,7 @@ BOILERPLATE_TAGS = {"nav", "header", "footer", "aside", "form", "dialog", "menu"
 #: Words of a class, id or role that name boilerplate.
 BOILERPLATE_WORDS = {
     "ad", "ads", "advert", "adverts", "advertisement", "advertising", "sponsor", "sponsored", "promo", "promotion", "banner",
-    "comment", "comments", "disqus", "replies", "sidebar", "aside", "notice", "notices", "notification", "cookie", "cookies", "consent", "gdpr", "alert",
+    "comment", "comments", "disqus", "replies", "sidebar", "aside", "hint", "hints", "notice", "notices", "notification", "cookie", "cookies", "consent", "gdpr", "alert",
     "menu", "nav", "navbar", "navigation", "breadcrumb", "breadcrumbs", "footer", "masthead", "widget", "related", "recommended",
     "share", "sharing", "social", "newsletter", "subscribe", "signup", "login", "popup", "modal", "overlay", "pagination", "toolbar",
 }
@@ -143,7 +143,10 @@ def role_vectors(pages: DataFrame) -> DataFrame:
 
 
 def article_roles(vectors: DataFrame) -> DataFrame:
-    """``host`` and ``article``: the slot of the host's template that carries its text."""
+    """``host`` and ``article``: the smallest element of the host's template that encloses all its text.
+
+    Where the template has an article or main element with text, it is that one.
+    """
     classes = vectors.groupBy("host", "vector").agg(F.max("n_pages").alias("support"), F.max("most").alias("most"))
     largest = classes.groupBy("host").agg(F.max("support").alias("pages"))
     valid = classes.where("most = 1").join(largest, "host").where("2 * support > pages").select("host", "vector")
@@ -151,13 +154,14 @@ def article_roles(vectors: DataFrame) -> DataFrame:
     steps = F.split("role", "/")
     around = F.transform(F.sequence(F.lit(2), F.size(steps)), lambda n: F.array_join(F.slice(steps, 1, n), "/"))
     fillings = vectors.select("host", "role", "chars", F.explode(around).alias("slot")).join(template, ["host", "slot"])
-    deepest = fillings.groupBy("host", "role").agg(F.max_by("slot", F.length("slot")).alias("slot"), F.first("chars").alias("chars"))
-    slots = deepest.groupBy("host", "slot").agg(F.sum("chars").alias("chars")).where("chars > 0")
+    slots = fillings.groupBy("host", "slot").agg(F.sum("chars").alias("chars"))
+    whole = vectors.groupBy("host").agg(F.sum("chars").alias("whole"))
     # an element that calls itself the article outranks a longer one that doesn't
     named = F.col("slot").rlike(r"/(article|main)[^/]*(/|$)")
     outer = F.when(named, F.regexp_extract("slot", r"^(.*?/(?:article|main)[^/]*)(/|$)", 1)).otherwise(F.col("slot"))
-    slots = slots.select("host", outer.alias("article"), named.alias("named"), "chars").groupBy("host", "article", "named").agg(F.sum("chars").alias("chars"))
-    best = Window.partitionBy("host").orderBy(F.desc("named"), F.desc("chars"), "article")
+    slots = slots.join(whole, "host").where((F.col("chars") > 0) & (named | (F.col("chars") == F.col("whole"))))
+    slots = slots.select("host", outer.alias("article"), named.alias("named"), "chars")
+    best = Window.partitionBy("host").orderBy(F.desc("named"), F.desc("chars"), F.desc(F.length("article")), "article")
     return slots.withColumn("place", F.row_number().over(best)).where("place = 1").select("host", "article")
 
 

@@ -36,6 +36,13 @@ def test_an_article_without_a_telling_name(spark):
     assert all(found[i] == f"H{i}\n{(text * (1 + i % 2)).strip()}" for i in range(6))
 
 
+def test_an_article_in_several_elements_without_telling_names(spark):
+    body = "<div class='post'><h1>H{0}</h1><div class='lead'>Lead {0}</div><div class='text'><p>{1}</p></div></div>"
+    rows = [(i, "https://e.example/x", page(i, body.format(i, "invented " * 50))) for i in range(6)]
+    found = extracted(spark, rows)
+    assert all(found[i] == f"H{i}\nLead {i}\n{('invented ' * 50).strip()}" for i in range(6))
+
+
 def test_odd_pages(spark):
     found = extracted(
         spark,
