@@ -4,10 +4,11 @@ Every structural element of a page has a role: the path of elements that leads
 to it. Roles that occur in the same pages equally often share an occurrence
 vector and form an equivalence class. Classes whose roles stand once in a page,
 in most pages of the host, nest into its template; all other elements are what
-fills the template's slots. The smallest element of the template around all slots with text
+fills the template's slots. The smallest element of the template around all text
 is the article, and each page gives the blocks that lie there. Elements that are
 boilerplate by their own name (menus, forms, adverts, comments, ...) are left
-out wherever they stand.
+out wherever they stand, unless only a class, id or role says so and the element
+carries most of the host's text.
 
 Vectors are compared by a sum of hashes, one for each page, which adds up over
 any number of tasks: pages of one host never have to meet in one place.
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
@@ -35,13 +37,18 @@ BLOCKS = STRUCTURE | {
     "p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "dl", "dt", "dd", "tr", "td", "th", "caption", "blockquote", "pre", "hr", "address", "figcaption", "summary", "hgroup", "legend", "option", "html", "head"
 }
 BOILERPLATE_TAGS = {"nav", "header", "footer", "aside", "form", "dialog", "menu"}
-#: Words of a class, id or role that name boilerplate.
+#: Words that name boilerplate as a whole class, id or role.
 BOILERPLATE_WORDS = {
     "ad", "ads", "advert", "adverts", "advertisement", "advertising", "sponsor", "sponsored", "promo", "promotion", "banner",
     "comment", "comments", "disqus", "replies", "sidebar", "aside", "hint", "hints", "notice", "notices", "notification", "cookie", "cookies", "consent", "gdpr", "alert",
     "menu", "nav", "navbar", "navigation", "breadcrumb", "breadcrumbs", "footer", "masthead", "widget", "related", "recommended",
     "share", "sharing", "social", "newsletter", "subscribe", "signup", "login", "popup", "modal", "overlay", "pagination", "toolbar",
 }
+#: Words that say where or in what form such an element stands, as in "sidebar-left" or "share-buttons".
+FORM_WORDS = {
+    "area", "bar", "block", "body", "bottom", "box", "button", "buttons", "container", "div", "form", "global", "icons", "inner", "item", "items", "left", "link", "links", "list",
+    "main", "outer", "page", "panel", "post", "posts", "primary", "right", "secondary", "section", "site", "slot", "top", "unit", "wrap", "wrapper",
+}
 
 ATTRIBUTES = r"""[^>"']*(?:(?:"[^"]*"|'[^']*')[^>"']*)*"""
 #: A self-closed svg is empty; in HTML no other element of RAW can close itself.
@@ -52,13 +59,20 @@ TOKEN = re.compile(
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 
+@lru_cache(maxsize=100_000)
+def names_boilerplate(name: str) -> bool:
+    """Whether a class, id or role consists of boilerplate words and words of form alone."""
+    words = set(re.findall(r"[^\W\d_]+", name))
+    return not words.isdisjoint(BOILERPLATE_WORDS) and words <= BOILERPLATE_WORDS | FORM_WORDS
+
+
 class Page:
     """Blocks of text with the role that each lies in, and how often every role occurs."""
 
     def __init__(self, html: str):
         self.blocks: list[tuple[str | None, str]] = []
         self.roles: Counter[str] = Counter()
-        self.open: list[tuple[str, str | None]] = [("", "")]  # tag and role; the role is None inside boilerplate
+        self.open: list[tuple[str, str | None]] = [("", "")]  # tag and role; the role is None inside boilerplate tags
         self.parts: list[str] = []
         at = 0
         for token in TOKEN.finditer(html):
@@ -93,16 +107,21 @@ class Page:
             names = " ".join(value.strip("\"'").lower() for value in NAMES.findall(attributes)) if attributes else ""
             outer = self.open[-1][1]
             own_heading = name == "header" and outer is not None and "/article" in outer
-            boilerplate = name in BOILERPLATE_TAGS and not own_heading or BOILERPLATE_WORDS.intersection(re.findall("[a-z]+", names))
             role = None
-            if outer is not None and (name == "body" or not boilerplate):
+            if outer is not None and (name not in BOILERPLATE_TAGS or own_heading):
                 role = f"{outer}/{name}" + "".join(f".{word}" for word in sorted(names.split()) if word.isalpha())
+                if name not in ("body", "main") and any(map(names_boilerplate, names.split())):
+                    role += "!"  # boilerplate by name
                 self.roles[role] += 1
             self.open.append((name, role))
 
-    def text(self, article: str | None) -> str:
-        """Blocks in the role ``article``; else in any article or main element; else all but boilerplate."""
-        kept = [(role, text) for role, text in self.blocks if role is not None]
+    def text(self, article: str | None, cleared: str | None = None) -> str:
+        """Blocks in the role ``article``; else in any article or main element; else all but boilerplate.
+
+        Names of boilerplate on the path to the role ``cleared`` don't count.
+        """
+        named = lambda role: role[: role.rfind("!") + 1]
+        kept = [(role, text) for role, text in self.blocks if role is not None and (not named(role) or f"{cleared}/".startswith(f"{named(role)}/"))]
         inside = [text for role, text in kept if article and f"{role}/".startswith(f"{article}/")]
         inside = inside or [text for role, text in kept if re.search(r"/(article|main)\b", role)]
         return "\n".join(inside or [text for _, text in kept])
@@ -120,10 +139,10 @@ def role_vectors(pages: DataFrame) -> DataFrame:
         found: dict[tuple[str, str], list[int]] = {}
         for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist(), strict=True):
             page, key = Page(html), xxhash.xxh3_64_intdigest(html)
-            chars: Counter[str] = Counter()
+            chars: Counter[str] = Counter()  # text in boilerplate tags or no element counts for the empty role
             for role, text in page.blocks:
                 chars[role or ""] += len(text)
-            for role, n in page.roles.items():
+            for role, n in (page.roles | Counter({"": 1})).items():
                 entry = found.setdefault((host, role), [0, 0, 0, 0])
                 entry[0] = (entry[0] + xxhash.xxh3_64_intdigest(key.to_bytes(8, "little"), n)) % (1 << 40)
                 entry[1] += 1
@@ -143,26 +162,37 @@ def role_vectors(pages: DataFrame) -> DataFrame:
 
 
 def article_roles(vectors: DataFrame) -> DataFrame:
-    """``host`` and ``article``: the smallest element of the host's template that encloses all its text.
+    """``host``, ``article`` and ``cleared``.
 
-    Where the template has an article or main element with text, it is that one.
+    ``article`` is the smallest element of the host's template that encloses all
+    its text, or the template's article or main element if that has text.
+    ``cleared`` is the innermost element of the template that is named like
+    boilerplate but carries most of the host's text; null where there is none.
     """
+    total = vectors.groupBy("host").agg(F.sum("chars").alias("total"))
+    vectors = vectors.where("role != ''")
     classes = vectors.groupBy("host", "vector").agg(F.max("n_pages").alias("support"), F.max("most").alias("most"))
     largest = classes.groupBy("host").agg(F.max("support").alias("pages"))
     valid = classes.where("most = 1").join(largest, "host").where("2 * support > pages").select("host", "vector")
     template = vectors.join(valid, ["host", "vector"]).select("host", F.col("role").alias("slot"))
     steps = F.split("role", "/")
     around = F.transform(F.sequence(F.lit(2), F.size(steps)), lambda n: F.array_join(F.slice(steps, 1, n), "/"))
-    fillings = vectors.select("host", "role", "chars", F.explode(around).alias("slot")).join(template, ["host", "slot"])
-    slots = fillings.groupBy("host", "slot").agg(F.sum("chars").alias("chars"))
-    whole = vectors.groupBy("host").agg(F.sum("chars").alias("whole"))
+    fillings = vectors.where("chars > 0").select("host", "role", "chars", F.explode(around).alias("slot")).join(template, ["host", "slot"])
+
+    carried = fillings.where("endswith(slot, '!')").groupBy("host", "slot").agg(F.sum("chars").alias("chars"))
+    cleared = carried.join(total, "host").where("2 * chars > total").groupBy("host").agg(F.max_by("slot", F.length("slot")).alias("cleared"))
+    named = F.regexp_extract("role", "^(.*!)", 1)
+    counts = (named == "") | F.coalesce(F.startswith(F.concat("cleared", F.lit("/")), F.concat(named, F.lit("/"))), F.lit(False))
+    whole = vectors.join(cleared, "host", "left").where(counts).groupBy("host").agg(F.sum("chars").alias("whole"))
+    slots = fillings.join(cleared, "host", "left").where(counts).groupBy("host", "slot").agg(F.sum("chars").alias("chars"))
+
     # an element that calls itself the article outranks a longer one that doesn't
-    named = F.col("slot").rlike(r"/(article|main)[^/]*(/|$)")
-    outer = F.when(named, F.regexp_extract("slot", r"^(.*?/(?:article|main)[^/]*)(/|$)", 1)).otherwise(F.col("slot"))
-    slots = slots.join(whole, "host").where((F.col("chars") > 0) & (named | (F.col("chars") == F.col("whole"))))
-    slots = slots.select("host", outer.alias("article"), named.alias("named"), "chars")
-    best = Window.partitionBy("host").orderBy(F.desc("named"), F.desc("chars"), F.desc(F.length("article")), "article")
-    return slots.withColumn("place", F.row_number().over(best)).where("place = 1").select("host", "article")
+    own = F.col("slot").rlike(r"/(article|main)[^/]*(/|$)")
+    outer = F.when(own, F.regexp_extract("slot", r"^(.*?/(?:article|main)[^/]*)(/|$)", 1)).otherwise(F.col("slot"))
+    slots = slots.join(whole, "host").where(own | (F.col("chars") == F.col("whole"))).select("host", outer.alias("article"), own.alias("own"), "chars")
+    best = Window.partitionBy("host").orderBy(F.desc("own"), F.desc("chars"), F.desc(F.length("article")), "article")
+    articles = slots.withColumn("place", F.row_number().over(best)).where("place = 1").select("host", "article")
+    return articles.join(cleared, "host", "full")
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -177,8 +207,8 @@ def main_text(pages: DataFrame) -> DataFrame:
     articles = stored(article_roles(stored(role_vectors(pages), "html-roles")), "html-articles")
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [Page(html).text(article) for html, article in zip(batch["html"].to_pylist(), batch["article"].to_pylist(), strict=True)]
+        found = [Page(html).text(*roles) for html, *roles in zip(*(batch[name].to_pylist() for name in ("html", "article", "cleared")), strict=True)]
         return pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(found, pa.string())], ["page_id", "url", "text"])
 
-    located = pages.join(hinted(articles), "host", "left").select("page_id", "url", "html", "article")
+    located = pages.join(hinted(articles), "host", "left").select("page_id", "url", "html", "article", "cleared")
     return map_batches(located, by_batch(work, "html"), "page_id long, url string, text string")

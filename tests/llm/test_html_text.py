@@ -43,6 +43,20 @@ def test_an_article_in_several_elements_without_telling_names(spark):
     assert all(found[i] == f"H{i}\nLead {i}\n{('invented ' * 50).strip()}" for i in range(6))
 
 
+def test_names_that_only_contain_a_word_for_boilerplate(spark):
+    text = ("invented " * 50).strip()
+    bodies = [
+        "<main class='content has-sidebar'><p>{}</p></main>",
+        "<article class='category-social'><p>{}</p></article>",
+        "<div id='share-prices'><p>{}</p></div>",
+        "<div class='share'><h1>Head</h1><div class='social'><p>{}</p></div></div>",  # carries most of the host's text
+    ]
+    other = "<div class='share-buttons'>send</div><div class='sidebar'>side</div>"
+    rows = [(10 * k + i, f"http://f{k}.example/{i}", page(i, body.format(text) + other)) for k, body in enumerate(bodies) for i in range(3)]
+    found = extracted(spark, rows)
+    assert all(found[10 * k + i] == ("Head\n" if k == 3 else "") + text for k in range(4) for i in range(3))
+
+
 def test_odd_pages(spark):
     found = extracted(
         spark,
