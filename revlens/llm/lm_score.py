@@ -1,194 +1,236 @@
 """Score documents by the masked pseudo-likelihood of a small bidirectional network.
 
-The network predicts every symbol of a text from the symbols on both sides of
-it; the summed log-probabilities score the document. A symbol is a character
-folded to one of 32 classes, so a window of five symbols has 2^25 forms at
-most. The corpus is therefore read once to count its windows, the network is
-trained on those counts, and scoring looks up the log-probability of each window
-and works it out on first sight only.
-
-Training runs where the counts lie: in each round every partition improves the
-same weights on its own contexts, and the results are averaged.
+The network predicts every piece of a text from the pieces on both sides of it;
+the summed log-probabilities score the document. Pieces are short runs of
+letters of any script, with the space before them, or single characters. The
+frequent ones make up the vocabulary, which grows with the corpus; the others
+are spelled in bytes, so that every character counts.
+
+Training runs where the texts lie: in each round every partition passes over all
+its texts, starting from the same weights, and the changes are averaged.
+Probabilities are products along a tree of three levels, so their cost hardly
+grows with the vocabulary.
 """
 
 from __future__ import annotations
 
-import unicodedata
-from functools import lru_cache
+import re
+from collections import Counter
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.llm.common import by_batch, map_batches, offsets, stored, texts
+from revlens.llm.common import by_batch, map_batches, offsets, stored, take_runs, texts
 
-CLASSES = 32
-OTHER_LETTER, DIGIT, SPACE, PUNCTUATION, SYMBOL, EDGE = range(26, 32)
-#: Symbols on each side of the one to predict.
-REACH = 2
-WIDTH = 2 * REACH + 1
-HIDDEN = 48
+#: Scripts without spaces between words go by single characters.
+PIECE = re.compile(r" ?[^\W\d_฀-໿぀-ヿ㐀-鿿\U00020000-\U0003ffff]{1,4}|[\w\W]")
+#: The gap between texts; ids 1 to 256 are bytes, those from FIRST on are pieces.
+EDGE, FIRST = 0, 257
+#: Pieces on each side of the one to predict.
+REACH = 4
+HIDDEN = 32
 ROUNDS = 5
-BATCH = 512
-LEARNING_RATE = 0.01
-#: Windows that one training partition holds; 2^25 windows exist, so there are 64 partitions at most.
-PARTITION_WINDOWS = 1 << 19
-
-
-def _class_of(character: str) -> int:
-    base = unicodedata.normalize("NFKD", character)[:1].lower()
-    if "a" <= base <= "z":
-        return ord(base) - ord("a")
-    kind = unicodedata.category(character)
-    if kind[0] == "L":
-        return OTHER_LETTER
-    if kind[0] == "N":
-        return DIGIT
-    if character.isspace():
-        return SPACE
-    return PUNCTUATION if character in ".,;:'\"-?()" else SYMBOL
-
-
-#: Classes of the characters below U+3000; those beyond share the last entry.
-CLASS_OF = np.array([_class_of(chr(code)) for code in range(0x3000)] + [OTHER_LETTER], np.uint8)
-
-
-def windows(batch: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The window around every character, as a number, and the number of characters of each text."""
-    gap = "￿" * REACH
-    codes = np.frombuffer((gap + gap.join(batch) + gap).encode("utf-32-le", "surrogatepass"), np.uint32)
-    symbols = np.where(codes == 0xFFFF, EDGE, CLASS_OF[np.minimum(codes, len(CLASS_OF) - 1)]).astype(np.int32)
-    found = np.zeros(len(symbols) - 2 * REACH, np.int32)
-    for k in range(WIDTH):
-        found = found << 5 | symbols[k : len(symbols) - 2 * REACH + k]
-    sizes = np.fromiter(map(len, batch), np.int64, len(batch))
-    inside = np.ones(len(found), bool)
-    ends = np.cumsum(sizes + REACH) - REACH
-    for k in range(REACH):
-        inside[ends[:-1] + k] = False
-    return found[inside], sizes
-
-
-def count_windows(docs: DataFrame) -> DataFrame:
-    """``win`` and ``n``: how often each window occurs in all whole texts."""
+LEARNING_RATE = 0.1
+#: Places that one step of training, or of scoring, looks at.
+LEAST_BATCH, BATCH = 256, 16_384
+#: Numbers of a row of weights on their way to be averaged.
+ROW_WEIGHTS = 1 << 16
 
-    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found, n = np.unique(windows(batch["text"].to_pylist())[0], return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array(n, pa.int64())], ["win", "n"])
 
-    counted = map_batches(texts(docs), by_batch(work, limit=16_000_000), "win int, n long")
-    return counted.groupBy("win").agg(F.sum("n").alias("n"))
+def count_pieces(docs: DataFrame) -> DataFrame:
+    """``piece`` and ``n``: how often each piece occurs in all whole texts."""
 
+    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = Counter(chain.from_iterable(PIECE.findall(text.lower()) for text in batch["text"].to_pylist()))
+        return pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["piece", "n"])
 
-class Network:
-    """Embedded context symbols, one hidden layer, a softmax over the symbol in the middle."""
+    return map_batches(texts(docs), by_batch(work), "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n"))
 
-    def __init__(self, weights: list[np.ndarray] | None = None, seed: int = 1):
-        pick = np.random.default_rng(seed)
-        self.weights = weights or [
-            pick.normal(0, 0.3, (WIDTH - 1, CLASSES, HIDDEN)).astype(np.float32),
-            np.zeros(HIDDEN, np.float32),
-            pick.normal(0, 0.1, (HIDDEN, CLASSES)).astype(np.float32),
-            np.zeros(CLASSES, np.float32),
-        ]
 
-    @staticmethod
-    def split(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Context symbols (one row per position) and middle symbol of each window."""
-        symbols = np.stack([found >> 5 * (WIDTH - 1 - k) & 31 for k in range(WIDTH)])
-        return np.delete(symbols, REACH, axis=0), symbols[REACH]
-
-    def forward(self, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hidden layer and log-probabilities of all symbols."""
-        embedded, bias, out, out_bias = self.weights
-        hidden = np.tanh(sum(embedded[k, row] for k, row in enumerate(context)) + bias)
-        scores = hidden @ out + out_bias
-        scores -= scores.max(axis=1, keepdims=True)
-        return hidden, scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
-
-    def log_probability(self, found: np.ndarray) -> np.ndarray:
-        context, middle = self.split(found)
-        return self.forward(context)[1][np.arange(len(found)), middle]
-
-    def train(self, found: np.ndarray, counts: np.ndarray, steps: int, rate: float, seed: int) -> None:
-        """Adam on batches drawn in proportion to the counts."""
-        pick, reach = np.random.default_rng(seed), np.cumsum(counts)
-        moments = [(np.zeros_like(w), np.zeros_like(w)) for w in self.weights]
-        for step in range(1, steps + 1):
-            drawn = found[np.searchsorted(reach, pick.integers(0, reach[-1], BATCH), side="right")]
-            context, middle = self.split(drawn)
-            hidden, logs = self.forward(context)
-            error = np.exp(logs)
-            error[np.arange(BATCH), middle] -= 1
-            error /= BATCH
-            back = (error @ self.weights[2].T) * (1 - hidden**2)
-            embedded = np.zeros_like(self.weights[0])
-            for k, row in enumerate(context):
-                embedded[k] = np.eye(CLASSES, dtype=np.float32)[row].T @ back
-            for w, (m, v), g in zip(self.weights, moments, (embedded, back.sum(0), hidden.T @ error, error.sum(0)), strict=True):
-                m += 0.1 * (g - m)
-                v += 0.01 * (g * g - v)
-                w -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
-
-
-def _pack(weights: list[np.ndarray]) -> bytes:
-    return b"".join(w.astype("<f4").tobytes() for w in weights)
-
-
-def _unpack(data: bytes) -> list[np.ndarray]:
-    flat, shapes = np.frombuffer(data, "<f4"), [w.shape for w in Network().weights]
-    cuts = np.cumsum([int(np.prod(shape)) for shape in shapes])[:-1]
-    return [part.reshape(shape).copy() for part, shape in zip(np.split(flat, cuts), shapes, strict=True)]
-
-
-def fit(docs: DataFrame, rounds: int = ROUNDS) -> bytes:
-    """Weights trained on every window of ``docs``; those at the start if there are none."""
-    counted = stored(count_windows(docs), "windows")
-    partitions = max(1, min(64, -(-counted.count() // PARTITION_WINDOWS)))
-    context = F.expr(f"win & ~(31 << {5 * REACH})")  # all middles of a context stay together
-    counted = stored(counted.repartition(partitions, context), "training")
-    weights = _pack(Network().weights)
-    for number in range(rounds):
+class Pieces(dict):
+    """Id of each known piece; a negative number leads to the bytes of any other."""
 
-        def improve(frames, start=weights, number=number):
-            frame = pd.concat(list(frames) or [pd.DataFrame({"win": [], "n": []})])
-            if len(frame):
-                network = Network(_unpack(start))
-                steps = 200 + 2 * len(frame) // BATCH
-                network.train(frame["win"].to_numpy(), frame["n"].to_numpy(), steps, LEARNING_RATE / (1 + number), number)
-                yield pd.DataFrame({"weights": [_pack(network.weights)], "n": [int(frame["n"].sum())]})
+    def __init__(self, vocabulary: list[str]):
+        super().__init__(zip(vocabulary, range(FIRST, FIRST + len(vocabulary)), strict=True))
+        self.spelled: list[bytes] = []
 
-        found = counted.mapInPandas(improve, "weights binary, n long").collect()  # one row of some 30 kB per partition
-        total = sum(row.n for row in found)
-        if total:
-            weights = sum(np.frombuffer(row.weights, "<f4") * (row.n / total) for row in found).astype("<f4").tobytes()
-    return weights
+    def __missing__(self, piece: str) -> int:
+        self.spelled.append(piece.encode())
+        self[piece] = -len(self.spelled)
+        return -len(self.spelled)
 
+    def encode(self, batch: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, with REACH edges before each and after the last, and the number of ids of each text."""
+        if len(self.spelled) > 500_000:
+            for piece in [piece for piece, number in self.items() if number < 0]:
+                del self[piece]
+            self.spelled = []
+        pieces = [PIECE.findall(text.lower()) for text in batch]
+        found = np.fromiter(map(self.__getitem__, chain.from_iterable(pieces)), np.int32)
+        lengths = np.fromiter(map(len, self.spelled), np.int64, len(self.spelled))
+        sizes, rare = np.ones(len(found), np.int64), np.flatnonzero(found < 0)
+        sizes[rare] = lengths[-1 - found[rare]]
+        ids = np.repeat(found, sizes)
+        ids[ids < 0] = take_runs(np.frombuffer(b"".join(self.spelled), np.uint8), offsets(lengths)[:-1], lengths, -1 - found[rare]).astype(np.int32) + 1
+        ends = offsets(sizes)[offsets(np.fromiter(map(len, pieces), np.int64, len(pieces)))]
+        return np.insert(ids, np.repeat(ends, REACH), EDGE), np.diff(ends)
 
-@lru_cache(maxsize=1)
-def _known(weights: bytes) -> tuple[Network, np.ndarray]:
-    """The network and the log-probability of every window seen so far; 0 where none is known."""
-    return Network(_unpack(weights)), np.zeros(CLASSES**WIDTH, np.float32)
 
+class Network:
+    """Embedded pieces, weighted by their place and summed, and a softmax at every node of a tree of ids."""
+
+    def __init__(self, size: int, weights: np.ndarray | None = None):
+        self.base = base = int(np.ceil(np.cbrt(size) - 1e-9))
+        nodes = 1 + base + base**2
+        shapes = [(size, HIDDEN), (2 * REACH + 1, HIDDEN), (HIDDEN,), (nodes, HIDDEN, base), (nodes, base)]
+        if weights is None:
+            pick = np.random.default_rng(1)
+            start = [pick.normal(0, 0.3, shapes[0]), np.full(shapes[1], 0.5), np.zeros(shapes[2]), pick.normal(0, 0.05, shapes[3]), np.zeros(shapes[4])]
+            weights = np.concatenate([part.ravel() for part in start]).astype(np.float32)
+        self.flat = weights
+        self.seen = np.full(len(weights), 1e-6, np.float32)  # summed squares of the gradients
+        self.parts = self.views(weights, shapes)
+        self.slope = np.zeros_like(weights)
+        self.slopes = self.views(self.slope, shapes)
 
-def score(docs: DataFrame, weights: bytes) -> DataFrame:
+    @staticmethod
+    def views(flat: np.ndarray, shapes: list[tuple[int, ...]]) -> list[np.ndarray]:
+        cuts = np.cumsum([int(np.prod(shape)) for shape in shapes])[:-1]
+        return [part.reshape(shape) for part, shape in zip(np.split(flat, cuts), shapes, strict=True)]
+
+    def look(self, ids: np.ndarray, rate: float = 0) -> np.ndarray:
+        """Log-probability of every id but REACH at both ends, 0 for edges; with a ``rate``, learn from them."""
+        embedded, place, bias, out, out_bias = self.parts
+        count = len(ids) - 2 * REACH
+        sides = [k for k in range(2 * REACH + 1) if k != REACH]
+        around = embedded[ids]
+        total = np.tile(bias, (count, 1))
+        for k in sides:
+            total += place[k] * around[k : k + count]
+        middle = ids[REACH : REACH + count]
+        order = np.argsort(middle, kind="stable")
+        order = order[np.searchsorted(middle[order], EDGE, side="right") :]
+        target, hidden = middle[order], np.tanh(total[order])
+        logs, back = np.zeros(len(order), np.float32), np.zeros_like(hidden)
+        if rate:
+            self.slope[:] = 0
+        for level in range(3):
+            above = target // self.base ** (3 - level)
+            digit = target // self.base ** (2 - level) % self.base
+            cuts = np.flatnonzero(np.diff(above, prepend=-1)).tolist()
+            groups = list(zip((above[cuts] + (0, 1, 1 + self.base)[level]).tolist(), cuts, [*cuts[1:], len(above)], strict=True))
+            scores = np.empty((len(order), self.base), np.float32)
+            for node, i, j in groups:
+                np.matmul(hidden[i:j], out[node], out=scores[i:j])
+                scores[i:j] += out_bias[node]
+            scores -= scores.max(axis=1, keepdims=True)
+            rows = np.arange(len(order))
+            logs += scores[rows, digit]
+            np.exp(scores, out=scores)
+            sums = scores.sum(axis=1, keepdims=True)
+            logs -= np.log(sums[:, 0])
+            if rate:
+                scores /= sums
+                scores[rows, digit] -= 1
+                for node, i, j in groups:
+                    np.matmul(hidden[i:j].T, scores[i:j], out=self.slopes[3][node])
+                    self.slopes[4][node] = scores[i:j].sum(axis=0)
+                    back[i:j] += scores[i:j] @ out[node].T
+        if rate and len(order):
+            total[:] = 0
+            total[order] = back * (1 - hidden**2)
+            moved = np.zeros_like(around)
+            for k in sides:
+                moved[k : k + count] += place[k] * total
+                self.slopes[1][k] = np.einsum("ij,ij->j", around[k : k + count], total)
+            self.slopes[2][:] = total.sum(axis=0)
+            by_id = np.argsort(ids, kind="stable")
+            firsts = np.flatnonzero(np.diff(ids[by_id], prepend=-1))
+            self.slopes[0][ids[by_id[firsts]]] = np.add.reduceat(moved[by_id], firsts, axis=0)
+            self.slope /= len(order)
+            self.seen += self.slope**2
+            self.flat -= rate * self.slope / np.sqrt(self.seen)
+        found = np.zeros(count, np.float32)
+        found[order] = logs
+        return found
+
+    def look_through(self, ids: np.ndarray, batch: int = BATCH, rate: float = 0) -> np.ndarray:
+        """``look`` at all ids between the outer edges, ``batch`` places at a time."""
+        return np.concatenate([np.zeros(0, np.float32), *(self.look(ids[i : i + batch + 2 * REACH], rate) for i in range(0, len(ids) - 2 * REACH, batch))])
+
+
+class Model(NamedTuple):
+    vocabulary: list[str]
+    weights: np.ndarray
+
+    def network(self) -> Network:
+        return Network(FIRST + len(self.vocabulary), self.weights.copy())
+
+
+def fit(docs: DataFrame, rounds: int = ROUNDS) -> Model:
+    """A model trained on every piece of ``docs`` in each round; the one at the start if there are none."""
+    counted = stored(count_pieces(docs), "pieces")
+    total = counted.agg(F.sum("n")).first()[0] or 0
+    # the root of the corpus bounds the vocabulary, and the copies of the weights that a round averages
+    vocabulary = sorted(row.piece for row in counted.where(F.col("n") >= max(2, total**0.5 / 64)).select("piece").collect())
+    partitions = max(1, round(total**0.5 / 400))
+    batch = int(np.clip(total / partitions / 200, LEAST_BATCH, BATCH))
+
+    def encode(batches):
+        pieces = Pieces(vocabulary)
+        work = lambda part: pa.RecordBatch.from_arrays([pa.array([pieces.encode(part["text"].to_pylist())[0].tobytes()], pa.binary())], ["ids"])
+        yield from by_batch(work, limit=500_000)(batches)
+
+    encoded = stored(map_batches(texts(docs), encode, "ids binary").repartition(partitions), "encoded")
+    weights = Network(FIRST + len(vocabulary)).flat
+    for number in range(rounds):
+
+        def improve(batches, start=weights, rate=LEARNING_RATE / (1 + number)):
+            network, n = Model(vocabulary, start).network(), 0
+            for rows in batches:
+                for ids in rows["ids"]:
+                    n += len(network.look_through(np.frombuffer(ids.as_buffer(), np.int32), batch, rate))
+            if n:
+                change = (network.flat - start).astype(np.float16)
+                for row, first in enumerate(range(0, len(change), ROW_WEIGHTS)):
+                    yield pa.RecordBatch.from_pylist([{"row": row, "n": n, "change": change[first : first + ROW_WEIGHTS].tobytes()}])
+
+        def average(table: pa.Table) -> pa.Table:
+            shares = table["n"].to_numpy() / table["n"].to_numpy().sum()
+            change = sum(share * np.frombuffer(c.as_buffer(), np.float16).astype(np.float32) for share, c in zip(shares, table["change"], strict=True))
+            return pa.table({"row": table["row"][:1], "change": pa.array([change.astype(np.float32).tobytes()], pa.binary())})
+
+        changes = map_batches(encoded, improve, "row long, n long, change binary").groupBy("row").applyInArrow(average, "row long, change binary")
+        found = sorted(changes.collect())
+        if found:
+            weights = weights + np.frombuffer(b"".join(row.change for row in found), np.float32)
+    return Model(vocabulary, weights)
+
+
+def score(docs: DataFrame, model: Model) -> DataFrame:
     """``doc_id``, ``n_symbols``, ``log_likelihood`` and ``mean_log_probability`` of every whole text.
 
-    A null or empty text has no symbols, a sum of 0 and a null mean. Rows with
+    Symbols are characters, so that means compare however a text falls into
+    pieces. A null or empty text has none, a sum of 0 and a null mean. Rows with
     equal or null ids are scored one by one.
     """
 
-    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        network, known = _known(weights)
-        found, sizes = windows(batch["text"].to_pylist())
-        new = np.unique(found[known[found] == 0])
-        for first in range(0, len(new), 50_000):
-            part = new[first : first + 50_000]
-            known[part] = np.minimum(network.log_probability(part), -1e-9)
-        sums = np.diff(np.concatenate(([0.0], np.cumsum(known[found], dtype=np.float64)))[offsets(sizes)])
-        return pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes), pa.array(sums)], ["doc_id", "n_symbols", "log_likelihood"])
-
-    scored = map_batches(texts(docs), by_batch(work, limit=4_000_000), "doc_id long, n_symbols long, log_likelihood double")
+    def run(batches):
+        pieces, network = Pieces(model.vocabulary), model.network()
+
+        def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+            found = batch["text"].to_pylist()
+            ids, sizes = pieces.encode(found)
+            logs = np.concatenate(([0.0], np.cumsum(network.look_through(ids), dtype=np.float64)))
+            ends = np.cumsum(sizes + REACH) - REACH
+            symbols = np.fromiter(map(len, found), np.int64, len(found))
+            return pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(symbols), pa.array(logs[ends] - logs[ends - sizes])], ["doc_id", "n_symbols", "log_likelihood"])
+
+        yield from by_batch(work, limit=2_000_000)(batches)
+
+    scored = map_batches(texts(docs), run, "doc_id long, n_symbols long, log_likelihood double")
     return scored.withColumn("mean_log_probability", F.expr("log_likelihood / nullif(n_symbols, 0)"))

@@ -1,32 +1,57 @@
 import random
+from collections import Counter
 
 import numpy as np
+import pytest
 from rows import SCHEMA, documents, pairs, sentences
 
 from revlens.llm import lm_score
 
+#: Subjects, verbs, objects and ends of invented sentences with a fixed word order.
+GRAMMAR = {
+    "latin": (["the cat", "a dog", "my aunt"], [" sees", " likes", " finds"], [" red apples", " old houses", " warm bread"], [" today.", " at night."], " "),
+    "cyrillic": (["кошка", "собака", "тётя"], [" видит", " любит", " ищет"], [" яблоко", " старый дом", " тёплый хлеб"], [" сегодня.", " ночью."], " "),
+    "chinese": (["我", "他", "猫"], ["看", "吃", "找"], ["苹果", "面包", "房子"], ["吗。", "了。"], ""),
+}
 
-def test_windows_see_both_sides_and_end_at_the_text():
-    found, sizes = lm_score.windows(["ab", "", "É1 🎉"])
-    edge, space = lm_score.EDGE, lm_score.SPACE
-    number = lambda *symbols: sum(s << 5 * (4 - k) for k, s in enumerate(symbols))
-    assert sizes.tolist() == [2, 0, 4]
-    assert found.tolist() == [
-        number(edge, edge, 0, 1, edge),
-        number(edge, 0, 1, edge, edge),
-        number(edge, edge, 4, lm_score.DIGIT, space),
-        number(edge, 4, lm_score.DIGIT, space, lm_score.OTHER_LETTER),
-        number(4, lm_score.DIGIT, space, lm_score.OTHER_LETTER, edge),
-        number(lm_score.DIGIT, space, lm_score.OTHER_LETTER, edge, edge),
-    ]
 
+def prose(script: str, seed: int, count: int) -> str:
+    *parts, gap = GRAMMAR[script]
+    pick = random.Random(seed)
+    return gap.join("".join(pick.choice(part) for part in parts) for _ in range(count))
 
-def test_scores_sum_the_log_probability_of_every_character(spark):
+
+def shuffled(script: str, text: str) -> str:
+    gap = GRAMMAR[script][-1]
+    words = text.split(gap) if gap else list(text)
+    return gap.join(random.Random(1).sample(words, len(words)))
+
+
+def test_pieces_cover_every_character():
+    pieces = lm_score.Pieces([" the", "the"])
+    ids, sizes = pieces.encode(["The the", "", "é the é"])
+    gap, e = [lm_score.EDGE] * lm_score.REACH, [byte + 1 for byte in "é".encode()]
+    the = lm_score.FIRST
+    assert sizes.tolist() == [2, 0, 6]
+    assert ids.tolist() == [*gap, the + 1, the, *gap, *gap, *e, the, ord(" ") + 1, *e, *gap]
+
+
+def test_probabilities_of_all_pieces_sum_to_one_at_most():
+    network = lm_score.Network(300)
+    text = np.array([0, 0, 0, 5, 0, 7, 0, 0, 0], np.int32)
+    chances = []
+    for piece in range(1, 300):
+        text[lm_score.REACH] = piece
+        chances.append(np.exp(network.look(text)[0]))
+    assert 0.7 < sum(chances) < 1
+
+
+def test_scores_sum_the_log_probability_of_every_piece(spark):
     docs = documents(spark, [sentences(i, 10) for i in range(20)])
-    weights = lm_score.fit(docs, rounds=1)
-    network = lm_score.Network(lm_score._unpack(weights))
-    found = sorted((r.doc_id or 0, r.n_symbols, round(r.log_likelihood, 1)) for r in lm_score.score(docs, weights).collect())
-    plain = lambda text: float(network.log_probability(lm_score.windows([text])[0]).sum()) if text else 0.0
+    model = lm_score.fit(docs, rounds=1)
+    pieces, network = lm_score.Pieces(model.vocabulary), model.network()
+    found = sorted((r.doc_id or 0, r.n_symbols, round(r.log_likelihood, 1)) for r in lm_score.score(docs, model).collect())
+    plain = lambda text: float(network.look_through(pieces.encode([text])[0]).sum()) if text else 0.0
     wanted = sorted((i or 0, len(t or ""), round(plain(t), 1)) for i, t in pairs(docs))
     assert [f[:2] for f in found] == [w[:2] for w in wanted]
     assert np.allclose([f[2] for f in found], [w[2] for w in wanted], rtol=1e-3, atol=0.2)
@@ -35,17 +60,32 @@ def test_scores_sum_the_log_probability_of_every_character(spark):
 def test_held_out_text_is_predicted_better_than_by_frequency(spark):
     train = spark.createDataFrame([(i, sentences(i, 30)) for i in range(80)], "doc_id long, text string")
     held_out = [sentences(1000 + i, 30) for i in range(10)]
-    weights = lm_score.fit(train)
-    symbols = np.bincount(lm_score.Network.split(lm_score.windows([t for _, t in pairs(train)])[0])[1], minlength=32) + 1
-    middles = lm_score.Network.split(lm_score.windows(held_out)[0])[1]
-    by_frequency = np.log(symbols / symbols.sum())[middles].mean()
+    model = lm_score.fit(train)
+    fold = lambda texts: "".join(texts).lower().replace("é", "e").replace("\n", " ")
+    symbols = Counter(fold(t for _, t in pairs(train)))
+    by_frequency = np.mean([np.log(symbols[c] / symbols.total()) for c in fold(held_out)])
     mixed = ["".join(random.Random(1).sample(t, len(t))) for t in held_out]
     frame = spark.createDataFrame([(i, t) for i, t in enumerate(held_out + mixed)], "doc_id long, text string")
-    means = {r.doc_id: r.mean_log_probability for r in lm_score.score(frame, weights).collect()}
+    means = {r.doc_id: r.mean_log_probability for r in lm_score.score(frame, model).collect()}
     assert np.mean([means[i] for i in range(10)]) > by_frequency + 1
     assert all(means[i] > means[i + 10] + 1 for i in range(10))
 
 
+@pytest.fixture(scope="module")
+def mixed_model(spark):
+    rows = [(i, prose(script, i, 40)) for i in range(60) for script in GRAMMAR]
+    return lm_score.fit(spark.createDataFrame(rows, "doc_id long, text string"))
+
+
+@pytest.mark.parametrize("script", GRAMMAR)
+def test_prose_beats_the_same_words_shuffled(spark, mixed_model, script):
+    held_out = [prose(script, 1000 + i, 40) for i in range(5)]
+    rows = list(enumerate(held_out + [shuffled(script, text) for text in held_out]))
+    found = lm_score.score(spark.createDataFrame(rows, "doc_id long, text string"), mixed_model).collect()
+    means = {r.doc_id: r.mean_log_probability for r in found}
+    assert all(means[i] > means[i + 5] + 0.2 for i in range(5))
+
+
 def test_an_empty_table_gives_no_scores(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert lm_score.score(empty, lm_score.fit(empty)).count() == 0
