@@ -86,6 +86,13 @@ def test_prose_beats_the_same_words_shuffled(spark, mixed_model, script):
     assert all(means[i] > means[i + 5] + 0.2 for i in range(5))
 
 
+def test_the_vocabulary_grows_with_the_corpus(spark):
+    corpus = lambda count: spark.createDataFrame([(i, sentences(i, 30)) for i in range(count)], "doc_id long, text string")
+    small, large = (lm_score.fit(corpus(count), rounds=0) for count in (5, 80))
+    assert len(large.vocabulary) > 1.5 * len(small.vocabulary)
+    assert len(large.weights) > len(small.weights)
+
+
 def test_an_empty_table_gives_no_scores(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert lm_score.score(empty, lm_score.fit(empty)).count() == 0
