@@ -14,7 +14,8 @@ of documents follow:
 1. Anchor hashes are dealt out by value to find those of several documents.
 2. Around these anchors, the text that their strings cover is dealt out by
    anchor. There the suffixes are sorted and each learns whether it has an
-   earlier home.
+   earlier home. Strings of frequent anchors are dealt out one by one, by their
+   own hash, so that no anchor fills a task.
 3. The answers return to the blocks, where the covered bytes are cut out.
 
 Blocks send each value and each stretch of text once, however many of their
@@ -24,6 +25,7 @@ documents hold it.
 from __future__ import annotations
 
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +43,8 @@ ANCHOR, SEED = 26, 8
 BLOCK_BYTES, SLICE_BYTES = 8_000_000, 1_000_000
 #: Text whose anchors one task compares at a time.
 BUCKET_BYTES = 32_000_000
+#: An anchor that starts more runs of strings than this is frequent.
+FREQUENT = 5000
 #: Answers of at most so many bytes in total are broadcast to the blocks.
 SMALL_ANSWERS = 64_000_000
 #: Anchor hashes are shortened until a chance match has this probability, as a power of 2.
@@ -154,6 +158,54 @@ class Block:
         alike = same_size & same(self.data, self.first[order], self.first[speaker]) & same(self.data, self.last[order], self.last[speaker])
         return order, np.where(alike, speaker, order)
 
+    def questions(self, shared: list[dict]) -> Questions:
+        """What to ask about the runs whose anchors are shared."""
+        held, frequent = _flags(shared).reshape(-1, 2).T
+        runs, speaker = self.stretches(held)
+        speakers = runs[runs == speaker]
+        often = frequent[np.cumsum(self.new) - 1][speakers]
+        whole, single = speakers[~often], speakers[often]
+        strings = self.last - self.first + 1
+        places = take_runs(np.arange(len(self.data)), self.first, strings, single)
+        doc, hashes = np.repeat(self.doc[single], strings[single]), string_hashes(self.data, places)
+        order = np.lexsort((doc, hashes))
+        places, doc, hashes = places[order], doc[order], hashes[order]
+        new = np.diff(hashes, prepend=~hashes[:1]) != 0
+        home = np.maximum.accumulate(np.where(new, np.arange(len(places)), 0))
+        home = np.where(same(self.data, places, places[home]), home, np.arange(len(places)))
+        asked = np.flatnonzero(home == np.arange(len(places)))
+        key = np.concatenate((self.anchor[whole], hashes[asked]))
+        order = np.argsort(key, kind="stable")
+        start = np.concatenate((self.first[whole], places[asked]))[order]
+        count = np.concatenate((strings[whole], np.ones(len(asked), np.int64)))[order]
+        ids = np.concatenate((self.doc[whole], doc[asked]))[order]
+        return Questions(runs, speaker, key[order], start, count, ids, places, places[home], doc > doc[home])
+
+
+class Questions(NamedTuple):
+    """Runs with those that speak for them; the stretches to ask about, by key; single strings with those that speak for them."""
+
+    runs: np.ndarray
+    speaker: np.ndarray
+    key: np.ndarray
+    start: np.ndarray
+    count: np.ndarray
+    ids: np.ndarray
+    places: np.ndarray
+    homes: np.ndarray
+    later: np.ndarray
+
+
+def string_hashes(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Hash of the LENGTH bytes at each place."""
+    mixed = np.zeros(len(places), np.uint64)
+    if len(places):
+        words = np.ndarray(len(data) - 7, np.uint64, data, strides=(1,))
+        for k in (*range(0, LENGTH - 8, 8), LENGTH - 8):
+            mixed = (mixed ^ words[places + k]) * np.uint64(BASE)
+            mixed ^= mixed >> np.uint64(32)
+    return mixed
+
 
 def _bucket(anchor: np.ndarray, buckets: int) -> np.ndarray:
     """Ranges of anchor hashes of about equal width."""
@@ -232,8 +284,8 @@ def _answer(rows: list[tuple[int, int]], bucket: int, flags: np.ndarray) -> pa.T
     )
 
 
-def _shared_anchors(blocks: DataFrame, buckets: int, shift: int) -> DataFrame:
-    """For every distinct anchor hash of a block: whether documents with different ids hold it."""
+def _shared_anchors(blocks: DataFrame, buckets: int, shift: int, limit: int) -> DataFrame:
+    """For every distinct anchor hash of a block: whether documents with different ids hold it, and whether it starts over ``limit`` runs."""
 
     def ask(batches):
         for batch in batches:
@@ -244,6 +296,7 @@ def _shared_anchors(blocks: DataFrame, buckets: int, shift: int) -> DataFrame:
                 starts = np.flatnonzero(block.new)
                 several = np.minimum.reduceat(block.doc, starts) != np.maximum.reduceat(block.doc, starts)
                 anchor = block.anchor[starts]
+                runs = np.diff(starts, append=len(block.anchor)).astype(np.int32)
                 cuts = np.searchsorted(_bucket(anchor, buckets), np.arange(buckets + 1))
                 yield pa.RecordBatch.from_pylist(
                     [
@@ -253,6 +306,7 @@ def _shared_anchors(blocks: DataFrame, buckets: int, shift: int) -> DataFrame:
                             "n": int(j - i),
                             "anchors": _squeeze(np.diff(anchor[i:j] >> np.uint64(shift), prepend=np.uint64(0))),
                             "several": np.packbits(several[i:j]).tobytes(),
+                            "runs": _squeeze(runs[i:j]),
                         }
                         for k, (i, j) in enumerate(zip(cuts, cuts[1:], strict=False))
                         if j > i
@@ -260,7 +314,7 @@ def _shared_anchors(blocks: DataFrame, buckets: int, shift: int) -> DataFrame:
                     schema,
                 )
 
-    schema = pa.schema([("bucket", pa.int32()), ("block", pa.int64()), ("n", pa.int32()), ("anchors", pa.binary()), ("several", pa.binary())])
+    schema = pa.schema([("bucket", pa.int32()), ("block", pa.int64()), ("n", pa.int32()), ("anchors", pa.binary()), ("several", pa.binary()), ("runs", pa.binary())])
 
     def compare(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
@@ -268,9 +322,10 @@ def _shared_anchors(blocks: DataFrame, buckets: int, shift: int) -> DataFrame:
         several = np.concatenate([np.unpackbits(np.frombuffer(r["several"], np.uint8), count=r["n"]) for r in rows])
         _, value, counts = np.unique(anchors, return_inverse=True, return_counts=True)
         held = counts + np.bincount(value, several, len(counts)) > 1
-        return _answer([(r["block"], r["n"]) for r in rows], rows[0]["bucket"], held[value])
+        frequent = np.bincount(value, np.concatenate([_expand(r["runs"], r["n"], np.int32) for r in rows]), len(counts)) > limit
+        return _answer([(r["block"], 2 * r["n"]) for r in rows], rows[0]["bucket"], np.stack((held, frequent), axis=1)[value].ravel())
 
-    asked = map_batches(blocks, ask, "bucket int, block long, n int, anchors binary, several binary")
+    asked = map_batches(blocks, ask, "bucket int, block long, n int, anchors binary, several binary, runs binary")
     return asked.groupBy("bucket").applyInArrow(compare, ANSWER)
 
 
@@ -283,20 +338,19 @@ def _later_strings(blocks: DataFrame, buckets: int) -> DataFrame:
                 if not row["shared"]:
                     continue
                 block = Block(row)
-                runs, speaker = block.stretches(_flags(row["shared"]))
-                runs = runs[runs == speaker]
-                cuts = np.searchsorted(_bucket(block.anchor[runs], buckets), np.arange(buckets + 1))
-                sizes = block.last - block.first + LENGTH
+                asked = block.questions(row["shared"])
+                cuts = np.searchsorted(_bucket(asked.key, buckets), np.arange(buckets + 1))
+                sizes = asked.count + LENGTH - 1
                 yield pa.RecordBatch.from_pylist(
                     [
                         {
                             "bucket": k,
                             "block": row["block"],
                             "n": int(j - i),
-                            "ids": _squeeze(block.doc[runs[i:j]]),
-                            "sizes": sizes[runs[i:j]].astype(np.uint8).tobytes(),
-                            "n_bytes": int(sizes[runs[i:j]].sum()),
-                            "data": pa.compress(take_runs(block.data, block.first, sizes, runs[i:j]).tobytes(), "zstd", asbytes=True),
+                            "ids": _squeeze(asked.ids[i:j]),
+                            "sizes": sizes[i:j].astype(np.uint8).tobytes(),
+                            "n_bytes": int(sizes[i:j].sum()),
+                            "data": pa.compress(take_runs(block.data, asked.start, sizes, np.arange(i, j)).tobytes(), "zstd", asbytes=True),
                         }
                         for k, (i, j) in enumerate(zip(cuts, cuts[1:], strict=False))
                         if j > i
@@ -351,16 +405,14 @@ def _cut(row: dict) -> pa.RecordBatch:
     block = Block(row)
     removed = np.zeros(len(block.data) + 1, np.int32)
     if row["shared"]:
-        runs, speaker = block.stretches(_flags(row["shared"]))
-        speakers = runs[runs == speaker]
-        counts = np.zeros(len(block.first), np.int64)
-        counts[speakers] = (block.last - block.first + 1)[speakers]
-        flag_at = np.zeros(len(block.first), np.int64)
-        flag_at[speakers] = offsets(counts[speakers])[:-1]
-        strings = block.last[runs] - block.first[runs] + 1
-        places = take_runs(np.arange(len(block.data)), block.first, block.last - block.first + 1, runs)
-        flags = take_runs(_flags(row["later"]), flag_at, counts, speaker)
-        places = places[flags | np.repeat(block.doc[runs] > block.doc[speaker], strings)]
+        asked, every = block.questions(row["shared"]), np.arange(len(block.data))
+        later = np.zeros(len(block.data), bool)
+        later[take_runs(every, asked.start, asked.count, np.arange(len(asked.start)))] = _flags(row["later"])
+        later[asked.places] = later[asked.homes] | asked.later
+        strings = block.last - block.first + 1
+        places = take_runs(every, block.first, strings, asked.runs)
+        flags = take_runs(later, block.first, strings, asked.speaker)
+        places = places[flags | np.repeat(block.doc[asked.runs] > block.doc[asked.speaker], strings[asked.runs])]
         np.add.at(removed, places, 1)
         np.subtract.at(removed, places + LENGTH, 1)
     gone = np.cumsum(removed[:-1]) > 0
@@ -390,7 +442,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     blocks = _blocks(docs)
     total = blocks.agg(F.sum("n_bytes")).first()[0] or 0
     buckets = max(2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // BUCKET_BYTES)
-    shared = stored(_shared_anchors(blocks, buckets, max(0, 64 - total.bit_length() - CHANCE_BITS)), "shared-anchors")
+    shared = stored(_shared_anchors(blocks, buckets, max(0, 64 - total.bit_length() - CHANCE_BITS), FREQUENT), "shared-anchors")
     informed = _told(blocks, shared, "shared")
     later = stored(_later_strings(informed, buckets), "later-strings")
 

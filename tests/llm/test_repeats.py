@@ -56,6 +56,23 @@ def test_blocks_and_slices_of_any_size_give_the_same(spark, monkeypatch):
     assert check(documents(spark, passages()[:30]).repartition(5)) > 10
 
 
+@pytest.mark.parametrize("limit", [0, 5])
+def test_strings_of_frequent_anchors_are_dealt_out_one_by_one(spark, monkeypatch, limit):
+    monkeypatch.setattr(repeats, "FREQUENT", limit)
+    assert check(documents(spark, passages()).repartition(5)) > 80
+
+
+def test_a_frequent_anchor_does_not_fill_a_bucket(spark):
+    line = sentences(3, 1)[:60]
+    docs = spark.createDataFrame([(i, sentences(50 + i, 1) + line + sentences(500 + i, 1)) for i in range(300)], "doc_id long, text string")
+    blocks = repeats._blocks(docs.coalesce(1))
+    largest = []
+    for limit in (100, 10**9):
+        shared = repeats._told(blocks, repeats._shared_anchors(blocks, 64, 0, limit), "shared")
+        largest.append(max(r.n for r in repeats._later_strings(shared, 64).collect()))
+    assert largest[0] < largest[1] / 4
+
+
 def test_equal_hashes_of_different_strings_are_told_apart():
     data = np.frombuffer((b"a" * 50 + b"b" * 50) * 2, np.uint8)
     starts, ids = np.array([0, 50, 100, 150]), np.array([1, 2, 3, 4])
