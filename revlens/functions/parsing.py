@@ -79,15 +79,34 @@ def integer_part(d: Column) -> Column:
     )
 
 
+def whole_number(col: Column) -> Column:
+    """Integer part (towards zero) of decimal text as BIGINT, exact to the last digit.
+
+    Null for other text, and for numbers beyond the BIGINT range.
+    """
+    stripped = F.regexp_replace(col, r"^\s+|\s+$", "")
+    digits = F.regexp_extract(stripped, r"^([+-]?[0-9]+)(\.[0-9]*)?$", 1)
+    scaled = F.when(stripped.rlike(DECIMAL_PATTERN), stripped.try_cast("decimal(38,18)"))
+    return F.when(digits != "", digits.try_cast("bigint")).otherwise(scaled.try_cast("bigint"))
+
+
 def format_message_time(ts: Column) -> Column:
     """A timestamp written as 'YYYY-MM-DDTHH:MM:SS+00:00' (session zone UTC)."""
     return F.date_format(ts, MESSAGE_TIME_FORMAT)
 
 
 def json_object_text(value: Column) -> Column:
-    """The bytes as text when they can be one JSON object; null when other text follows its closing brace."""
+    """The bytes as text when they are exactly one JSON object, else null.
+
+    JSON functions stop reading at the end of the first value, so other text
+    after it would go unnoticed. Wrapped in an array, such text adds an element
+    or breaks the syntax unless it starts with a bracket; wrapped in an object,
+    it adds a key or breaks the syntax unless it starts with a brace.
+    """
     text = value.cast("string")
-    return F.when(text.rlike(r"\}\s*\z"), text)
+    items = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    keys = F.json_object_keys(F.concat(F.lit('{"message":'), text, F.lit("}")))
+    return F.when(text.rlike(r"^\s*\{") & (items == 1) & (F.size(keys) == 1), text)
 
 
 def parse_message_time(text: Column) -> Column:

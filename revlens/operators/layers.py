@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions.calendar import review_date
@@ -27,16 +27,18 @@ def filter_reviews(df: DataFrame, min_chars: int = MIN_TEXT_CHARS) -> DataFrame:
     )
 
 
-def dedup_reviews(df: DataFrame, keys=DEDUP_KEYS) -> DataFrame:
+def dedup_reviews(df: DataFrame, keys=DEDUP_KEYS, first: Column | None = None) -> DataFrame:
     """One whole row per exact key; the survivor is deterministic.
 
-    The earliest ``timestamp`` (nulls last) wins, then the lowest score, votes
-    and app name. Written as a grouped ``min_by`` rather than a window so
-    Spark combines copies map-side before the shuffle: a key with very many
-    copies costs one partial row per map task, not one huge sorted group.
+    The lowest ``first`` wins if given, then the earliest ``timestamp`` (nulls
+    last), then the lowest score, votes and app name. Written as a grouped
+    ``min_by`` rather than a window so Spark combines copies map-side before
+    the shuffle: a key with very many copies costs one partial row per map
+    task, not one huge sorted group.
     """
     cols = df.columns
     order = F.struct(
+        *([] if first is None else [first]),
         F.col("timestamp").isNull(),
         F.col("timestamp"),
         *[F.col(c) for c in ("review_score", "review_votes", "app_name", "user_id") if c in cols],
@@ -48,6 +50,17 @@ def dedup_reviews(df: DataFrame, keys=DEDUP_KEYS) -> DataFrame:
     )
 
 
+def merge_reviews(landed: DataFrame, new: DataFrame) -> DataFrame:
+    """The Silver table after a load: every key of either side once.
+
+    A key that had landed keeps one of its landed rows, unchanged, so loading
+    the same rows again changes nothing. Null app ids match each other.
+    """
+    columns = list(SILVER_COLUMNS)
+    both = landed.select(*columns, F.lit(0).alias("__load")).unionByName(new.select(*columns, F.lit(1).alias("__load")))
+    return dedup_reviews(both, first=F.col("__load")).select(*columns)
+
+
 def label_reviews(df: DataFrame) -> DataFrame:
     """``label`` = 1 when the score is 1, else 0; the nine Silver columns."""
     return df.select(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions.parsing import json_object_text, parse_message_time
+from revlens.operators.layers import MIN_TEXT_CHARS
 from revlens.schemas import MESSAGE_WIRE_SCHEMA
 
 REQUIRED_KEYS = ("timestamp", "user_id", "event_type", "app_id")
@@ -34,6 +35,32 @@ def decode_messages(envelope: DataFrame, keep_position: bool = True) -> DataFram
     )
 
 
+def quarantined(envelope: DataFrame, min_chars: int = MIN_TEXT_CHARS) -> DataFrame:
+    """The messages that ``filter_reviews`` drops, with the first reason and their original bytes.
+
+    Reasons, in order: ``no_value``; ``not_json`` (the value as a whole is not
+    one JSON object); ``no_text``; ``short_text`` (under ``min_chars``
+    characters once spaces are trimmed); ``bad_score``. Faults in other fields
+    don't matter, as they don't keep a message out of the Silver table.
+    """
+    text = json_object_text(F.col("value"))
+    message = F.from_json(text, MESSAGE_WIRE_SCHEMA)
+    fields = envelope.withColumns({"__is_json": text.isNotNull(), "__message": message})
+    review, score = F.col("__message.review_text"), F.col("__message.review_score")
+    reason = (
+        F.when(F.col("value").isNull(), "no_value")
+        .when(~F.col("__is_json"), "not_json")
+        .when(review.isNull(), "no_text")
+        .when(F.length(F.trim(review)) < min_chars, "short_text")
+        .when(score.isNull() | ~score.isin(1, -1), "bad_score")
+    )
+    return (
+        fields.withColumn("reason", reason)
+        .filter(F.col("reason").isNotNull())
+        .select("partition", "offset", F.col("timestamp").alias("kafka_timestamp"), "reason", "value")
+    )
+
+
 def contract_report(envelope: DataFrame, required=REQUIRED_KEYS) -> DataFrame:
     """How many messages carry each required top-level key (null values count)."""
     keys = F.json_object_keys(json_object_text(F.col("value")))

@@ -16,6 +16,7 @@ from revlens.operators import layers as layer_ops
 from revlens.operators import messages as message_ops
 from revlens.plans.ingest import _topic, silver_table
 from revlens.session import fresh_folder, pin_utc
+from revlens.sources.snapshots import SnapshotWriter, read_snapshot, snapshot_exists
 from revlens.sources.tables import overwrite_layer, read_layer, table_path, write_report
 from revlens.sources.topic import read_topic_batch
 
@@ -89,6 +90,27 @@ def batch_silver(spark: SparkSession, tables_dir: str, root: str | None = None)
     return read_layer(spark, path)
 
 
+def merge_silver(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Load the topic's reviews into the landed Silver table, each review once.
+
+    The result is a snapshot table under ``root``. If there is one from an
+    earlier load, the topic is merged into that instead of the landed table.
+    """
+    path = layer_paths(root or fresh_folder(spark, "merged"))["silver"]
+    landed = read_snapshot(spark, path) if snapshot_exists(spark, path) else silver_table(spark, tables_dir)
+    decoded = message_ops.decode_messages(_topic(spark, tables_dir), keep_position=False)
+    arrived = layer_ops.label_reviews(layer_ops.filter_reviews(decoded))
+    SnapshotWriter(path).write(layer_ops.merge_reviews(landed, arrived))
+    return read_snapshot(spark, path)
+
+
+def quarantine_messages(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Messages that cleaning drops, written to a quarantine table with their reason and original bytes."""
+    path = os.path.join(root or fresh_folder(spark, "quarantine"), "quarantine")
+    overwrite_layer(message_ops.quarantined(_topic(spark, tables_dir)), path)
+    return read_layer(spark, path)
+
+
 def daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold daily statistics of the landed review table."""
     return layer_ops.daily_stats(silver_table(spark, tables_dir))
