@@ -287,6 +287,34 @@ def leaderboard(preds: DataFrame, runs: DataFrame | None = None, by=GROUP) -> Da
     )
 
 
+def decision_threshold(preds: DataFrame, by=GROUP) -> DataFrame:
+    """Per group, the class-1 probability from which predicting 1 gives the highest weighted F1.
+
+    Every distinct probability is tried, from running counts of the labels at
+    or above it. Of equally good ones the highest is returned. ``f1`` is the
+    same measure of the stored predictions. Rows without a probability (null or
+    NaN) count as predicted 0; a group of only such rows has no threshold.
+    """
+    by = list(by)
+    p = positive_probability(preds)
+    score = F.when(~F.isnan(p), p)
+    ranges = in_ranges(score_counts(preds, score, by, extra=_confusion_counts()), by)
+    tried = descending_scan(ranges.select(*by, "score", "pos", "neg", "__b"), by).filter(F.col("score").isNotNull())
+    counts = tried.select(
+        *by,
+        "score",
+        F.col("cum_pos").alias("tp"),
+        F.col("cum_neg").alias("fp"),
+        (F.col("P") - F.col("cum_pos")).alias("fn"),
+        (F.col("N") - F.col("cum_neg")).alias("tn"),
+    )
+    best = metrics_from_counts(counts, [*by, "score"]).groupBy(*by).agg(F.max(F.struct("f1", "score")).alias("__best"))
+    stored = ranges.groupBy(*by).agg(*[F.sum(c).alias(c) for c in ("tp", "tn", "fp", "fn")])
+    return metrics_from_counts(stored, by).join(best, by, "left").select(
+        *by, F.col("__best.score").alias("threshold"), F.col("__best.f1").alias("best_f1"), "f1"
+    )
+
+
 def calibration(preds: DataFrame, bins: int = 10, by=GROUP, label: str = "label", probability: str = "probability") -> DataFrame:
     """Reliability table: per group and probability bin, mean predicted probability and observed positive rate.
 

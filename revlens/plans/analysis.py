@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from revlens.functions.text import WORD_STOP_WORDS
+from revlens.operators import complaints
 from revlens.operators import distributions as dist
 from revlens.operators import layers as layer_ops
 from revlens.operators import profile
@@ -87,6 +89,11 @@ def top_words(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     return text_ops.top_words(silver_table(spark, tables_dir), k)
 
 
+def app_complaints(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Per app, the words that set its negative reviews apart from those of the other apps."""
+    return complaints.app_complaints(silver_table(spark, tables_dir), k)
+
+
 def top_apps(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """App names with the most reviews."""
     return text_ops.top_apps(silver_table(spark, tables_dir), k)
@@ -368,3 +375,30 @@ CORRELATION_MATRIX_SQL = " UNION ALL ".join(
     for a, ea in _CORR_VARS.items()
     for b, eb in _CORR_VARS.items()
 )
+
+# Words that an app's negative reviews use more often than those of the others, by log-likelihood ratio.
+APP_COMPLAINTS_SQL = f"""
+WITH negative AS (SELECT row_number() OVER () AS id, app_name, review_text FROM silver_reviews WHERE label = 0),
+used AS (
+    SELECT DISTINCT id, app_name, word
+    FROM (SELECT id, app_name, unnest(regexp_extract_all(lower(review_text), '[a-z]+')) AS word FROM negative)
+    WHERE length(word) >= 3 AND word NOT IN ({", ".join(f"'{word}'" for word in WORD_STOP_WORDS)})
+), counts AS (
+    SELECT u.app_name, u.word, count(*)::DOUBLE AS a,
+        (SELECT count(*) FROM used o WHERE o.word = u.word) - count(*)::DOUBLE AS b,
+        (SELECT count(*) FROM negative o WHERE o.app_name = u.app_name)::DOUBLE AS n,
+        (SELECT count(*) FROM negative)::DOUBLE AS total
+    FROM used u WHERE u.app_name IS NOT NULL GROUP BY u.app_name, u.word
+), cells AS (
+    SELECT *, total - n AS rest, a + b AS using_it, total - a - b AS without FROM counts WHERE a * (total - n) > b * n
+), scored AS (
+    SELECT *, 2 * (a * ln(a * total / (n * using_it))
+        + CASE WHEN b > 0 THEN b * ln(b * total / (rest * using_it)) ELSE 0 END
+        + CASE WHEN n > a THEN (n - a) * ln((n - a) * total / (n * without)) ELSE 0 END
+        + CASE WHEN rest > b THEN (rest - b) * ln((rest - b) * total / (rest * without)) ELSE 0 END) AS score
+    FROM cells
+)
+SELECT app_name, word, CAST(row_number() OVER (PARTITION BY app_name ORDER BY round(score, 9) DESC, word) AS INTEGER) AS rank,
+    a::BIGINT AS reviews, n::BIGINT AS app_reviews, score
+FROM scored QUALIFY rank <= 10
+"""

@@ -60,6 +60,11 @@ def model_calibration(spark: SparkSession, tables_dir: str, bins: int = 10) -> D
     return ev.calibration(_scored(spark, tables_dir), bins)
 
 
+def decision_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability threshold at which each model's F1 is highest."""
+    return ev.decision_threshold(_scored(spark, tables_dir))
+
+
 def leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Models ranked by AUC with their metrics and fit times."""
     return ev.leaderboard(_scored(spark, tables_dir), _runs(spark, tables_dir))
@@ -223,6 +228,30 @@ FROM (SELECT *, CAST(greatest(least(floor(p * 10), 9), 0) AS INTEGER) AS b FROM
 GROUP BY run_id, model, b
 """
 
+# The highest threshold that gives the best weighted F1, trying every distinct probability.
+DECISION_THRESHOLD_SQL = """
+WITH p AS (
+    SELECT run_id, model, label, prediction, CASE WHEN NOT isnan(probability[2]) THEN probability[2] END AS p FROM scored_reviews
+), tried AS (
+    SELECT c.run_id, c.model, c.t, r.label, coalesce(CASE WHEN c.t IS NULL THEN r.prediction = 1 ELSE r.p >= c.t END, false) AS positive
+    FROM (SELECT DISTINCT run_id, model, p AS t FROM p WHERE p IS NOT NULL
+          UNION ALL SELECT DISTINCT run_id, model, NULL FROM p) c
+    JOIN p r USING (run_id, model)
+), counts AS (
+    SELECT run_id, model, t, count(*) FILTER (WHERE positive AND label = 1)::DOUBLE AS tp,
+        count(*) FILTER (WHERE positive AND label = 0)::DOUBLE AS fp, count(*) FILTER (WHERE NOT positive AND label = 1)::DOUBLE AS fn,
+        count(*) FILTER (WHERE NOT positive AND label = 0)::DOUBLE AS tn
+    FROM tried GROUP BY ALL
+), scored AS (
+    SELECT run_id, model, t, ((tp + fn) * CASE WHEN tp > 0 THEN 2 * tp / (2 * tp + fp + fn) ELSE 0 END
+        + (tn + fp) * CASE WHEN tn > 0 THEN 2 * tn / (2 * tn + fp + fn) ELSE 0 END) / (tp + fp + fn + tn) AS f1
+    FROM counts
+)
+SELECT run_id, model, arg_max(t, round(f1, 12) + t * 1e-14) FILTER (WHERE t IS NOT NULL) AS threshold,
+    max(f1) FILTER (WHERE t IS NOT NULL) AS best_f1, max(f1) FILTER (WHERE t IS NULL) AS f1
+FROM scored GROUP BY run_id, model
+"""
+
 BEST_RUN_SQL = """
 SELECT run_id,
     CASE model WHEN 'LogisticRegression' THEN 'Logistic Regression' WHEN 'DecisionTree' THEN 'Decision Tree'

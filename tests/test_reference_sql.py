@@ -51,6 +51,7 @@ CASES = {
     "best_run": (evaluation.best_run, evaluation.BEST_RUN_SQL),
     "model_calibration": (evaluation.model_calibration, evaluation.MODEL_CALIBRATION_SQL),
     "dashboard_summary": (evaluation.dashboard_summary, evaluation.DASHBOARD_SUMMARY_SQL),
+    "app_complaints": (analysis.app_complaints, analysis.APP_COMPLAINTS_SQL),
     "class_weights": (features.class_weights, features.CLASS_WEIGHTS_SQL),
 }
 TABLES = ("review_csv", "review_topic", "silver_reviews", "scored_reviews", "model_runs")
