@@ -200,6 +200,12 @@ def roc_auc(preds: DataFrame, by=GROUP, score: Column | None = None) -> DataFram
     return auc_from_counts(score_counts(preds, score, by), by)
 
 
+def auc_of(scored: DataFrame, score: str = "prob_positive") -> float | None:
+    """Exact area under the ROC curve of all rows; None without both classes."""
+    found = roc_auc(scored.select(F.lit(1).alias("all"), "label", score), ["all"], F.col(score)).first()
+    return found["auc"] if found else None
+
+
 def evaluator_auc(preds: DataFrame, by=GROUP, num_bins: int = 1000, raw_col: str = "raw_prediction") -> DataFrame:
     """AUC of the raw class-1 score, the figure runs are historically ranked by.
 

@@ -17,14 +17,15 @@ def to_bronze(decoded: DataFrame) -> DataFrame:
     return decoded.select(*BRONZE_COLUMNS)
 
 
-def filter_reviews(df: DataFrame, min_chars: int = MIN_TEXT_CHARS) -> DataFrame:
-    """Keep rows with text of ``min_chars``+ once U+0020 is trimmed and score 1 or -1."""
+def has_text(min_chars: int = MIN_TEXT_CHARS) -> Column:
+    """Whether ``review_text`` has ``min_chars``+ characters once U+0020 is trimmed (never null)."""
     text = F.col("review_text")
-    return df.filter(
-        text.isNotNull()
-        & (F.length(F.trim(text)) >= min_chars)
-        & F.col("review_score").isin(1, -1)
-    )
+    return text.isNotNull() & (F.length(F.trim(text)) >= min_chars)
+
+
+def filter_reviews(df: DataFrame, min_chars: int = MIN_TEXT_CHARS) -> DataFrame:
+    """Keep rows with enough text and score 1 or -1."""
+    return df.filter(has_text(min_chars) & F.col("review_score").isin(1, -1))
 
 
 def dedup_reviews(df: DataFrame, keys=DEDUP_KEYS, first: Column | None = None) -> DataFrame:

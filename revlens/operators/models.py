@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import time
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
     DecisionTreeClassifier,
@@ -109,9 +110,20 @@ def score(model, df: DataFrame) -> DataFrame:
     )
 
 
+def joined(feature_model: PipelineModel, classifier) -> PipelineModel:
+    """Fitted features and the classifier trained on them as one model, stored and loaded together.
+
+    It scores reviews that went through ``features.prepare_text``.
+    """
+    return PipelineModel(stages=[*feature_model.stages, classifier])
+
+
 def load_model(name: str, path: str):
-    """Load a saved model of the given model name."""
-    return MODEL_CLASSES[name].load(path)
+    """The classifier alone, of the given model name, from a model stored at ``path``."""
+    classifier = PipelineModel.load(path).stages[-1]
+    if not isinstance(classifier, MODEL_CLASSES[name]):
+        raise ValueError(f"{path} holds a {type(classifier).__name__}, not a {name}")
+    return classifier
 
 
 def feature_importance(model, features: DataFrame, features_col: str = "features", k: int = 15) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,13 +41,13 @@ RECORD_COLUMNS = (
 )
 
 
-def display_name(model: F.Column) -> F.Column:
+def display_name(model: Column) -> Column:
     """The display name of a run's model name, falling back to the name itself."""
     mapping = F.create_map(*[x for k, v in DISPLAY_NAMES.items() for x in (F.lit(k), F.lit(v))])
     return F.coalesce(F.try_element_at(mapping, model), model)
 
 
-def _kv_array(d: dict | None) -> F.Column:
+def _kv_array(d: dict | None) -> Column:
     if not d:
         return F.array().cast(PARAMS_TYPE)
     return F.array(
@@ -101,6 +101,27 @@ def run_records(
     )
 
 
+#: Tag of a run whose saved model is not the one that made its predictions: the AUC of the saved model.
+SAVED_MODEL_AUC = "saved_model_auc"
+
+
+def with_saved_auc(records: DataFrame, measured: dict) -> DataFrame:
+    """Run records with the AUC of their saved models, where measured, as a tag."""
+    tags = F.array().cast(PARAMS_TYPE)
+    for name, auc in measured.items():
+        if auc is not None:
+            tags = F.when(F.col("model") == name, _kv_array({SAVED_MODEL_AUC: auc})).otherwise(tags)
+    return records.withColumn("tags", tags)
+
+
+def saved_model_auc(runs: DataFrame) -> Column:
+    """The AUC in the tag that ``with_saved_auc`` sets, else null."""
+    if "tags" not in runs.columns:
+        return F.lit(None).cast("double")
+    tag = F.get(F.filter("tags", lambda tag: tag.key == SAVED_MODEL_AUC), F.lit(0))
+    return tag["value"].try_cast("double")
+
+
 def align_to_runs(records: DataFrame, runs_schema: T.StructType) -> DataFrame:
     """Records in the runs table's column order, missing columns as nulls."""
     now = F.current_timestamp()

@@ -82,7 +82,10 @@ def record_run(
     """Append one evaluated run record per scored model to a copy of the runs table.
 
     Each model is saved under its record's path: those in ``fitted`` (by model
-    name) as they are, the others fitted on the landed reviews with ``params``.
+    name, each one pipeline of features and classifier) as they are, the others
+    fitted on the landed reviews with ``params``. A record's metrics are those of
+    the scored predictions; the runs table tags it with the AUC of a model that
+    was fitted here.
     """
     from revlens.plans.models import save_models
 
@@ -94,8 +97,8 @@ def record_run(
     new_path = os.path.join(root, "new_records")
     overwrite_layer(records, new_path)
     stored = read_layer(spark, new_path)
-    save_models(silver_table(spark, tables_dir), stored, root, params, fitted)
-    append_layer(ru.align_to_runs(stored, existing.schema), runs_path)
+    measured = save_models(silver_table(spark, tables_dir), stored, root, params, fitted)
+    append_layer(ru.align_to_runs(ru.with_saved_auc(stored, measured), existing.schema), runs_path)
     return stored.select(*ru.RECORD_COLUMNS)
 
 

@@ -34,7 +34,6 @@ def prepare_training(silver: DataFrame, root: str, train: float = 0.8, seed: int
     """
     train_df, test_df = fe.split_train_test(silver, train, seed)
     model = fe.fit_features(train_df, with_clipped=clipped)
-    model.write().overwrite().save(os.path.join(root, "feature_model"))
     cols = ["user_id", "app_id", "label", "features", *(["features_nn"] if clipped else [])]
     paths = {"train": os.path.join(root, "train"), "test": os.path.join(root, "test")}
     overwrite_layer(fe.apply_features(model, train_df).select(*cols), paths["train"])
@@ -56,10 +55,10 @@ def fit_stored(name: str, sets: dict, **params):
 
 
 def train_one(name: str, sets: dict, models_dir: str, **params):
-    """Fit one model on the stored training rows, save it and score the test rows."""
+    """Fit one model on the stored training rows, save it with its features and score the test rows."""
     model, seconds = fit_stored(name, sets, **params)
     path = os.path.join(models_dir, name)
-    model.write().overwrite().save(path)
+    mo.joined(sets["feature_model"], model).write().overwrite().save(path)
     scored = mo.score(model, sets["test"])
     return model, seconds, path, scored
 
@@ -103,9 +102,7 @@ def score_reviews(spark: SparkSession, tables_dir: str, root: str | None = None)
     silver = silver_table(spark, tables_dir)
     sets = prepare_training(silver, root, clipped=False)
     _, _, path, _ = train_one("LogisticRegression", sets, os.path.join(root, "models"))
-    everything = fe.apply_features(sets["feature_model"], silver)
-    loaded = mo.load_model("LogisticRegression", path)
-    return mo.score(loaded, everything).select(
+    return mo.score(PipelineModel.load(path), fe.prepare_text(silver)).select(
         "user_id",
         "label",
         "raw_prediction",
@@ -155,7 +152,7 @@ def train_all(silver: DataFrame, root: str, runs_path: str, experiment: str = ru
     records = records.withColumn("model_path", F.concat(F.lit(models_dir.rstrip("/") + "/"), F.col("model")))
     overwrite_layer(records, os.path.join(root, "records"))
     records = read_layer(spark, os.path.join(root, "records"))  # metrics are computed once
-    _append_runs(spark, records, runs_path)
+    append_runs(spark, records, runs_path)
     ranked = _rank_models(records)
     report = {
         "split": {"train": sets["train"].count(), "test": sets["test"].count()},
@@ -168,7 +165,7 @@ def train_all(silver: DataFrame, root: str, runs_path: str, experiment: str = ru
     return {"ranked": ranked, "report": report, "models": paths, "predictions": pred_path}
 
 
-def _append_runs(spark: SparkSession, records: DataFrame, runs_path: str) -> None:
+def append_runs(spark: SparkSession, records: DataFrame, runs_path: str) -> None:
     """Append records to the runs table, in its column order when it exists."""
     try:
         existing = read_layer(spark, runs_path)
@@ -235,8 +232,7 @@ def score_best(
     if best is None:
         raise RuntimeError("no recorded run has a stored model")
     run_id, name, path = best
-    feature_model = PipelineModel.load(os.path.join(os.path.dirname(os.path.dirname(path)), "feature_model"))
-    scored = mo.score(mo.load_model(name, path), fe.apply_features(feature_model, silver))
+    scored = mo.score(PipelineModel.load(path), fe.prepare_text(silver))
     return scored.select(
         F.lit(run_id).alias("run_id"),
         F.lit(name).alias("model"),
@@ -248,8 +244,14 @@ def score_best(
 
 
 def _best_stored(runs: DataFrame, experiment: str) -> tuple[str, str, str] | None:
-    """Run id, model name and model path of the best run whose model is stored."""
-    ranked = ru.best_run(runs, experiment).join(runs.select("run_id", "model", "model_path"), "run_id")
+    """Run id, model name and model path of the best run whose model is stored.
+
+    Where the model was fitted after the run's predictions were made, its own
+    AUC counts, not that of the predictions.
+    """
+    own = ru.saved_model_auc(runs)
+    ranked = ru.best_run(runs.withColumn("auc", F.coalesce(own, "auc")), experiment)
+    ranked = ranked.join(runs.select("run_id", "model", "model_path"), "run_id")
     for run in ranked.filter("model_path is not null").orderBy("rank").toLocalIterator():
         name = _model_class_name(run["model"])
         if name and _is_stored(runs.sparkSession, run["model_path"]):
@@ -268,19 +270,26 @@ def _is_stored(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def save_models(silver: DataFrame, records: DataFrame, root: str, params: dict | None = None, models: dict | None = None) -> None:
+def save_models(silver: DataFrame, records: DataFrame, root: str, params: dict | None = None, models: dict | None = None) -> dict:
     """Save the model of every run record under the record's path.
 
-    ``models`` holds fitted models by name. The others are fitted on
-    ``silver`` once per name, with their features under ``root``.
+    ``models`` holds fitted models by name, each with its features in one
+    pipeline. The others are fitted on ``silver`` once per name, with their
+    features under ``root``; their AUC on held-out reviews is returned by the
+    records' model names.
     """
-    models, sets = dict(models or {}), None
+    models, measured, sets = dict(models or {}), {}, None
     for record in records.select("model", "model_path").toLocalIterator():
         name = _model_class_name(record["model"]) or record["model"]
         if name not in models:
             sets = sets or prepare_training(silver, root)
-            models[name], _ = fit_stored(name, sets, **(params or {}).get(record["model"], {}))
+            classifier, _ = fit_stored(name, sets, **(params or {}).get(record["model"], {}))
+            models[name] = mo.joined(sets["feature_model"], classifier)
+            measured[name] = ev.auc_of(mo.score(classifier, sets["test"]))
         models[name].write().overwrite().save(record["model_path"])
+        if name in measured:
+            measured[record["model"]] = measured[name]
+    return measured
 
 
 def _model_class_name(run_name: str):

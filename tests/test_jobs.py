@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from revlens.operators import evaluation as ev
 from revlens.operators import models as mo
 from revlens.operators.distributions import regularized_incomplete_beta
+from revlens.operators.runs import saved_model_auc
 from revlens.plans import analysis, evaluation, features, ingest, layers, models
 from revlens.sources.export import read_reviews_csv
 
@@ -124,8 +125,16 @@ def test_record_run_saves_each_model(spark, sf0001, tmp_path):
     silver = ingest.silver_table(spark, sf0001)
     sets = models.prepare_training(silver, str(tmp_path / "fit"), clipped=True)
     tree, _ = models.fit_stored("DecisionTree", sets, maxDepth=2)
-    fitted = dict.fromkeys(("DecisionTree", "RandomForest", "GBT"), tree)  # one small model stands in for the slow ones
+    small = mo.joined(sets["feature_model"], tree)
+    fitted = dict.fromkeys(("DecisionTree", "RandomForest", "GBT"), small)  # one small model stands in for the slow ones
     records = evaluation.record_run(spark, sf0001, root=str(tmp_path / "run"), fitted=fitted).collect()
     assert len(records) == 5
     for r in records:
         mo.load_model("DecisionTree" if r["model"] in fitted else r["model"], r["model_path"])
+    runs = spark.read.parquet(str(tmp_path / "run" / "runs"))
+    own = {r.model: r.auc for r in runs.select("run_id", "model", saved_model_auc(runs).alias("auc")).collect() if r.run_id in {x.run_id for x in records}}
+    assert {m for m, auc in own.items() if auc is None} == set(fitted)
+    assert all(0.3 < own[m] <= 1 for m in set(own) - set(fitted))
+    best = models.score_best(spark, sf0001, runs_path=str(tmp_path / "run" / "runs"))
+    rank = {r.model: r.auc if own[r.model] is None else own[r.model] for r in records}
+    assert best.first().model == max((m for m in rank if m not in ("RandomForest", "GBT")), key=rank.get) or best.first().model in fitted
