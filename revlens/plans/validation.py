@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,9 +50,14 @@ def has_both_classes(rows: DataFrame) -> bool:
     return rows.select("label").distinct().limit(2).count() == 2
 
 
-def fit_weighted(features: PipelineModel, train: DataFrame, **params):
-    """The classifier on ``train``, with class weights counted there."""
-    return mo.fit_model(MODEL, fe.with_class_weights(features.transform(train)), **params)[0]
+@contextmanager
+def weighted(features: PipelineModel, train: DataFrame) -> Iterator[DataFrame]:
+    """Assembled training rows with class weights counted there, kept while models are fitted on them."""
+    rows = fe.with_class_weights(features.transform(train)).persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
 
 
 def _aucs(predictions: DataFrame, by: list[str]) -> DataFrame:
@@ -73,7 +80,8 @@ def backtest(reviews: DataFrame, root: str, start: dt.date = dt.date(2024, 1, 1)
         if len({row.label for row in earlier}) == 2:
             train = stored.filter(F.col("part") < F.lit(day))  # reads the folders of earlier quarters only
             features = fitted_features(train)
-            model = fit_weighted(features, train)
+            with weighted(features, train) as rows:
+                model, _ = mo.fit_model(MODEL, rows)
             scored = mo.score(model, features.transform(stored.filter(F.col("part") == F.lit(day))))
             append_layer(scored.select(F.lit(day).alias("quarter"), "label", "prob_positive"), path)
     spark = reviews.sparkSession
@@ -102,8 +110,10 @@ def tune(reviews: DataFrame, root: str, runs_path: str, strengths=(0.01, 0.1, 1.
         if not has_both_classes(others):
             continue
         features = fitted_features(others)
-        for strength in strengths:
-            scored = mo.score(fit_weighted(features, others, regParam=strength), features.transform(train.filter(F.col("part") == held_out)))
+        with weighted(features, others) as rows:
+            fitted = {strength: mo.fit_model(MODEL, rows, regParam=strength)[0] for strength in strengths}
+        for strength, model in fitted.items():
+            scored = mo.score(model, features.transform(train.filter(F.col("part") == held_out)))
             append_layer(scored.select(F.lit(float(strength)).alias("reg_param"), F.lit(held_out).alias("fold"), "label", "prob_positive"), path)
     means = _aucs(read_layer(spark, path), ["reg_param", "fold"]).groupBy("reg_param").agg(F.avg("auc").alias("mean_auc"))
     found = {row.reg_param: row.mean_auc for row in means.collect()}  # one row per strength
@@ -116,8 +126,8 @@ def tune(reviews: DataFrame, root: str, runs_path: str, strengths=(0.01, 0.1, 1.
 def _train_best(train: DataFrame, test: DataFrame, root: str, runs_path: str, strength: float, experiment: str) -> float | None:
     """Train on all training rows, save and record the model; returns its AUC on the test rows."""
     features = fitted_features(train)
-    weighted = fe.with_class_weights(features.transform(train))
-    model, seconds = mo.fit_model(MODEL, weighted, regParam=strength)
+    with weighted(features, train) as rows:
+        model, seconds = mo.fit_model(MODEL, rows, regParam=strength)
     scored = mo.score(model, features.transform(test))
     path = os.path.join(root, "test_predictions")
     columns = (F.lit("tuned").alias("run_id"), F.lit(MODEL).alias("model"), "label", "raw_prediction", F.col("probability_arr").alias("probability"), "prediction")
@@ -152,7 +162,9 @@ def suspect_labels(reviews: DataFrame, root: str, limit: float = 0.1, folds: int
         others, own = stored.filter(F.col("part") != held_out), stored.filter(F.col("part") == held_out)
         if has_both_classes(others):
             features = fitted_features(others)
-            scored = mo.score(fit_weighted(features, others), features.transform(own))
+            with weighted(features, others) as rows:
+                model, _ = mo.fit_model(MODEL, rows)
+            scored = mo.score(model, features.transform(own))
         else:
             scored = own.withColumn("prob_positive", F.lit(None).cast("double"))
         append_layer(scored.select(*columns), path)
