@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from revlens.session import fresh_folder
 
@@ -49,6 +50,15 @@ def _ship(application: str, context) -> None:
     context.addPyFile(archive)
 
 
+#: Empty what operators remember between the batches of a task.
+_forgetting: list[Callable[[], None]] = []
+
+
+def until_task_end(forget: Callable[[], None]) -> None:
+    """Have ``forget`` called whenever a task ends, so that memories of one step don't add up with the next one's."""
+    _forgetting.append(forget)
+
+
 def return_memory() -> None:
     """Give freed memory back to the system: Python workers live on between tasks, beside the executor's heap."""
     pa.default_memory_pool().release_unused()
@@ -57,14 +67,18 @@ def return_memory() -> None:
         trim(0)
 
 
-def map_batches(frame: DataFrame, function: Callable, schema: str) -> DataFrame:
+def map_batches(frame: DataFrame, function: Callable, schema: str | T.StructType) -> DataFrame:
     """``frame.mapInArrow``, with this package at hand on executors that don't have it installed."""
     context = frame.sparkSession.sparkContext
     _ship(context.applicationId, context)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from function(batches)
-        return_memory()
+        try:
+            yield from function(batches)
+        finally:
+            for forget in _forgetting:
+                forget()
+            return_memory()
 
     return frame.mapInArrow(run, schema)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import bpe, exact_dedup, html_text, lm_score, near_dedup, packing, quality, repeats, token_counts, warc
+from revlens.llm import bpe, exact_dedup, fill_middle, html_text, licenses, lm_score, near_dedup, packing, quality, repeats, token_counts, warc
 from revlens.session import fresh_folder
 from revlens.sources.tables import read_named
 
@@ -79,3 +79,34 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that every document names or quotes, and where phrases name them."""
+    found = licenses.labelled(licenses.scanned(read_named(spark, tables_dir, "documents")))
+    starts = F.transform("places", lambda place: place.start)
+    return found.select(
+        "row.doc_id",
+        "n_words",
+        F.size("places").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        F.array_join("phrase_labels", ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def filled_middles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document is rearranged for filling in its middle, with digests of the result and of the text rebuilt from it."""
+    made = fill_middle.rearranged(read_named(spark, tables_dir, "documents"))
+    parts = fill_middle.parts(F.col("output"), F.col("form"))
+    return made.withColumn("parts", parts).select(
+        "row.doc_id",
+        F.col("n_tokens").alias("n"),
+        "form",
+        F.length("parts.prefix").cast("long").alias("prefix_chars"),
+        F.length("parts.middle").cast("long").alias("middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.llm.common import WordHashes, by_batch, hinted, map_batches, offsets, stored, texts
+from revlens.llm.common import WordHashes, by_batch, hinted, map_batches, offsets, stored, texts, until_task_end
 from revlens.llm.components import components
 
 SHINGLE_WORDS = 5
@@ -39,6 +39,7 @@ SHIFTS = _random.integers(0, 1 << 63, BANDS * BAND_ROWS, dtype=np.uint64)
 POSITIONS = _random.integers(0, 1 << 63, 64, dtype=np.uint64) << np.uint64(1) | np.uint64(1)
 
 _words = WordHashes()
+until_task_end(_words.clear)
 
 
 def _mix(values: np.ndarray) -> np.ndarray:

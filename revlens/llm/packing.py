@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from revlens.llm.bpe import _Numbers, _read
-from revlens.llm.common import map_batches, offsets, take_runs, texts
+from revlens.llm.common import map_batches, offsets, take_runs, texts, until_task_end
 
 SEQUENCE = 4096
 END_OF_DOCUMENT = 2
@@ -109,7 +109,9 @@ class WordEncoder:
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> WordEncoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
-    return WordEncoder(definition)
+    encoder = WordEncoder(definition)
+    until_task_end(encoder.forget)
+    return encoder
 
 
 def boundaries(ids: np.ndarray, doc_ends: np.ndarray, sentence_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
