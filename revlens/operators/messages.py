@@ -35,6 +35,18 @@ def decode_messages(envelope: DataFrame, keep_position: bool = True) -> DataFram
     )
 
 
+def published_reviews(envelope: DataFrame) -> DataFrame:
+    """``app_id`` (BIGINT) and ``review_text`` of every message that is one JSON object with a whole number and a text there.
+
+    Unlike the typed fields of ``decode_messages``, the id may have any size.
+    """
+    text = json_object_text(F.col("value"))
+    parsed = F.from_json(text, "app_id double, review_text string")  # a double takes numbers alone, not digits in quotes
+    exact = F.get_json_object(text, "$.app_id").try_cast("decimal(38,18)")
+    found = envelope.select(parsed.alias("m"), exact.alias("exact")).filter(F.col("m.app_id").isNotNull() & (F.col("exact") % 1 == 0))
+    return found.select(F.col("exact").try_cast("bigint").alias("app_id"), "m.review_text").dropna()
+
+
 def quarantined(envelope: DataFrame, min_chars: int = MIN_TEXT_CHARS) -> DataFrame:
     """The messages that ``filter_reviews`` drops, with the first reason and their original bytes.
 

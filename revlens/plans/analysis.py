@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from revlens.functions.text import WORD_STOP_WORDS
 from revlens.operators import complaints
 from revlens.operators import distributions as dist
 from revlens.operators import layers as layer_ops
-from revlens.operators import profile
+from revlens.operators import profile, reception, similarity
 from revlens.operators import text as text_ops
+from revlens.operators import themes
 from revlens.operators import timeseries as ts
 from revlens.operators.features import text_features as text_feature_columns
 from revlens.operators.features import TEXT_FEATURES
 from revlens.plans.ingest import _topic, silver_table
-from revlens.session import log
+from revlens.session import fresh_folder, log
+from revlens.sources.tables import overwrite_layer, read_layer
 
 
 def overview(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,6 +98,35 @@ def app_complaints(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFra
     return complaints.app_complaints(silver_table(spark, tables_dir), k)
 
 
+def similar_apps(spark: SparkSession, tables_dir: str, k: int = 10, min_doc_freq: int = 5) -> DataFrame:
+    """Per app, the other apps whose reviews use the most similar words."""
+    return similarity.similar_apps(silver_table(spark, tables_dir), k, min_doc_freq)
+
+
+def review_bombs(spark: SparkSession, tables_dir: str, max_days: int = 7) -> DataFrame:
+    """Per app, the days in which its negative reviews most exceeded their usual share."""
+    return reception.review_bombs(silver_table(spark, tables_dir), max_days)
+
+
+def app_scorecard(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Write the Gold table that ranks apps by their reception, with their most helpful reviews."""
+    path = os.path.join(root or fresh_folder(spark, "scorecard"), "app_scorecard")
+    overwrite_layer(reception.app_scorecard(silver_table(spark, tables_dir)), path)
+    return read_layer(spark, path)
+
+
+def review_themes(
+    spark: SparkSession, tables_dir: str, k: int = 10, min_doc_freq: int = 5, root: str | None = None
+) -> DataFrame:
+    """Words of every theme that the reviews hold; each review's themes are written to ``review_themes`` under ``root``."""
+    silver = silver_table(spark, tables_dir)
+    model = themes.fit_themes(silver, k, min_doc_freq)
+    if model is None:
+        return spark.createDataFrame([], "theme int, word string, weight double")
+    overwrite_layer(themes.review_themes(model, silver), os.path.join(root or fresh_folder(spark, "themes"), "review_themes"))
+    return themes.theme_words(model)
+
+
 def top_apps(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """App names with the most reviews."""
     return text_ops.top_apps(silver_table(spark, tables_dir), k)
@@ -402,3 +435,67 @@ SELECT app_name, word, CAST(row_number() OVER (PARTITION BY app_name ORDER BY ro
     a::BIGINT AS reviews, n::BIGINT AS app_reviews, score
 FROM scored QUALIFY rank <= 10
 """
+
+# Apps ranked by the lower end of the 95% interval of their positive share, with their most helpful reviews.
+APP_SCORECARD_SQL = """
+WITH r AS (SELECT DISTINCT * FROM silver_reviews WHERE app_id IS NOT NULL),
+names AS (
+    SELECT app_id, app_name FROM r WHERE app_name IS NOT NULL GROUP BY app_id, app_name
+    QUALIFY row_number() OVER (PARTITION BY app_id ORDER BY count(*) DESC, app_name) = 1
+), helpful AS (
+    SELECT app_id, label, review_text FROM r
+    QUALIFY row_number() OVER (PARTITION BY app_id, label ORDER BY review_votes DESC NULLS LAST, review_text) = 1
+), counts AS (
+    SELECT app_id, count(*)::DOUBLE AS n, count(*) FILTER (WHERE label = 1) / count(*)::DOUBLE AS p FROM r GROUP BY app_id
+), scored AS (
+    SELECT app_id, n::BIGINT AS reviews, round(p * n)::BIGINT AS positives, round((p + 1.9208 / n
+        - 1.96 * sqrt(p * (1 - p) / n + 0.9604 / (n * n))) / (1 + 3.8416 / n), 6) AS score
+    FROM counts
+)
+SELECT s.app_id, n.app_name, reviews, positives, score, CAST(rank() OVER (ORDER BY score DESC) AS INTEGER) AS rank,
+    up.review_text AS praise, down.review_text AS criticism
+FROM scored s LEFT JOIN names n USING (app_id)
+LEFT JOIN helpful up ON up.app_id = s.app_id AND up.label = 1
+LEFT JOIN helpful down ON down.app_id = s.app_id AND down.label = 0
+"""
+
+# Per app, the period of up to 7 days with the most negative reviews beyond the app's usual share.
+REVIEW_BOMBS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM silver_reviews WHERE app_id IS NOT NULL AND "timestamp" IS NOT NULL),
+days AS (
+    SELECT app_id, CAST(timezone('UTC', "timestamp") AS DATE) AS day, count(*) AS n, count(*) FILTER (WHERE label = 0) AS m
+    FROM r GROUP BY ALL
+), apps AS (SELECT app_id, sum(n) AS total, sum(m) AS negative FROM days GROUP BY app_id),
+periods AS (
+    SELECT a.app_id, a.day AS first_day, b.day AS last_day, sum(d.n) AS n, sum(d.m) AS m
+    FROM days a JOIN days b ON a.app_id = b.app_id AND b.day BETWEEN a.day AND a.day + 6
+    JOIN days d ON d.app_id = a.app_id AND d.day BETWEEN a.day AND b.day
+    GROUP BY ALL
+)
+SELECT app_id, first_day, last_day, n::BIGINT AS reviews, m::BIGINT AS negatives,
+    (m * total - n * negative)::DOUBLE / total::DOUBLE AS excess
+FROM periods JOIN apps USING (app_id) WHERE m * total > n * negative
+QUALIFY row_number() OVER (PARTITION BY app_id ORDER BY m * total - n * negative DESC, last_day - first_day, first_day) = 1
+"""
+
+# Per app, the ten apps with the most similar word weights.
+SIMILAR_APPS_SQL = f"""
+WITH used AS (
+    SELECT app_id, unnest(regexp_extract_all(lower(review_text), '[a-z]+')) AS word FROM silver_reviews WHERE app_id IS NOT NULL
+), counts AS (
+    SELECT app_id, word, count(*) AS tf, count(*) OVER (PARTITION BY word) AS df FROM used
+    WHERE length(word) >= 3 AND word NOT IN ({", ".join(f"'{word}'" for word in WORD_STOP_WORDS)}) GROUP BY app_id, word
+), weights AS (
+    SELECT app_id, word, tf * ln(((SELECT count(DISTINCT app_id) FROM silver_reviews) + 1) / (df + 1)) AS w
+    FROM counts WHERE df >= 5
+), norms AS (SELECT app_id, sqrt(sum(w * w)) AS norm FROM weights GROUP BY app_id),
+pairs AS (
+    SELECT a.app_id, b.app_id AS similar_app_id, round(sum(a.w * b.w) / any_value(x.norm * y.norm), 6) AS similarity
+    FROM weights a JOIN weights b ON a.word = b.word AND a.app_id != b.app_id
+    JOIN norms x ON x.app_id = a.app_id JOIN norms y ON y.app_id = b.app_id
+    WHERE a.w > 0 AND b.w > 0 GROUP BY a.app_id, b.app_id
+)
+SELECT app_id, similar_app_id,
+    CAST(row_number() OVER (PARTITION BY app_id ORDER BY similarity DESC, similar_app_id) AS INTEGER) AS rank, similarity
+FROM pairs WHERE similarity > 0 QUALIFY rank <= 10
+"""

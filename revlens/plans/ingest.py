@@ -15,7 +15,7 @@ from revlens.operators import messages as message_ops
 from revlens.schemas import MESSAGE_FIELDS
 from revlens.session import fresh_folder, pin_utc
 from revlens.sources.export import read_review_export
-from revlens.sources.tables import read_named, table_path, write_report
+from revlens.sources.tables import overwrite_layer, read_layer, read_named, table_exists, table_path, write_report
 from revlens.sources.topic import publish_messages, read_topic_batch
 
 # The time given to records without one when a query runs without a caller's
@@ -102,6 +102,24 @@ def csv_to_topic(
     )
 
 
+def resume_ingest(
+    spark: SparkSession, tables_dir: str, default_ts=FIXED_DEFAULT_TS, root: str | None = None
+) -> DataFrame:
+    """Publish the accepted records whose review neither the topic nor an earlier run under ``root`` holds."""
+    target = os.path.join(root or fresh_folder(spark, "resumed"), "topic")
+    published = message_ops.published_reviews(_topic(spark, tables_dir))
+    normalized = normalize_reviews(spark, tables_dir, default_ts)
+    if table_exists(spark, target):
+        published = published.unionByName(message_ops.published_reviews(read_topic_batch(spark, target)))
+    # written before it is published, so that a repeated task can't publish another set of records
+    missing = os.path.join(fresh_folder(spark, "unpublished"), "records")
+    overwrite_layer(ingest_ops.unpublished_reviews(normalized, published), missing)
+    records = read_layer(spark, missing)
+    messages = ingest_ops.to_messages(records)
+    publish_messages(messages.withColumn("offset", F.col("record_no")), target)
+    return records.select("record_no", "user_id", "app_id", "app_name", "review_text", "review_score", "review_votes")
+
+
 def csv_to_gold(spark: SparkSession, tables_dir: str, default_ts=FIXED_DEFAULT_TS) -> DataFrame:
     """Daily positive and negative counts per app, straight from the raw export."""
     normalized = normalize_reviews(spark, tables_dir, default_ts)

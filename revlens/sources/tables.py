@@ -22,6 +22,12 @@ def read_layer(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     return spark.read.format(fmt).load(path)
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything lies at ``path``, in whatever store it names."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def read_named(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
     """The table ``name`` inside ``folder``."""
     return read_layer(spark, table_path(folder, name, fmt), fmt)

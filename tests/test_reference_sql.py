@@ -52,6 +52,9 @@ CASES = {
     "model_calibration": (evaluation.model_calibration, evaluation.MODEL_CALIBRATION_SQL),
     "dashboard_summary": (evaluation.dashboard_summary, evaluation.DASHBOARD_SUMMARY_SQL),
     "app_complaints": (analysis.app_complaints, analysis.APP_COMPLAINTS_SQL),
+    "app_scorecard": (analysis.app_scorecard, analysis.APP_SCORECARD_SQL),
+    "review_bombs": (analysis.review_bombs, analysis.REVIEW_BOMBS_SQL),
+    "similar_apps": (analysis.similar_apps, analysis.SIMILAR_APPS_SQL),
     "class_weights": (features.class_weights, features.CLASS_WEIGHTS_SQL),
 }
 TABLES = ("review_csv", "review_topic", "silver_reviews", "scored_reviews", "model_runs")
