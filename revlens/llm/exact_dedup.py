@@ -1,7 +1,8 @@
 """Exact deduplication by sorting the documents by content.
 
-Splitters sampled from the texts deal the rows out by range, an external sort
-places equal texts next to each other, and neighbours are compared in full. A
+Splitters sampled from the first characters of the texts, and from a hash of the
+whole where these are equal, deal the rows out by range. An external sort places
+equal texts next to each other, and neighbours are compared in full. A
 text that makes up a large share of all rows is dealt out over several ranges
 by a salt; the few partial results of such texts are then merged.
 """
@@ -17,6 +18,8 @@ from revlens.llm.common import stored, whole_text
 #: So there are at most HOT_SHARE such texts, whatever the input.
 HOT_SHARE = 1000
 SALTS = 64
+#: First characters by which texts are ranged. Spark's driver gets samples of these, never whole texts.
+LEAD = 32
 
 
 def hot_hashes(docs: DataFrame, text: Column) -> list[int]:
@@ -37,9 +40,10 @@ def compared(docs: DataFrame) -> DataFrame:
     hot = text.isNotNull() & F.xxhash64(text).isin(hot_hashes(rows, text))
     rows = rows.select("row", text.alias("text"), hot.alias("hot"))
     rows = rows.withColumn("salt", F.when(F.col("hot"), F.pmod(F.xxhash64("row.doc_id"), F.lit(SALTS))).otherwise(0))
-    equal = Window.partitionBy("text", "salt").orderBy(F.desc_nulls_last("row.doc_id"))
+    rows = rows.withColumns({"lead": F.substring("text", 1, LEAD), "h": F.xxhash64("text")})
+    equal = Window.partitionBy("lead", "h", "salt", "text").orderBy(F.desc_nulls_last("row.doc_id"))
     group = equal.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return rows.repartitionByRange("text", "salt").select(
+    return rows.repartitionByRange("lead", "h", "salt").select(
         "row",
         "hot",
         "salt",

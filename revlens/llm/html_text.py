@@ -40,7 +40,7 @@ BOILERPLATE_TAGS = {"nav", "header", "footer", "aside", "form", "dialog", "menu"
 #: Words that name boilerplate as a whole class, id or role.
 BOILERPLATE_WORDS = {
     "ad", "ads", "advert", "adverts", "advertisement", "advertising", "sponsor", "sponsored", "promo", "promotion", "banner",
-    "comment", "comments", "disqus", "replies", "sidebar", "aside", "hint", "hints", "notice", "notices", "notification", "cookie", "cookies", "consent", "gdpr", "alert",
+    "comment", "comments", "disqus", "replies", "respond", "responses", "discussion", "discussions", "sidebar", "aside", "hint", "hints", "notice", "notices", "notification", "cookie", "cookies", "consent", "gdpr", "alert",
     "menu", "nav", "navbar", "navigation", "breadcrumb", "breadcrumbs", "footer", "masthead", "widget", "related", "recommended",
     "share", "sharing", "social", "newsletter", "subscribe", "signup", "login", "popup", "modal", "overlay", "pagination", "toolbar",
 }
@@ -48,9 +48,11 @@ BOILERPLATE_WORDS = {
 FORM_WORDS = {
     "area", "bar", "block", "body", "bottom", "box", "button", "buttons", "container", "div", "form", "global", "icons", "inner", "item", "items", "left", "link", "links", "list",
     "main", "outer", "page", "panel", "post", "posts", "primary", "right", "secondary", "section", "site", "slot", "top", "unit", "wrap", "wrapper",
+    "count", "reader", "readers", "thread", "user", "users", "visitor",
 }
 
-ATTRIBUTES = r"""[^>"']*(?:(?:"[^"]*"|'[^']*')[^>"']*)*"""
+#: A quote opens a value only right after the equals sign, and only if it is closed somewhere.
+ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 #: A self-closed svg is empty; in HTML no other element of RAW can close itself.
 TOKEN = re.compile(
     rf"""<!--.*?(?:-->|\Z)|<svg(?=[\s/]){ATTRIBUTES}(?<=/)>|<({RAW})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9:-]*)({ATTRIBUTES})>|<[a-z/!?][^>]*>""",

@@ -19,15 +19,18 @@ from revlens.llm.common import WORD_GAP, stored, whole_text
 WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
-#: Expected number of rows in the sample that orders the rules.
-SAMPLE_ROWS = 2000
+#: Expected number of rows in the sample that orders the rules; how often a timing applies a rule to each, and how often it is taken.
+SAMPLE_ROWS, TIMED_REPEATS, TIMINGS = 2000, 20, 3
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
+#: Characters of scripts that put no spaces between words.
+SPACELESS = r"[\\p{IsHan}\\p{IsHiragana}\\p{IsKatakana}\\p{IsThai}\\p{IsLao}\\p{IsKhmer}\\p{IsMyanmar}]"
+
 #: What rejects a document, given its measures, ``words``, ``n_lines`` and ``text``.
 RULES = {
     "symbols": "n_symbols * 20 > word_chars",
-    "word_length": "word_chars < 2 * n_words or word_chars > 15 * n_words",
+    "word_length": f"word_chars < 2 * n_words or word_chars > 15 * n_words and 2 * regexp_count(text, '{SPACELESS}') < word_chars",
     "repeated_lines": "n_dup_lines * 2 > n_lines",
     "exclamations": "regexp_count(text, '!') * 2 > n_words",
     "shouting": r"regexp_count(text, '\\p{Lu}') * 10 > 3 * word_chars",
@@ -90,17 +93,22 @@ def ordered_rules(docs: DataFrame, rules: dict[str, str] = RULES, rows: int = SA
     if not total:
         return list(rules)
     sample = stored(measured(docs.sample(min(1.0, rows / total), seed=7)).drop("row"), "rule-sample")
-
-    def seconds(condition: str) -> tuple[float, float]:
-        started = time.perf_counter()
-        share = sample.agg(F.avg(F.expr(condition).cast("int"))).first()[0] or 0.0
-        return time.perf_counter() - started, share
-
-    seconds("true")
-    idle = seconds("true")[0]
+    repeated = sample.select("*", F.explode(F.sequence(F.lit(1), F.lit(TIMED_REPEATS))).alias("time"))
+
+    def measure(condition: str) -> tuple[float, float]:
+        """Seconds of the fastest run, and the share of rejected rows."""
+        rejected = repeated.agg(F.avg(F.expr(condition).cast("int")))
+        runs = []
+        for _ in range(TIMINGS + 1):  # the first run compiles the condition
+            started = time.perf_counter()
+            share = rejected.first()[0] or 0.0
+            runs.append(time.perf_counter() - started)
+        return min(runs), share
+
+    idle, _ = measure("n_words < 0")
     worth = {}
     for name, condition in rules.items():
-        took, share = seconds(condition)
+        took, share = measure(condition)
         worth[name] = share / max(took - idle, 1e-3)
     return sorted(rules, key=worth.get, reverse=True)
 

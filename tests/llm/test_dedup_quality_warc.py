@@ -85,6 +85,21 @@ def test_rules_reject_junk_and_keep_prose_in_any_order(spark):
     assert sorted(quality.ordered_rules(docs)) == sorted(quality.RULES)
 
 
+def test_scripts_without_spaces_are_not_long_words(spark):
+    chinese = " ".join("今天天气很好我们一起去公园散步然后回家吃饭" for _ in range(3)) + " " + " ".join(f"{c}他说这本书非常有意思值得大家慢慢阅读和思考" for c in "甲乙丙丁戊己庚辛壬癸子")
+    latin = " ".join(f"{a}{b}ingsomethingthatneverends" for a in "abcd" for b in "efgh")
+    docs = documents(spark, [chinese, latin])
+    found = {r.doc_id: r for r in quality.document_quality(docs).where("doc_id >= 100").collect()}
+    assert found[100].kept and found[101].rejected_by == "word_length"
+
+
+def test_costly_rules_that_reject_little_come_last(spark):
+    docs = documents(spark, [sentences(i, 12) for i in range(60)])
+    slow = "length(regexp_replace(sha2(repeat(text, 20), 512), '[0-9a-f]{3}', '')) > 1000"  # never true
+    rules = {"slow_never": slow, "cheap_often": "n_words > 20"}
+    assert all(quality.ordered_rules(docs, rules) == ["cheap_often", "slow_never"] for _ in range(3))
+
+
 def test_quality_of_an_empty_table(spark):
     assert quality.document_quality(spark.createDataFrame([], SCHEMA)).count() == 0
 

@@ -83,5 +83,25 @@ def test_elements_without_text_end_where_they_close():
     assert html_text.Page(html).text(None) == "one two\nthree\nx=4\nfive\nsix"
 
 
+def test_quotes_within_unquoted_values():
+    html = "<article><p title=it's>one</p><p data-x = 'a>b' title=5\">two</p><p title=\"don't\">three</p></article>"
+    assert html_text.Page(html).text(None) == "one\ntwo\nthree"
+
+
+def test_comments_of_readers_in_the_article(spark):
+    elements = ["<div class='user-comments'>{}</div>", "<div id='respond'>{}</div>", "<section class='discussion'>{}</section>", "<ol class='comment-thread'><div class=comments>{}</div></ol>"]
+    text = ("invented " * 40).strip()
+    rows = [(i, "http://g.example/", page(i, f"<article><p>{text}</p>{element.format('<p>me too</p>')}</article>")) for i, element in enumerate(elements)]
+    assert set(extracted(spark, rows).values()) == {text}
+
+
+def test_the_template_overrules_names_where_they_carry_the_text(spark):
+    body = "<div class='share'><h1>H{0}</h1><p>{1}</p></div><div class='notice'>short {0}</div>"
+    rows = [(i, "http://h.example/", page(i, body.format(i, "invented " * 60))) for i in range(6)]
+    found = extracted(spark, rows)
+    for i, _, html in rows:
+        assert found[i] == f"H{i}\n{('invented ' * 60).strip()}" != html_text.Page(html).text(None)
+
+
 def test_an_empty_table(spark):
     assert html_text.main_text(spark.createDataFrame([], SCHEMA)).count() == 0
