@@ -60,7 +60,9 @@ def until_task_end(forget: Callable[[], None]) -> None:
 
 
 def return_memory() -> None:
-    """Give freed memory back to the system: Python workers live on between tasks, beside the executor's heap."""
+    """Forget, and give freed memory back to the system: Python workers live on between tasks, beside the executor's heap."""
+    for forget in _forgetting:
+        forget()
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only in the GNU C library
     if trim:
@@ -76,13 +78,23 @@ def map_batches(frame: DataFrame, function: Callable, schema: str | T.StructType
         try:
             yield from function(batches)
         finally:
-            for forget in _forgetting:
-                forget()
             return_memory()
 
     return frame.mapInArrow(run, schema)
 
 
+def map_groups(frame: DataFrame, key: str, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """``applyInArrow`` for few large groups, each of which returns its memory."""
+
+    def run(table: pa.Table) -> pa.Table:
+        try:
+            return function(table)
+        finally:
+            return_memory()
+
+    return frame.groupBy(key).applyInArrow(run, schema)
+
+
 def portions(batch: pa.RecordBatch, column: str, limit: int) -> Iterator[pa.RecordBatch]:
     """Consecutive rows of ``batch`` with about ``limit`` bytes (texts) or items (lists) in ``column``; a larger row stands alone."""
     values = batch[column]

@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from revlens.llm.common import map_batches, offsets, portions, stored, take_runs, whole_text
+from revlens.llm.common import map_batches, map_groups, offsets, portions, stored, take_runs, until_task_end, whole_text
 
 LENGTH = 50
 #: Bytes of an anchor, and of the seed whose smallest hash in a string points to it.
@@ -66,6 +66,9 @@ def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
 
+until_task_end(_powers.cache_clear)
+
+
 class Hashes:
     """Prefix polynomial hashes of some bytes: the hash of any stretch in constant time."""
 
@@ -326,7 +329,7 @@ def _shared_anchors(blocks: DataFrame, buckets: int, shift: int, limit: int) ->
         return _answer([(r["block"], 2 * r["n"]) for r in rows], rows[0]["bucket"], np.stack((held, frequent), axis=1)[value].ravel())
 
     asked = map_batches(blocks, ask, "bucket int, block long, n int, anchors binary, several binary, runs binary")
-    return asked.groupBy("bucket").applyInArrow(compare, ANSWER)
+    return map_groups(asked, "bucket", compare, ANSWER)
 
 
 def _later_strings(blocks: DataFrame, buckets: int) -> DataFrame:
@@ -378,7 +381,7 @@ def _later_strings(blocks: DataFrame, buckets: int) -> DataFrame:
         return _answer(asked, table["bucket"][0].as_py(), has_earlier_home(data, starts, hashes, ids))
 
     asked = map_batches(blocks, ask, "bucket int, block long, n int, ids binary, sizes binary, n_bytes long, data binary")
-    return asked.groupBy("bucket").applyInArrow(sort, ANSWER)
+    return map_groups(asked, "bucket", sort, ANSWER)
 
 
 def has_earlier_home(data: np.ndarray, starts: np.ndarray, hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
