@@ -59,8 +59,7 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pseudo-likelihood of every document under a network trained on all documents."""
-    docs = read_named(spark, tables_dir, "documents")
-    return lm_score.score(docs, lm_score.fit(docs))
+    return lm_score.fit_and_score(read_named(spark, tables_dir, "documents"))
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

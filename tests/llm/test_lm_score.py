@@ -96,3 +96,21 @@ def test_the_vocabulary_grows_with_the_corpus(spark):
 def test_an_empty_table_gives_no_scores(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert lm_score.score(empty, lm_score.fit(empty)).count() == 0
+
+
+@pytest.mark.parametrize("masked", [slice(None), slice(1, None, 3)])
+def test_gradient_equals_numerical_differences(masked):
+    network = lm_score.Network(60, lm_score.Network(60).flat.astype(np.float64))
+    ids = np.random.default_rng(4).integers(1, 60, 40).astype(np.int32)
+    ids[10:14] = lm_score.EDGE
+    start = network.flat.copy()
+    loss = lambda: -network.look(ids, masked=masked).astype(np.float64).sum()
+    network.look(ids, 1e-12, masked)  # leaves the slopes behind
+    predicted = np.count_nonzero(ids[lm_score.REACH : -lm_score.REACH][masked])
+    for at in np.random.default_rng(5).choice(np.flatnonzero(network.slope), 40, replace=False):
+        losses = []
+        for step in (1e-2, -1e-2):
+            network.flat[:] = start
+            network.flat[at] += step
+            losses.append(loss())
+        assert (losses[0] - losses[1]) / 2e-2 == pytest.approx(network.slope[at] * predicted, abs=2e-2, rel=2e-2)
