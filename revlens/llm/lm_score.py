@@ -242,7 +242,7 @@ def train(encoded: DataFrame, vocabulary: list[str], rounds: int = ROUNDS) -> Mo
     partitions = max(1, round(total**0.5 / 400))
     batch = int(np.clip(total / partitions / 25, LEAST_BATCH, BATCH))
     passes = int(np.ceil(LEAST_PLACES * MASKED / max(total, LEAST_PLACES)))
-    dealt = encoded.select("ids").repartition(partitions)
+    dealt = encoded.select("ids").coalesce(partitions)
     weights = Network(FIRST + len(vocabulary)).flat
     for number in range(rounds):
 
