@@ -24,6 +24,7 @@ documents hold it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -40,7 +41,7 @@ LENGTH = 50
 #: Bytes of an anchor, and of the seed whose smallest hash in a string points to it.
 ANCHOR, SEED = 26, 8
 #: Text of a block, and of the documents hashed at a time.
-BLOCK_BYTES, SLICE_BYTES = 8_000_000, 1_000_000
+BLOCK_BYTES, SLICE_BYTES = 5_000_000, 1_000_000
 #: Text whose anchors one task compares at a time.
 BUCKET_BYTES = 32_000_000
 #: An anchor that starts more runs of strings than this is frequent.
@@ -259,6 +260,17 @@ def _blocks(docs: DataFrame) -> DataFrame:
     return stored(map_batches(rows, run, schema), "blocks")
 
 
+def _row_by_row(work: Callable[[dict], pa.RecordBatch | None], *columns: str) -> Callable:
+    """A ``map_batches`` function that hands over one block at a time; its arrays are gone before the next is read."""
+
+    def run(batches):
+        for batch in batches:
+            for number in range(batch.num_rows):
+                yield from filter(None, map(work, batch.select(list(columns)).slice(number, 1).to_pylist()))
+
+    return run
+
+
 def _told(blocks: DataFrame, answers: DataFrame, name: str) -> DataFrame:
     """Blocks with the stored answers of all buckets as ``name``; few enough answers travel to the blocks."""
     size = answers.agg(F.sum(F.octet_length("flags"))).first()[0] or 0
@@ -290,32 +302,30 @@ def _answer(rows: list[tuple[int, int]], bucket: int, flags: np.ndarray) -> pa.T
 def _shared_anchors(blocks: DataFrame, buckets: int, shift: int, limit: int) -> DataFrame:
     """For every distinct anchor hash of a block: whether documents with different ids hold it, and whether it starts over ``limit`` runs."""
 
-    def ask(batches):
-        for batch in batches:
-            for row in batch.select(["block", "ids", "sizes", "data"]).to_pylist():
-                block = Block(row)
-                if not len(block.anchor):
-                    continue
-                starts = np.flatnonzero(block.new)
-                several = np.minimum.reduceat(block.doc, starts) != np.maximum.reduceat(block.doc, starts)
-                anchor = block.anchor[starts]
-                runs = np.diff(starts, append=len(block.anchor)).astype(np.int32)
-                cuts = np.searchsorted(_bucket(anchor, buckets), np.arange(buckets + 1))
-                yield pa.RecordBatch.from_pylist(
-                    [
-                        {
-                            "bucket": k,
-                            "block": row["block"],
-                            "n": int(j - i),
-                            "anchors": _squeeze(np.diff(anchor[i:j] >> np.uint64(shift), prepend=np.uint64(0))),
-                            "several": np.packbits(several[i:j]).tobytes(),
-                            "runs": _squeeze(runs[i:j]),
-                        }
-                        for k, (i, j) in enumerate(zip(cuts, cuts[1:], strict=False))
-                        if j > i
-                    ],
-                    schema,
-                )
+    def ask(row: dict) -> pa.RecordBatch | None:
+        block = Block(row)
+        if not len(block.anchor):
+            return None
+        starts = np.flatnonzero(block.new)
+        several = np.minimum.reduceat(block.doc, starts) != np.maximum.reduceat(block.doc, starts)
+        anchor = block.anchor[starts]
+        runs = np.diff(starts, append=len(block.anchor)).astype(np.int32)
+        cuts = np.searchsorted(_bucket(anchor, buckets), np.arange(buckets + 1))
+        return pa.RecordBatch.from_pylist(
+            [
+                {
+                    "bucket": k,
+                    "block": row["block"],
+                    "n": int(j - i),
+                    "anchors": _squeeze(np.diff(anchor[i:j] >> np.uint64(shift), prepend=np.uint64(0))),
+                    "several": np.packbits(several[i:j]).tobytes(),
+                    "runs": _squeeze(runs[i:j]),
+                }
+                for k, (i, j) in enumerate(zip(cuts, cuts[1:], strict=False))
+                if j > i
+            ],
+            schema,
+        )
 
     schema = pa.schema([("bucket", pa.int32()), ("block", pa.int64()), ("n", pa.int32()), ("anchors", pa.binary()), ("several", pa.binary()), ("runs", pa.binary())])
 
@@ -328,38 +338,36 @@ def _shared_anchors(blocks: DataFrame, buckets: int, shift: int, limit: int) ->
         frequent = np.bincount(value, np.concatenate([_expand(r["runs"], r["n"], np.int32) for r in rows]), len(counts)) > limit
         return _answer([(r["block"], 2 * r["n"]) for r in rows], rows[0]["bucket"], np.stack((held, frequent), axis=1)[value].ravel())
 
-    asked = map_batches(blocks, ask, "bucket int, block long, n int, anchors binary, several binary, runs binary")
+    asked = map_batches(blocks, _row_by_row(ask, "block", "ids", "sizes", "data"), "bucket int, block long, n int, anchors binary, several binary, runs binary")
     return map_groups(asked, "bucket", compare, ANSWER)
 
 
 def _later_strings(blocks: DataFrame, buckets: int) -> DataFrame:
     """For every string of the stretches that a block sends: whether a document with a smaller id holds it."""
 
-    def ask(batches):
-        for batch in batches:
-            for row in batch.select(["block", "ids", "sizes", "data", "shared"]).to_pylist():
-                if not row["shared"]:
-                    continue
-                block = Block(row)
-                asked = block.questions(row["shared"])
-                cuts = np.searchsorted(_bucket(asked.key, buckets), np.arange(buckets + 1))
-                sizes = asked.count + LENGTH - 1
-                yield pa.RecordBatch.from_pylist(
-                    [
-                        {
-                            "bucket": k,
-                            "block": row["block"],
-                            "n": int(j - i),
-                            "ids": _squeeze(asked.ids[i:j]),
-                            "sizes": sizes[i:j].astype(np.uint8).tobytes(),
-                            "n_bytes": int(sizes[i:j].sum()),
-                            "data": pa.compress(take_runs(block.data, asked.start, sizes, np.arange(i, j)).tobytes(), "zstd", asbytes=True),
-                        }
-                        for k, (i, j) in enumerate(zip(cuts, cuts[1:], strict=False))
-                        if j > i
-                    ],
-                    schema,
-                )
+    def ask(row: dict) -> pa.RecordBatch | None:
+        if not row["shared"]:
+            return None
+        block = Block(row)
+        asked = block.questions(row["shared"])
+        cuts = np.searchsorted(_bucket(asked.key, buckets), np.arange(buckets + 1))
+        sizes = asked.count + LENGTH - 1
+        return pa.RecordBatch.from_pylist(
+            [
+                {
+                    "bucket": k,
+                    "block": row["block"],
+                    "n": int(j - i),
+                    "ids": _squeeze(asked.ids[i:j]),
+                    "sizes": sizes[i:j].astype(np.uint8).tobytes(),
+                    "n_bytes": int(sizes[i:j].sum()),
+                    "data": pa.compress(take_runs(block.data, asked.start, sizes, np.arange(i, j)).tobytes(), "zstd", asbytes=True),
+                }
+                for k, (i, j) in enumerate(zip(cuts, cuts[1:], strict=False))
+                if j > i
+            ],
+            schema,
+        )
 
     kinds = {"bucket": pa.int32(), "block": pa.int64(), "n": pa.int32(), "ids": pa.binary(), "sizes": pa.binary(), "n_bytes": pa.int64(), "data": pa.binary()}
     schema = pa.schema(list(kinds.items()))
@@ -380,7 +388,7 @@ def _later_strings(blocks: DataFrame, buckets: int) -> DataFrame:
         data, ids, starts, hashes = (np.concatenate(part) for part in (data, ids, starts, hashes))
         return _answer(asked, table["bucket"][0].as_py(), has_earlier_home(data, starts, hashes, ids))
 
-    asked = map_batches(blocks, ask, "bucket int, block long, n int, ids binary, sizes binary, n_bytes long, data binary")
+    asked = map_batches(blocks, _row_by_row(ask, "block", "ids", "sizes", "data", "shared"), "bucket int, block long, n int, ids binary, sizes binary, n_bytes long, data binary")
     return map_groups(asked, "bucket", sort, ANSWER)
 
 
@@ -449,14 +457,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     informed = _told(blocks, shared, "shared")
     later = stored(_later_strings(informed, buckets), "later-strings")
 
-    def run(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                yield _cut(row)
-
     row = T.StructType([docs.schema[name] for name in docs.columns if name != "text"])
     result = T.StructType().add("row", row).add("n_bytes", "long").add("kept", "binary").add("spans", SPANS)
-    return map_batches(_told(informed, later, "later"), run, result)
+    return map_batches(_told(informed, later, "later"), _row_by_row(_cut, "ids", "sizes", "data", "rows", "rows_size", "shared", "later"), result)
 
 
 def drop_repeats(docs: DataFrame) -> DataFrame:
