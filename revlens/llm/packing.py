@@ -109,9 +109,10 @@ class WordEncoder:
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> WordEncoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
-    encoder = WordEncoder(definition)
-    until_task_end(encoder.forget)
-    return encoder
+    return WordEncoder(definition)
+
+
+until_task_end(_encoder.cache_clear)
 
 
 def boundaries(ids: np.ndarray, doc_ends: np.ndarray, sentence_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

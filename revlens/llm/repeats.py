@@ -35,13 +35,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from revlens.llm.common import map_batches, map_groups, offsets, portions, stored, take_runs, until_task_end, whole_text
+from revlens.llm.common import map_batches, map_groups, offsets, portions, return_memory, stored, take_runs, until_task_end, whole_text
 
 LENGTH = 50
 #: Bytes of an anchor, and of the seed whose smallest hash in a string points to it.
 ANCHOR, SEED = 26, 8
 #: Text of a block, and of the documents hashed at a time.
-BLOCK_BYTES, SLICE_BYTES = 5_000_000, 1_000_000
+BLOCK_BYTES, SLICE_BYTES = 3_000_000, 1_000_000
 #: Text whose anchors one task compares at a time.
 BUCKET_BYTES = 32_000_000
 #: An anchor that starts more runs of strings than this is frequent.
@@ -261,12 +261,13 @@ def _blocks(docs: DataFrame) -> DataFrame:
 
 
 def _row_by_row(work: Callable[[dict], pa.RecordBatch | None], *columns: str) -> Callable:
-    """A ``map_batches`` function that hands over one block at a time; its arrays are gone before the next is read."""
+    """A ``map_batches`` function that hands over one block at a time, and returns its memory before the next."""
 
     def run(batches):
         for batch in batches:
             for number in range(batch.num_rows):
                 yield from filter(None, map(work, batch.select(list(columns)).slice(number, 1).to_pylist()))
+                return_memory()
 
     return run
 
