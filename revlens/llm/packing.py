@@ -1,6 +1,6 @@
 """Pack whole documents into fixed-length training sequences, in table order.
 
-Each batch of documents is one stream of tokens. A dynamic programme chooses
+Each few megabytes of documents are one stream of tokens. A dynamic programme chooses
 where the windows end: it minimises padding plus a penalty for every cut inside
 a document, small at a sentence end and larger elsewhere. The best previous cut
 of each boundary is the minimum over a sliding range, kept in a monotone queue,
@@ -14,6 +14,7 @@ import os
 import unicodedata
 from collections import deque
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from revlens.llm.bpe import _Numbers, _read
-from revlens.llm.common import map_batches, offsets, take_runs, texts, until_task_end
+from revlens.llm.common import map_batches, offsets, portions, take_runs, texts, until_task_end
 
 SEQUENCE = 4096
 END_OF_DOCUMENT = 2
@@ -30,6 +31,8 @@ END_OF_DOCUMENT = 2
 SENTENCE_CUT, HARD_CUT = 2, 32
 #: Longer stretches without a sentence end get a boundary after every so many tokens.
 STRETCH = 64
+#: Text that is packed as one stream; only its last sequence may stay unfilled.
+STREAM_BYTES = 8_000_000
 #: Distinct words remembered between batches of a Python worker; beyond that it starts anew.
 REMEMBERED_WORDS = 1_000_000
 
@@ -168,9 +171,7 @@ def pack(docs: DataFrame, tokenizer_path: str | None = None, size: int = SEQUENC
 
     def run(batches):
         sequence = TaskContext.get().partitionId() << 36
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in chain.from_iterable(portions(rows, "text", STREAM_BYTES) for rows in batches):
             encoder = _encoder(definition.value)
             ids, sizes = encoder.encode(batch["text"].to_pylist())
             doc_ends = np.cumsum(sizes + 1)
