@@ -34,7 +34,7 @@ STRETCH = 64
 #: Text that is packed as one stream; only its last sequence may stay unfilled.
 STREAM_BYTES = 8_000_000
 #: Distinct words remembered between batches of a Python worker; beyond that it starts anew.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 
 #: Marks that often follow a word.
 MARKS = ".,;:!?"
