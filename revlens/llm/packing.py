@@ -34,7 +34,7 @@ STRETCH = 64
 #: Text that is packed as one stream; only its last sequence may stay unfilled.
 STREAM_BYTES = 8_000_000
 #: Distinct words remembered between batches of a Python worker; beyond that it starts anew.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_000_000
 
 #: Marks that often follow a word.
 MARKS = ".,;:!?"
@@ -95,9 +95,9 @@ class WordEncoder:
         self.sizes = np.concatenate((self.sizes, np.fromiter(map(len, runs), np.int64, len(runs)) // 4))
         self.ids = np.concatenate((self.ids, np.frombuffer(b"".join(runs), np.uint32)))
 
-    def encode(self, batch: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, batch: list[str], remembered: int = REMEMBERED_WORDS) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, and the number of ids of each text."""
-        if len(self.numbers) > REMEMBERED_WORDS:
+        if len(self.numbers) > remembered:
             self.forget()
         known = len(self.numbers)
         words = [np.fromiter(map(self.numbers.__getitem__, self.words(text)), np.int32) for text in batch]
@@ -157,7 +157,7 @@ def choose_cuts(places: np.ndarray, costs: np.ndarray, size: int) -> list[int]:
     return cuts[::-1]
 
 
-def pack(docs: DataFrame, tokenizer_path: str | None = None, size: int = SEQUENCE) -> DataFrame:
+def pack(docs: DataFrame, tokenizer_path: str | None = None, size: int = SEQUENCE, remembered: int = REMEMBERED_WORDS) -> DataFrame:
     """Every document's tokens in pieces, each with its place in a sequence of at most ``size``.
 
     Returns ``doc_id``, ``start`` (tokens of the document before the piece),
@@ -165,7 +165,8 @@ def pack(docs: DataFrame, tokenizer_path: str | None = None, size: int = SEQUENC
     ``sequence_id`` and ``offset`` (place in the sequence). A document ends with
     ``END_OF_DOCUMENT``; a null or empty text is that token alone. Rows that
     share an id or have none are packed like any other; each row's pieces follow
-    one another. Readers pad a sequence's end to ``size``.
+    one another. Readers pad a sequence's end to ``size``. A worker remembers
+    about ``remembered`` distinct words; fewer take less memory and more time.
     """
     definition = docs.sparkSession.sparkContext.broadcast(_read(tokenizer_path or default_tokenizer()).decode())
 
@@ -173,7 +174,7 @@ def pack(docs: DataFrame, tokenizer_path: str | None = None, size: int = SEQUENC
         sequence = TaskContext.get().partitionId() << 36
         for batch in chain.from_iterable(portions(rows, "text", STREAM_BYTES) for rows in batches):
             encoder = _encoder(definition.value)
-            ids, sizes = encoder.encode(batch["text"].to_pylist())
+            ids, sizes = encoder.encode(batch["text"].to_pylist(), remembered)
             doc_ends = np.cumsum(sizes + 1)
             ids = np.insert(ids, np.cumsum(sizes), END_OF_DOCUMENT)
             cuts = np.array(choose_cuts(*boundaries(ids, doc_ends, encoder.sentence_ends), size))
