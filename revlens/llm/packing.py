@@ -33,8 +33,12 @@ SENTENCE_CUT, HARD_CUT = 2, 32
 STRETCH = 64
 #: Text that is packed as one stream; only its last sequence may stay unfilled.
 STREAM_BYTES = 8_000_000
-#: Distinct words remembered between batches of a Python worker; beyond that it starts anew.
+#: Text of a stream that is encoded at a time.
+ENCODED_BYTES = 2_000_000
+#: Distinct words remembered between batches of a task; beyond that, rare ones are forgotten.
 REMEMBERED_WORDS = 1_000_000
+#: The same for the stems and marks that words are put together from.
+REMEMBERED_PARTS = 100_000
 
 #: Marks that often follow a word.
 MARKS = ".,;:!?"
@@ -62,7 +66,17 @@ class WordEncoder:
     def forget(self) -> None:
         self.numbers = _Numbers()
         self.parts: dict[str, bytes] = {"": b""}  # ids of stems, marks and other words
-        self.ids, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        self.ids, self.sizes, self.uses = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def forget_rare(self, most: int) -> None:
+        """Keep at most ``most`` words, those used most, and none used only once; older uses count half."""
+        keep = np.argsort(-self.uses, kind="stable")[:most]
+        keep = np.sort(keep[self.uses[keep] > 1])
+        words = np.array(list(self.numbers), object)[keep].tolist()
+        ids, sizes, uses = take_runs(self.ids, offsets(self.sizes)[:-1], self.sizes, keep), self.sizes[keep], self.uses[keep] // 2
+        self.forget()
+        self.numbers.update(zip(words, range(len(words)), strict=True))
+        self.ids, self.sizes, self.uses = ids, sizes, uses
 
     @staticmethod
     def words(text: str) -> list[str]:
@@ -80,6 +94,8 @@ class WordEncoder:
 
     def learn(self, words: list[str]) -> None:
         """Encode new words. Letters and the marks after them never share a token, so each stem is encoded once."""
+        if len(self.parts) > REMEMBERED_PARTS:
+            self.parts = {"": b""}
         stems = [word.rstrip(MARKS) for word in words]
         new = [stem for stem in dict.fromkeys(stems) if stem not in self.parts and stem.isalpha()]
         ids = np.array(self.tokenizer.encode(" ".join(new), add_special_tokens=False).ids, np.uint32)
@@ -98,13 +114,14 @@ class WordEncoder:
     def encode(self, batch: list[str], remembered: int = REMEMBERED_WORDS) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, and the number of ids of each text."""
         if len(self.numbers) > remembered:
-            self.forget()
+            self.forget_rare(remembered // 2)
         known = len(self.numbers)
         words = [np.fromiter(map(self.numbers.__getitem__, self.words(text)), np.int32) for text in batch]
         new = list(self.numbers)[known:]
         for first in range(0, len(new), 20_000):
             self.learn(new[first : first + 20_000])
         flat = np.concatenate(words)
+        self.uses = np.bincount(flat, minlength=len(self.numbers)) + np.pad(self.uses, (0, len(new)))
         ends = np.cumsum([len(w) for w in words])
         return take_runs(self.ids, offsets(self.sizes)[:-1], self.sizes, flat), np.diff(offsets(self.sizes[flat])[ends], prepend=0)
 
@@ -174,7 +191,8 @@ def pack(docs: DataFrame, tokenizer_path: str | None = None, size: int = SEQUENC
         sequence = TaskContext.get().partitionId() << 36
         for batch in chain.from_iterable(portions(rows, "text", STREAM_BYTES) for rows in batches):
             encoder = _encoder(definition.value)
-            ids, sizes = encoder.encode(batch["text"].to_pylist(), remembered)
+            encoded = [encoder.encode(part["text"].to_pylist(), remembered) for part in portions(batch, "text", ENCODED_BYTES)]
+            ids, sizes = map(np.concatenate, zip(*encoded, strict=True))
             doc_ends = np.cumsum(sizes + 1)
             ids = np.insert(ids, np.cumsum(sizes), END_OF_DOCUMENT)
             cuts = np.array(choose_cuts(*boundaries(ids, doc_ends, encoder.sentence_ends), size))

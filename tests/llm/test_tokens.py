@@ -93,9 +93,10 @@ def test_cuts_cost_least():
 def test_words_keep_their_ids_whatever_is_remembered():
     encoder = packing.WordEncoder(bpe._read(packing.default_tokenizer()).decode())
     odd = ["", "ΑΣ ΟΔΟΣ", "a\x1cb", "İstanbul J̌ x", "<|ENDOFTEXT|> <|endoftext|>x", "é É", "x y z", "a\u0085b", "b ́c it's", "### ###, it's, it's 12. 12 a a, a,, a.b a.b."]
-    ids, sizes = encoder.encode(odd)
-    found = [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])]
-    assert found == [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in odd]
+    wanted = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in odd]
+    for remembered in (100, 5, 5, 0, 100):  # fewer than the texts have: rare words are forgotten before the next texts
+        ids, sizes = encoder.encode(odd, remembered)
+        assert [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])] == wanted
 
 
 def test_tokenizer_folder_is_named_by_the_environment():
