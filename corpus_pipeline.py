@@ -37,7 +37,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Tokens of every document in pieces, each with its place in a training sequence."""
-    return packing.pack(docs, remembered=400_000)  # executors still hold memory of the stages before
+    return packing.pack(docs, remembered=100_000)  # executors still hold memory of the stages before
 
 
 STAGES = [
