@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from revlens.operators import distributions as dist
-from revlens.operators import profile, text, timeseries
+from revlens.operators import layers, profile, text, timeseries
+from revlens.operators.features import text_features
 
 SERIES = [0, 0, 0, 1, 2, 3, 4, 40]
 
@@ -176,3 +177,56 @@ def test_null_mask_sample_is_repeatable(spark):
     b = profile.null_mask_sample(df.repartition(2), n=20, seed=7).collect()
     assert len(a) == 20 and sorted(a) == sorted(b)
     assert profile.null_mask_sample(df, n=100).count() == 50
+
+
+@pytest.fixture()
+def few_reviews(spark):
+    first, second = dt.datetime(2024, 5, 1, 9), dt.datetime(2024, 5, 2, 9)
+    rows = [  # made-up reviews
+        (1, "A", "aaa!", 0, 1, first),
+        (1, "A", "Bé", 2, 1, first),
+        (2, None, "c c", None, 0, first),
+        (2, None, "", 7, 0, second),
+        (1, "A", "😀" * 6, 1, 1, second),
+    ]
+    return spark.createDataFrame(rows, "app_id long, app_name string, review_text string, review_votes int, label int, timestamp timestamp")
+
+
+def test_report_over_all_layers(few_reviews):
+    gold = layers.daily_stats(few_reviews)
+    report = profile.eda_report(few_reviews.union(few_reviews), few_reviews, gold).first().asDict()
+    assert report == {
+        "bronze_rows": 10, "silver_rows": 5, "gold_rows": 4, "distinct_apps": 2,
+        "positives": 3, "negatives": 2, "positive_pct": 60.0, "negative_pct": 40.0,
+        "avg_length": 3.0, "avg_length_pos": 4.0, "avg_length_neg": 1.5,
+        "top_app": "A", "top_app_count": 3,
+        "votes_mean": 2.5, "votes_median": 1, "votes_max": 7, "imbalance_ratio": 1.5,
+    }
+
+
+def test_report_over_empty_layers(few_reviews):
+    none = few_reviews.limit(0)
+    report = profile.eda_report(none, none, layers.daily_stats(none)).first()
+    assert (report.bronze_rows, report.silver_rows, report.gold_rows, report.positives) == (0, 0, 0, 0)
+    assert (report.positive_pct, report.avg_length, report.top_app, report.votes_max) == (0.0, 0.0, None, None)
+
+
+def test_busiest_app_days_break_ties_by_key(few_reviews):
+    days = timeseries.top_app_days(layers.daily_stats(few_reviews), 3).collect()
+    assert [(d.review_date.day, d.app_id, d.total_reviews, d.positive_count) for d in days] == [(1, 1, 2, 2), (1, 2, 1, 0), (2, 1, 1, 1)]
+
+
+def test_summary_of_text_features(few_reviews):
+    features = text_features(few_reviews)
+    found = {r.feature: r for r in profile.feature_summary(features, ("label", "text_length", "exclamation_count")).collect()}
+    assert (found["label"]["count"], found["label"].mean, found["label"].max) == (5, pytest.approx(0.6), 1.0)
+    lengths = found["text_length"]
+    assert (lengths.mean, lengths.min, lengths.max) == (3.0, 0.0, 6.0) and lengths.std == pytest.approx(5**0.5)
+    assert (found["exclamation_count"].mean, found["exclamation_count"].max) == (pytest.approx(0.2), 1.0)
+
+
+def test_approximate_lengths_are_within_their_rank_error(spark):
+    texts = spark.range(1, 20_001).select(F.expr("repeat('é', int(id % 1000) + 1)").alias("review_text"))
+    exact, near = dist.length_stats(texts).first(), dist.approx_length_stats(texts).first()
+    assert (near.mean_length, near.max_length) == (exact.mean_length, exact.max_length) == (500.5, 1000)
+    assert abs(near.median_length - exact.median_length) <= 1 and abs(near.p99_length - exact.p99_length) <= 1
