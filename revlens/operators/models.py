@@ -14,7 +14,6 @@ from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
     DecisionTreeClassifier,
     GBTClassificationModel,
-    GBTClassifier,
     LogisticRegression,
     LogisticRegressionModel,
     NaiveBayes,
@@ -26,6 +25,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revlens.operators.boosting import SparseGBTClassifier
+
 MODEL_NAMES = ("LogisticRegression", "DecisionTree", "RandomForest", "GBT", "NaiveBayes")
 
 DEFAULT_PARAMS = {
@@ -40,7 +41,7 @@ _ESTIMATORS = {
     "LogisticRegression": LogisticRegression,
     "DecisionTree": DecisionTreeClassifier,
     "RandomForest": RandomForestClassifier,
-    "GBT": GBTClassifier,
+    "GBT": SparseGBTClassifier,
     "NaiveBayes": NaiveBayes,
 }
 
