@@ -8,6 +8,7 @@ and time follow the number of words. Loss, steps and parameters are those of
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -18,9 +19,9 @@ from pyspark.sql import functions as F
 
 from revlens.session import share_package
 
-#: Rows that are held together as arrays.
-BLOCK = 8192
-BLOCK_SCHEMA = "sizes binary, codes binary, sign binary, weight binary, score binary"
+#: Rows, and values, that are held together as arrays at most. Rows are numbered in two bytes.
+BLOCK, BLOCK_VALUES = 1 << 16, 1 << 23
+BLOCK_SCHEMA = "starts binary, rows binary, weight binary, target binary"
 #: Depth up to which the figures of a level's nodes fit a task.
 DEEPEST = 8
 LEAST_GAIN = 1e-12
@@ -32,6 +33,7 @@ class Bins(NamedTuple):
     slot: np.ndarray  # of each code
     start: np.ndarray  # smallest value of each code
     zero: np.ndarray  # code of the value 0 in each slot
+    first: np.ndarray  # first code of each slot, and the end of the last
 
 
 class Tree(NamedTuple):
@@ -67,7 +69,8 @@ def find_bins(rows: DataFrame, features: str, width: int, most: int) -> Bins:
     value = np.concatenate((np.full(width, -np.inf), np.zeros(len(below)), value))
     order = np.lexsort((value, slot))
     slot, value = slot[order], value[order]
-    return Bins(slot, value, np.searchsorted(slot, np.arange(width)) + np.bincount(slot[value <= 0], minlength=width) - 1)
+    first = np.searchsorted(slot, np.arange(width + 1))
+    return Bins(slot, value, first[:-1] + np.bincount(slot[value <= 0], minlength=width) - 1, first)
 
 
 def _in_order(slot: np.ndarray, value: np.ndarray) -> np.ndarray:
@@ -77,56 +80,68 @@ def _in_order(slot: np.ndarray, value: np.ndarray) -> np.ndarray:
     return pairs
 
 
-def _pack(arrays: list[np.ndarray], names: list[str]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([array.tobytes()], pa.binary()) for array in arrays], names)
+def _together(batches) -> Iterator[pa.Table]:
+    """The rows of ``batches`` in tables that fill a block."""
+    held, rows, values = [], 0, 0
+    for batch in batches:
+        for part in (batch.slice(at, 1024) for at in range(0, batch.num_rows, 1024)):
+            size = len(part["slots"].flatten())
+            if held and (rows + part.num_rows > BLOCK or values + size > BLOCK_VALUES):
+                yield pa.Table.from_batches(held).combine_chunks()
+                held, rows, values = [], 0, 0
+            held.append(part)
+            rows, values = rows + part.num_rows, values + size
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
 
 
 def _blocks(rows: DataFrame, features: str, bins) -> DataFrame:
-    """Rows as arrays: the codes of values that aren't 0, sign of the label, weight, and a score of 0."""
+    """Rows as arrays: those that hold each code, one code after the other from its start on, and every row's weight and sign of the label.
+
+    A split then reads only the rows that hold its slot. The value 0 is left out.
+    """
     share_package(rows.sparkSession)
 
     def run(batches):
         starts = _in_order(bins.value.slot, bins.value.start)
-        for batch in batches:
-            for part in (batch.slice(at, BLOCK) for at in range(0, batch.num_rows, BLOCK)):
-                slots, values = (part[name].flatten().to_numpy() for name in ("slots", "values"))
-                row = np.repeat(np.arange(part.num_rows), part["slots"].value_lengths().to_numpy())[values != 0]
-                codes = np.searchsorted(starts, _in_order(slots, values)[values != 0], side="right") - 1
-                sizes = np.bincount(row, minlength=part.num_rows)
-                sign = 2 * part["label"].to_numpy() - 1
-                yield _pack([sizes.astype(np.int32), codes.astype(np.int32), sign, part["weight"].to_numpy(), np.zeros(len(sign))], BLOCK_SCHEMA.replace(" binary", "").split(", "))
+        for part in (table.to_batches()[0] for table in _together(batches)):
+            slots, values = (part[name].flatten().to_numpy() for name in ("slots", "values"))
+            row = np.repeat(np.arange(part.num_rows, dtype=np.uint16), part["slots"].value_lengths().to_numpy())[values != 0]
+            codes = np.searchsorted(starts, _in_order(slots, values)[values != 0], side="right") - 1
+            ends = np.cumsum(np.bincount(codes, minlength=len(starts)))
+            arrays = np.append(0, ends).astype(np.int32), row[np.argsort(codes, kind="stable")], part["weight"].to_numpy(), 2 * part["label"].to_numpy() - 1
+            yield pa.RecordBatch.from_arrays([pa.array([array.tobytes()], pa.binary()) for array in arrays], ["starts", "rows", "weight", "target"])
 
     return _values(rows, features, "label", "weight").mapInArrow(run, BLOCK_SCHEMA)
 
 
 def _opened(batches):
-    """Each block's arrays, and the row of each code."""
+    """Each block's arrays."""
     for batch in batches:
         for block in zip(*batch.columns, strict=True):
-            sizes, codes, sign, weight, score = (np.frombuffer(array.as_buffer(), kind) for array, kind in zip(block, (np.int32, np.int32, float, float, float), strict=True))
-            yield sizes, codes, sign, weight, score, np.repeat(np.arange(len(sizes)), sizes)
-
-
-def _nodes(tree: Tree, bins: Bins, rows: int, row: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """The node that each row ends in."""
-    node = np.zeros(rows, np.int64)
-    inner = tree.split > 0
-    slot = np.where(inner, bins.slot[tree.split], -1)
-    zero_right = inner & (bins.zero[slot] >= tree.split)
-    asked = np.zeros(len(bins.zero), bool)
-    asked[slot[inner]] = True
-    held = np.flatnonzero(asked[bins.slot][codes])
-    row, codes = row[held], codes[held]
-    of = bins.slot[codes]
-    while inner[node].any():
-        right = zero_right[node]
-        here = np.flatnonzero(of == slot[node[row]])
-        right[row[here]] = codes[here] >= tree.split[node[row[here]]]
-        node = np.where(inner[node], 2 * node + 1 + right, node)
+            yield [np.frombuffer(array.as_buffer(), kind) for array, kind in zip(block, (np.int32, np.uint16, float, float), strict=True)]
+
+
+def _nodes(tree: Tree, bins: Bins, starts: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
+    """The node that each of a block's ``size`` rows ends in."""
+    node = np.zeros(size, np.int32)
+    numbers = np.arange(len(tree.split), dtype=np.int32)
+    zero_right = bins.zero[bins.slot[tree.split]] >= tree.split
+    onward = np.where(tree.split > 0, 2 * numbers + 1 + zero_right, numbers).astype(np.int32)  # for rows that hold 0 in the slot
+    parents = [0]
+    while parents := [parent for parent in parents if tree.split[parent]]:
+        after = onward[node]
+        for parent in parents:
+            split, slot = tree.split[parent], bins.slot[tree.split[parent]]
+            first, end = (bins.first[slot], split) if zero_right[parent] else (split, bins.first[slot + 1])
+            others = rows[starts[first] : starts[end]]
+            after[others[node[others] == parent]] = 2 * parent + 2 - zero_right[parent]
+        node = after
+        parents = [child for parent in parents for child in (2 * parent + 1, 2 * parent + 2)]
     return node
 
 
-def _best_splits(blocks: DataFrame, tree: Tree, level: int, bins, first: bool, least_gain: float = LEAST_GAIN) -> list:
+def _best_splits(blocks: DataFrame, tree: Tree, level: int, bins, least_gain: float = LEAST_GAIN) -> list:
     """The split of largest gain for each node of a level: ``node, split, gain`` and the ``sums`` of the node and its left child.
 
     Sums are of rows, weights and weighted targets. A node without a gain has the split 0.
@@ -134,29 +149,29 @@ def _best_splits(blocks: DataFrame, tree: Tree, level: int, bins, first: bool, l
     start, width = 2**level - 1, 2**level
 
     def count(batches):
-        size = len(bins.value.slot) + 1  # the last code stands for all rows
-        sums = np.zeros((3, width * size))
-        for sizes, codes, sign, weight, score, row in _opened(batches):
-            node = _nodes(tree, bins.value, len(sizes), row, codes) - start
-            target = sign if first else 4 * sign / (1 + np.exp(2 * sign * score))
-            place = np.concatenate((node[row] * size + codes, node * size + size - 1))
-            row = np.concatenate((row, np.arange(len(sizes))))[place >= 0]
-            place = place[place >= 0]
+        size = len(bins.value.slot)
+        sums = np.zeros((3, size + 1, width + 1))  # the last code stands for all rows, the last node for leaves above
+        for starts, rows, weight, target in _opened(batches):
+            node = _nodes(tree, bins.value, starts, rows, len(weight)) - start
+            node[node < 0] = width
+            place = np.repeat(np.arange(size, dtype=np.int32) * (width + 1), np.diff(starts)) + node[rows]
             for total, each in zip(sums, (None, weight, weight * target), strict=True):
-                total += np.bincount(place, None if each is None else each[row], minlength=len(total))
-        for number, part in enumerate(np.split(sums, width, axis=1)):
+                total[:-1] += np.bincount(place, None if each is None else each[rows], minlength=size * (width + 1)).reshape(size, -1)
+                total[-1] += np.bincount(node, each, minlength=width + 1)
+        for number in range(width):
+            part = sums[:, :, number]
             held = np.flatnonzero(part[0])
             if len(held):
                 yield pa.RecordBatch.from_pylist([{"node": start + number, "codes": held.tobytes(), "sums": part[:, held].tobytes()}], parts)
 
     def choose(table: pa.Table) -> pa.Table:
-        slot, _, zero = bins.value
+        slot, _, zero, firsts = bins.value
+        firsts = firsts[:-1]
         sums = np.zeros((3, len(slot) + 1))
         for codes, part in zip(table["codes"], table["sums"], strict=True):
             codes = np.frombuffer(codes.as_buffer(), np.int64)
             sums[:, codes] += np.frombuffer(part.as_buffer()).reshape(3, -1)
         sums, total = sums[:, :-1], sums[:, -1:]
-        firsts = np.searchsorted(slot, np.arange(len(zero)))
         sums[:, zero] += total - np.add.reduceat(sums, firsts, axis=1)  # rows that don't name a slot hold 0 there
         upto = np.cumsum(sums, axis=1)
         left = upto - (upto - sums)[:, firsts][:, slot]
@@ -178,12 +193,12 @@ def _best_splits(blocks: DataFrame, tree: Tree, level: int, bins, first: bool, l
     return counted.groupBy("node").applyInArrow(choose, "node int, split int, gain double, total array<double>, left array<double>").collect()
 
 
-def grow_tree(blocks: DataFrame, bins, depth: int, first: bool) -> Tree:
-    """A regression tree for the labels' signs, or else for the slope of the loss at the present scores."""
+def grow_tree(blocks: DataFrame, bins, depth: int) -> Tree:
+    """A regression tree for the targets."""
     size = 2 ** (depth + 1) - 1
     tree = Tree(np.zeros(size, np.int64), *np.zeros((4, size)))
     for level in range(depth):
-        found = _best_splits(blocks, tree, level, bins, first)
+        found = _best_splits(blocks, tree, level, bins)
         for node, split, gain, total, left in found:
             parts = {node: total}
             if split:
@@ -196,17 +211,21 @@ def grow_tree(blocks: DataFrame, bins, depth: int, first: bool) -> Tree:
     return tree
 
 
-def _scored(blocks: DataFrame, trees: list[Tree], steps: list[float], bins) -> DataFrame:
-    """The blocks with the scores that all trees give. No round builds on the one before, which would lengthen Spark's plans."""
+def _sloped(blocks: DataFrame, trees: list[Tree], steps: list[float], bins) -> DataFrame:
+    """The blocks with the slope of the loss, at the scores that all ``trees`` give, as target in place of the label's sign.
+
+    No round builds on the one before, which would lengthen Spark's plans.
+    """
 
     def run(batches):
         for batch in batches:
-            scores = []
-            for sizes, codes, _, _, score, row in _opened([batch]):
+            targets = []
+            for starts, rows, weight, sign in _opened([batch]):
+                score = np.zeros(len(sign))
                 for tree, step in zip(trees, steps, strict=True):
-                    score = score + step * tree.value[_nodes(tree, bins.value, len(sizes), row, codes)]
-                scores.append(score.tobytes())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(scores, pa.binary())], batch.schema.names)
+                    score += step * tree.value[_nodes(tree, bins.value, starts, rows, len(sign))]
+                targets.append((4 * sign / (1 + np.exp(2 * sign * score))).tobytes())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(targets, pa.binary())], batch.schema.names)
 
     return blocks.mapInArrow(run, BLOCK_SCHEMA)
 
@@ -261,10 +280,11 @@ class SparseGBTClassifier(GBTClassifier):
         blocks = _blocks(rows, features, bins).coalesce(spark.sparkContext.defaultParallelism).persist()
         trees, steps = [], []
         for number in range(self.getMaxIter()):
-            scored = _scored(blocks, trees, steps, bins).persist()
-            trees.append(grow_tree(scored, bins, self.getMaxDepth(), first=not number))
+            targets = _sloped(blocks, trees, steps, bins).persist() if number else blocks  # the first tree fits the signs
+            trees.append(grow_tree(targets, bins, self.getMaxDepth()))
             steps.append(self.getStepSize() if number else 1.0)
-            scored.unpersist()
+            if number:
+                targets.unpersist()
         blocks.unpersist()
         model = self._create_model(_mllib_model(spark, self.uid, trees, steps, bins.value))
         bins.unpersist()
