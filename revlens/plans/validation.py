@@ -28,6 +28,8 @@ from revlens.session import fresh_folder
 from revlens.sources.tables import append_layer, overwrite_layer, read_layer
 
 MODEL = "LogisticRegression"
+#: Training rows that a task holds at most, but for chance: stored counts pack well, and a file's rows take far more room in memory.
+TASK_ROWS = 100_000
 
 
 def store_term_counts(reviews: DataFrame, part: Column, path: str, keep=()) -> DataFrame:
@@ -50,10 +52,16 @@ def has_both_classes(rows: DataFrame) -> bool:
     return rows.select("label").distinct().limit(2).count() == 2
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """``rows`` in as many parts as their number asks for, if they lie in fewer."""
+    parts = -(-rows.count() // TASK_ROWS)
+    return rows.repartition(parts) if parts > rows.rdd.getNumPartitions() else rows
+
+
 @contextmanager
 def weighted(features: PipelineModel, train: DataFrame) -> Iterator[DataFrame]:
     """Assembled training rows with class weights counted there, kept while models are fitted on them."""
-    rows = fe.with_class_weights(features.transform(train)).persist()
+    rows = fe.with_class_weights(features.transform(spread(train)), train).persist()
     try:
         yield rows
     finally:

@@ -106,3 +106,12 @@ def test_stream_scores_each_message_once_across_a_restart(spark, sf001, workdir)
     probability = found.join(decoded.select("partition", "offset", "review_text", "review_votes"), ["partition", "offset"])
     spread = probability.groupBy("review_text", "review_votes").agg(F.count_distinct("prob_positive").alias("n"))
     assert spread.agg(F.max("n")).first()[0] == 1
+
+
+def test_no_task_holds_more_training_rows_as_reviews_grow(spark, workdir, monkeypatch):
+    monkeypatch.setattr(validation, "TASK_ROWS", 50, raising=False)
+    reviews = spark.range(600).selectExpr("concat('fun ', id) review_text", "0 review_votes", "int(id % 2) label").coalesce(1)
+    stored = validation.store_term_counts(reviews, F.lit(0), os.path.join(workdir, "counts"))
+    with validation.weighted(validation.fitted_features(stored), stored) as rows:
+        sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 600 and max(sizes) <= 60
