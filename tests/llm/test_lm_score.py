@@ -86,6 +86,14 @@ def test_prose_beats_the_same_words_shuffled(spark, mixed_model, script):
     assert all(means[i] > means[i + 5] + 0.2 for i in range(5))
 
 
+def test_one_run_through_the_texts_learns_from_every_place(spark, monkeypatch):
+    monkeypatch.setattr(lm_score, "LEAST_PLACES", 1)
+    # invented text: two places in sixteen differ from all others
+    docs = spark.createDataFrame([(1, "1122222222222222" * 6000)], "doc_id long, text string")
+    model = lm_score.fit(docs)
+    assert lm_score.score(docs, model).first().mean_log_probability > -0.8
+
+
 def test_the_vocabulary_grows_with_the_corpus(spark):
     corpus = lambda count: spark.createDataFrame([(i, sentences(i, 30)) for i in range(count)], "doc_id long, text string")
     small, large = (lm_score.fit(corpus(count), rounds=0) for count in (5, 80))
