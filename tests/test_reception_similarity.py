@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -121,6 +122,18 @@ def test_themes_explain_the_reviews(spark, sf001, workdir):
     assert held.count() == silver.count() and len(held.first().themes) == 10
 
 
+def test_themes_found_together_are_those_of_each_review(monkeypatch):
+    pick = np.random.default_rng(3)
+    reviews = [sorted(pick.choice(30, size, replace=False).tolist()) for size in (3, 0, 12, 1, 7, 0)]
+    slots, values = pa.array(reviews, pa.list_(pa.int32())), pa.array([[2.0] * len(r) for r in reviews])
+    words, prior = pick.dirichlet(np.ones(30), 4).T, np.full(4, 0.1)
+    filled, together, *_ = themes._find_themes(slots, values, words, prior)
+    monkeypatch.setattr(themes, "TOGETHER", 1)
+    assert filled.tolist() == [0, 2, 3, 4]
+    assert together == pytest.approx(themes._find_themes(slots, values, words, prior)[1], abs=0.01)
+    assert together.sum(axis=1) == pytest.approx([2 * len(reviews[i]) + 0.4 for i in filled], abs=0.01)
+
+
 def test_no_themes_without_words(spark):
     assert themes.fit_themes(_silver(spark, [(0, 1, "a", "...", 0, 1)])) is None
 
