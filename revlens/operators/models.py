@@ -12,20 +12,19 @@ import time
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
-    DecisionTreeClassifier,
     GBTClassificationModel,
     LogisticRegression,
     LogisticRegressionModel,
     NaiveBayes,
     NaiveBayesModel,
     RandomForestClassificationModel,
-    RandomForestClassifier,
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.operators.boosting import SparseGBTClassifier
+from revlens.operators.forest import SparseDecisionTreeClassifier, SparseRandomForestClassifier
 
 MODEL_NAMES = ("LogisticRegression", "DecisionTree", "RandomForest", "GBT", "NaiveBayes")
 
@@ -39,8 +38,8 @@ DEFAULT_PARAMS = {
 
 _ESTIMATORS = {
     "LogisticRegression": LogisticRegression,
-    "DecisionTree": DecisionTreeClassifier,
-    "RandomForest": RandomForestClassifier,
+    "DecisionTree": SparseDecisionTreeClassifier,
+    "RandomForest": SparseRandomForestClassifier,
     "GBT": SparseGBTClassifier,
     "NaiveBayes": NaiveBayes,
 }
