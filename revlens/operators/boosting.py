@@ -34,6 +34,7 @@ class Bins(NamedTuple):
     start: np.ndarray  # smallest value of each code
     zero: np.ndarray  # code of the value 0 in each slot
     first: np.ndarray  # first code of each slot, and the end of the last
+    middle: np.ndarray  # halfway from the next smaller value that occurs to the start of each code
 
 
 class Tree(NamedTuple):
@@ -59,18 +60,23 @@ def find_bins(rows: DataFrame, features: str, width: int, most: int) -> Bins:
     counted = each.filter("value != 0").groupBy("slot", "value").agg(F.count(F.lit(1)).alias("n"))
     by_slot = Window.partitionBy("slot")
     upto = F.sum("n").over(by_slot.orderBy("value"))
-    ranked = counted.withColumns({"distinct": F.count(F.lit(1)).over(by_slot), "total": F.sum("n").over(by_slot), "upto": upto})
+    before = F.lag("value").over(by_slot.orderBy("value"))
+    negative = F.max(F.when(F.col("value") < 0, F.col("value"))).over(by_slot)
+    figures = {"distinct": F.count(F.lit(1)).over(by_slot), "total": F.sum("n").over(by_slot), "upto": upto}
+    ranked = counted.withColumns(figures | {"before": before, "negative": negative})
     quantile = lambda rank: F.floor(rank * (most - 2) / F.col("total"))
     starts = (F.col("distinct") < most) | (F.col("upto") == F.col("n")) | (quantile(F.col("upto")) > quantile(F.col("upto") - F.col("n")))
-    found = ranked.filter(starts).select("slot", "value").toArrow()  # bounded by the slots, not by the rows
-    slot, value = found["slot"].to_numpy(), found["value"].to_numpy()
-    below = np.unique(slot[value < 0])  # slots where 0 needs a range of its own
+    found = ranked.filter(starts).select("slot", "value", "before", "negative").toArrow()  # bounded by the slots, not by the rows
+    slot, value, before, negative = (found[name].to_numpy() for name in ("slot", "value", "before", "negative"))
+    before = np.fmax(before, np.where(value > 0, 0, -np.inf))
+    below, at = np.unique(slot[value < 0], return_index=True)  # slots where 0 needs a range of its own
+    before = np.concatenate((np.full(width, -np.inf), negative[value < 0][at], before))
     slot = np.concatenate((np.arange(width), below, slot))
     value = np.concatenate((np.full(width, -np.inf), np.zeros(len(below)), value))
     order = np.lexsort((value, slot))
-    slot, value = slot[order], value[order]
+    slot, value, before = slot[order], value[order], before[order]
     first = np.searchsorted(slot, np.arange(width + 1))
-    return Bins(slot, value, first[:-1] + np.bincount(slot[value <= 0], minlength=width) - 1, first)
+    return Bins(slot, value, first[:-1] + np.bincount(slot[value <= 0], minlength=width) - 1, first, (before + value) / 2)
 
 
 def _in_order(slot: np.ndarray, value: np.ndarray) -> np.ndarray:
@@ -165,7 +171,7 @@ def _best_splits(blocks: DataFrame, tree: Tree, level: int, bins, least_gain: fl
                 yield pa.RecordBatch.from_pylist([{"node": start + number, "codes": held.tobytes(), "sums": part[:, held].tobytes()}], parts)
 
     def choose(table: pa.Table) -> pa.Table:
-        slot, _, zero, firsts = bins.value
+        slot, _, zero, firsts, _ = bins.value
         firsts = firsts[:-1]
         sums = np.zeros((3, len(slot) + 1))
         for codes, part in zip(table["codes"], table["sums"], strict=True):

@@ -213,7 +213,7 @@ def _mllib_trees(spark: SparkSession, uid: str, trees: list[Tree], bins: Bins) -
         predicted, impurity = float(value > 0), (1 - value**2) / 2
         if not split:
             return leaf(predicted, impurity, stats)
-        most = float(np.nextafter(bins.start[split], -np.inf))  # MLlib sends values up to this one left
+        most = float(min(bins.middle[split], np.nextafter(bins.start[split], -np.inf)))  # MLlib sends values up to this one left
         children = build(tree, classes, 2 * node + 1), build(tree, classes, 2 * node + 2)
         return inner(predicted, impurity, float(tree.gain[node]), *children, below(int(bins.slot[split]), most), stats)
 

@@ -3,6 +3,7 @@ import pytest
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import Vectors
+from pyspark.sql.functions import transform
 
 from revlens.operators import forest, models
 
@@ -34,6 +35,12 @@ def test_a_tree_is_that_of_mllib(rows, monkeypatch, params, most):
     assert np.allclose(found.featureImportances.toArray(), wanted.featureImportances.toArray(), atol=1e-9)
 
 
+def test_values_between_those_learned_from_go_where_mllib_sends_them(rows):
+    other = rows.withColumn("features", array_to_vector(transform(vector_to_array("features"), lambda value: value * 0.7)))
+    wanted, found = (learner(maxDepth=4).fit(rows) for learner in (DecisionTreeClassifier, forest.SparseDecisionTreeClassifier))
+    assert np.allclose(chances(found, other), chances(wanted, other), atol=1e-9)
+
+
 def test_a_forest_is_as_good_as_that_of_mllib_and_comes_out_the_same_again(rows):
     train, test = rows.filter("id % 3 > 0"), rows.filter("id % 3 = 0")
     labels = np.array([row.label for row in test.orderBy("id").collect()])
