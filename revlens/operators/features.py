@@ -7,8 +7,6 @@ with the data on the driver.
 
 from __future__ import annotations
 
-import functools
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import IDF, HashingTF, StopWordsRemover, Tokenizer, VectorAssembler
 from pyspark.ml.linalg import SparseVector, DenseVector, VectorUDT
@@ -117,10 +115,18 @@ def with_class_weights(df: DataFrame, fit_on: DataFrame | None = None, label: st
     return df.join(F.broadcast(weights), label, "left")
 
 
+def complete(df: DataFrame) -> DataFrame:
+    """Rows that feature assembly keeps, of those that went through ``prepare_text``.
+
+    Their text is never null, and neither is what is counted in it, so only votes can be missing.
+    """
+    votes = F.col("review_votes_d")
+    return df.filter(votes.isNotNull() & ~F.isnan(votes))
+
+
 def assembled_labels(df: DataFrame, label: str = "label") -> DataFrame:
     """Labels of the rows that feature assembly keeps, found without building any feature vector."""
-    valid = [F.col(c).isNotNull() & ~F.isnan(c) for c in TEXT_FEATURES]
-    return prepare_text(df).filter(functools.reduce(Column.__and__, valid)).select(label)
+    return complete(prepare_text(df)).select(label)
 
 
 def split_column(df: DataFrame, train: float = 0.8, seed: int = 42) -> Column:
@@ -174,8 +180,17 @@ def fit_features(train: DataFrame, with_clipped: bool = True) -> PipelineModel:
 
 
 def apply_features(model: PipelineModel, df: DataFrame) -> DataFrame:
-    """Assembled features of ``df``; rows with a null or NaN feature are dropped."""
-    return model.transform(prepare_text(df))
+    """Assembled features of ``df``; rows with a null or NaN feature are dropped.
+
+    They are dropped first: an assembler that skips rows has every text turned
+    into numbers twice, once to test the row and once to assemble it.
+    """
+    out = complete(prepare_text(df))
+    for stage in model.stages:
+        if isinstance(stage, VectorAssembler):
+            stage = stage.copy({stage.handleInvalid: "error"})
+        out = stage.transform(out)
+    return out
 
 
 def _clip_vector(v):

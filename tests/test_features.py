@@ -99,3 +99,12 @@ def test_feature_vector_layout_and_names(spark, reviews):
     attrs = out.schema["features"].metadata["ml_attr"]["attrs"]
     names = {a["idx"]: a["name"] for group in attrs.values() for a in group}
     assert names[5000] == "text_length" and names[5004] == "exclamation_count"
+
+
+def test_texts_become_features_once(reviews):
+    model = fe.fit_features(reviews)
+    assembled = fe.apply_features(model, reviews)
+    plan = assembled.select("features")._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line and "UDF" in line]
+    both = [frame.select("user_id", "features", "features_nn").collect() for frame in (assembled, model.transform(fe.prepare_text(reviews)))]
+    assert sorted(both[0], key=str) == sorted(both[1], key=str) and len(both[0]) < reviews.count()
