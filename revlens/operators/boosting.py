@@ -8,11 +8,13 @@ and time follow the number of words. Loss, steps and parameters are those of
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,10 +23,12 @@ from revlens.session import share_package
 
 #: Rows, and values, that are held together as arrays at most. Rows are numbered in two bytes.
 BLOCK, BLOCK_VALUES = 1 << 16, 1 << 23
-BLOCK_SCHEMA = "starts binary, rows binary, weight binary, target binary"
+BLOCK_SCHEMA, KINDS = "starts binary, rows binary, weight binary, sign binary", (np.int32, np.uint16, float, float)
 #: Depth up to which the figures of a level's nodes fit a task.
 DEEPEST = 8
 LEAST_GAIN = 1e-12
+#: Rounds of boosting after which scores are worked out afresh.
+AFRESH = 10
 
 
 class Bins(NamedTuple):
@@ -116,7 +120,7 @@ def _blocks(rows: DataFrame, features: str, bins) -> DataFrame:
             codes = np.searchsorted(starts, _in_order(slots, values)[values != 0], side="right") - 1
             ends = np.cumsum(np.bincount(codes, minlength=len(starts)))
             arrays = np.append(0, ends).astype(np.int32), row[np.argsort(codes, kind="stable")], part["weight"].to_numpy(), 2 * part["label"].to_numpy() - 1
-            yield pa.RecordBatch.from_arrays([pa.array([array.tobytes()], pa.binary()) for array in arrays], ["starts", "rows", "weight", "target"])
+            yield pa.RecordBatch.from_arrays([pa.array([array.tobytes()], pa.binary()) for array in arrays], ["starts", "rows", "weight", "sign"])
 
     return _values(rows, features, "label", "weight").mapInArrow(run, BLOCK_SCHEMA)
 
@@ -125,7 +129,7 @@ def _opened(batches):
     """Each block's arrays."""
     for batch in batches:
         for block in zip(*batch.columns, strict=True):
-            yield [np.frombuffer(array.as_buffer(), kind) for array, kind in zip(block, (np.int32, np.uint16, float, float), strict=True)]
+            yield [np.frombuffer(array.as_buffer(), kind) for array, kind in zip(block, KINDS, strict=True)]
 
 
 def _nodes(tree: Tree, bins: Bins, starts: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
@@ -147,36 +151,66 @@ def _nodes(tree: Tree, bins: Bins, starts: np.ndarray, rows: np.ndarray, size: i
     return node
 
 
-def _best_splits(blocks: DataFrame, tree: Tree, level: int, bins, least_gain: float = LEAST_GAIN) -> list:
-    """The split of largest gain for each node of a level: ``node, split, gain`` and the ``sums`` of the node and its left child.
+class Block(NamedTuple):
+    """Rows of a block as ``_blocks`` gives them, with their scores so far and what the next tree is to fit."""
+
+    starts: np.ndarray
+    rows: np.ndarray
+    weight: np.ndarray
+    sign: np.ndarray
+    score: np.ndarray
+    target: np.ndarray
+
+
+def _unscored(arrays: Iterable) -> Block:
+    """A block before the first tree, which fits the signs."""
+    starts, rows, weight, sign = (np.frombuffer(array, kind) for array, kind in zip(arrays, KINDS, strict=True))
+    return Block(starts, rows, weight, sign, np.zeros(len(sign)), sign)
+
+
+def _sloped(blocks: RDD, trees: list[Tree], steps: list[float], bins) -> RDD:
+    """The blocks after more ``trees``, with the slope of the loss as target."""
+
+    def run(block: Block) -> Block:
+        score = block.score.copy()
+        for tree, step in zip(trees, steps, strict=True):
+            score += step * tree.value[_nodes(tree, bins.value, block.starts, block.rows, len(score))]
+        return block._replace(score=score, target=4 * block.sign / (1 + np.exp(2 * block.sign * score)))
+
+    return blocks.map(run)
+
+
+def _best_splits(blocks: RDD, tree: Tree, level: int, bins, least_gain: float = LEAST_GAIN) -> list[tuple]:
+    """The split of largest gain for each node of a level: ``node, split, gain`` and the sums of the node and of its left child.
 
     Sums are of rows, weights and weighted targets. A node without a gain has the split 0.
     """
     start, width = 2**level - 1, 2**level
 
-    def count(batches):
+    def count(part: int, some: Iterator[Block]):
         size = len(bins.value.slot)
         sums = np.zeros((3, size + 1, width + 1))  # the last code stands for all rows, the last node for leaves above
-        for starts, rows, weight, target in _opened(batches):
-            node = _nodes(tree, bins.value, starts, rows, len(weight)) - start
+        for starts, rows, weight, _, _, target in some:
+            node = _nodes(tree, bins.value, starts, rows, len(weight)).astype(np.intp) - start
             node[node < 0] = width
-            place = np.repeat(np.arange(size, dtype=np.int32) * (width + 1), np.diff(starts)) + node[rows]
+            rows = rows.astype(np.intp)  # once, or each use below would do it
+            place = np.repeat(np.arange(size) * (width + 1), np.diff(starts))
+            place += node.take(rows)
             for total, each in zip(sums, (None, weight, weight * target), strict=True):
-                total[:-1] += np.bincount(place, None if each is None else each[rows], minlength=size * (width + 1)).reshape(size, -1)
+                total[:-1] += np.bincount(place, None if each is None else each.take(rows), minlength=size * (width + 1)).reshape(size, -1)
                 total[-1] += np.bincount(node, each, minlength=width + 1)
         for number in range(width):
-            part = sums[:, :, number]
-            held = np.flatnonzero(part[0])
+            held = np.flatnonzero(sums[0, :, number])
             if len(held):
-                yield pa.RecordBatch.from_pylist([{"node": start + number, "codes": held.tobytes(), "sums": part[:, held].tobytes()}], parts)
+                yield start + number, (part, held, sums[:, held, number])
 
-    def choose(table: pa.Table) -> pa.Table:
+    def choose(found: tuple[int, Iterable]) -> tuple:
+        node, parts = found
         slot, _, zero, firsts, _ = bins.value
         firsts = firsts[:-1]
         sums = np.zeros((3, len(slot) + 1))
-        for codes, part in zip(table["codes"], table["sums"], strict=True):
-            codes = np.frombuffer(codes.as_buffer(), np.int64)
-            sums[:, codes] += np.frombuffer(part.as_buffer()).reshape(3, -1)
+        for _, codes, part in sorted(parts, key=itemgetter(0)):  # the same order gives the same tree
+            sums[:, codes] += part
         sums, total = sums[:, :-1], sums[:, -1:]
         sums[:, zero] += total - np.add.reduceat(sums, firsts, axis=1)  # rows that don't name a slot hold 0 there
         upto = np.cumsum(sums, axis=1)
@@ -189,17 +223,13 @@ def _best_splits(blocks: DataFrame, tree: Tree, level: int, bins, least_gain: fl
         share = lambda part: part[2] ** 2 / part[1]
         gain[splits] = (share(left[:, splits]) + share(right[:, splits]) - share(total)) / total[1]
         best = int(np.argmax(gain))
-        split = best if gain[best] > least_gain else 0
-        row = {"node": table["node"][0].as_py(), "split": split, "gain": float(gain[best]), "total": total[:, 0].tolist(), "left": left[:, best].tolist()}
-        return pa.Table.from_pylist([row], schema)
+        return node, best if gain[best] > least_gain else 0, float(gain[best]), total[:, 0], left[:, best]
 
-    parts = pa.schema({"node": pa.int32(), "codes": pa.binary(), "sums": pa.binary()})
-    schema = pa.schema({"node": pa.int32(), "split": pa.int32(), "gain": pa.float64(), "total": pa.list_(pa.float64()), "left": pa.list_(pa.float64())})
-    counted = blocks.mapInArrow(count, "node int, codes binary, sums binary")
-    return counted.groupBy("node").applyInArrow(choose, "node int, split int, gain double, total array<double>, left array<double>").collect()
+    tasks = min(width, blocks.getNumPartitions())
+    return blocks.mapPartitionsWithIndex(count).groupByKey(tasks).map(choose).collect()
 
 
-def grow_tree(blocks: DataFrame, bins, depth: int) -> Tree:
+def grow_tree(blocks: RDD, bins, depth: int) -> Tree:
     """A regression tree for the targets."""
     size = 2 ** (depth + 1) - 1
     tree = Tree(np.zeros(size, np.int64), *np.zeros((4, size)))
@@ -209,31 +239,36 @@ def grow_tree(blocks: DataFrame, bins, depth: int) -> Tree:
             parts = {node: total}
             if split:
                 tree.split[node], tree.gain[node] = split, gain
-                parts |= {2 * node + 1: left, 2 * node + 2: np.subtract(total, left)}
+                parts |= {2 * node + 1: left, 2 * node + 2: total - left}
             for part, (count, weight, target) in parts.items():
                 tree.count[part], tree.weight[part], tree.value[part] = count, weight, target / weight if weight else 0.0
-        if not any(row.split for row in found):
+        if not any(split for _, split, *_ in found):
             break
     return tree
 
 
-def _sloped(blocks: DataFrame, trees: list[Tree], steps: list[float], bins) -> DataFrame:
-    """The blocks with the slope of the loss, at the scores that all ``trees`` give, as target in place of the label's sign.
+def boost(blocks: RDD, bins, rounds: int, depth: int, step: float) -> tuple[list[Tree], list[float]]:
+    """Trees that each fit what those before leave over, and their weights.
 
-    No round builds on the one before, which would lengthen Spark's plans.
+    Scores are carried from round to round. Now and then they are worked out from
+    the first blocks again, so that a lost part is rebuilt in a few steps.
     """
-
-    def run(batches):
-        for batch in batches:
-            targets = []
-            for starts, rows, weight, sign in _opened([batch]):
-                score = np.zeros(len(sign))
-                for tree, step in zip(trees, steps, strict=True):
-                    score += step * tree.value[_nodes(tree, bins.value, starts, rows, len(sign))]
-                targets.append((4 * sign / (1 + np.exp(2 * sign * score))).tobytes())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(targets, pa.binary())], batch.schema.names)
-
-    return blocks.mapInArrow(run, BLOCK_SCHEMA)
+    trees, steps, last, since = [], [], blocks, 0
+    for number in range(rounds):
+        if number:
+            source, since = (blocks, 0) if number % AFRESH == 0 else (last, since)
+            scored = _sloped(source, trees[since:], steps[since:], bins).persist(StorageLevel.MEMORY_AND_DISK)
+            since = number
+        else:
+            scored = blocks
+        trees.append(grow_tree(scored, bins, depth))
+        steps.append(step if number else 1.0)
+        if last is not blocks:
+            last.unpersist()
+        last = scored
+    if last is not blocks:
+        last.unpersist()
+    return trees, steps
 
 
 def _mllib_model(spark: SparkSession, uid: str, trees: list[Tree], steps: list[float], bins: Bins):
@@ -282,15 +317,9 @@ class SparseGBTClassifier(GBTClassifier):
         weight = F.col(self.getWeightCol()) if self.isSet("weightCol") else F.lit(1.0)
         rows = dataset.select(features, F.col(self.getLabelCol()).cast("double").alias("label"), weight.cast("double").alias("weight"))
         bins = spark.sparkContext.broadcast(find_bins(rows, features, some[0].size, self.getMaxBins()))
-        # as many parts as can be worked on at once, so that their sums stay few
-        blocks = _blocks(rows, features, bins).coalesce(spark.sparkContext.defaultParallelism).persist()
-        trees, steps = [], []
-        for number in range(self.getMaxIter()):
-            targets = _sloped(blocks, trees, steps, bins).persist() if number else blocks  # the first tree fits the signs
-            trees.append(grow_tree(targets, bins, self.getMaxDepth()))
-            steps.append(self.getStepSize() if number else 1.0)
-            if number:
-                targets.unpersist()
+        # as many parts as can be worked on at once, so that their sums stay few; some hundred short passes follow, which cost least without a plan
+        blocks = _blocks(rows, features, bins).coalesce(spark.sparkContext.defaultParallelism).rdd.map(_unscored).persist(StorageLevel.MEMORY_AND_DISK)
+        trees, steps = boost(blocks, bins, self.getMaxIter(), self.getMaxDepth(), self.getStepSize())
         blocks.unpersist()
         model = self._create_model(_mllib_model(spark, self.uid, trees, steps, bins.value))
         bins.unpersist()

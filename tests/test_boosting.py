@@ -52,3 +52,21 @@ def test_blocks_hold_no_more_rows_than_two_bytes_number():
     batch = pa.table({"slots": pa.array([[1]] * 70_000), "values": pa.array([[1.0]] * 70_000)}).to_batches()[0]
     sizes = [part.num_rows for part in boosting._together([batch, batch])]
     assert sum(sizes) == 140_000 and max(sizes) <= boosting.BLOCK
+
+
+def test_scores_are_carried_from_round_to_round(rows, monkeypatch):
+    shared = rows.sparkSession.sparkContext.broadcast(boosting.find_bins(rows, "features", WIDTH, 32))
+    blocks = boosting._blocks(rows, "features", shared).rdd.map(boosting._unscored).persist()
+    added, slope = [], boosting._sloped
+
+    def sloped(source, trees, steps, bins):
+        added.append(len(trees))
+        return slope(source, trees, steps, bins)
+
+    monkeypatch.setattr(boosting, "_sloped", sloped)
+    monkeypatch.setattr(boosting, "AFRESH", 3)
+    carried, _ = boosting.boost(blocks, shared, 6, 2, 0.3)
+    assert added == [1, 1, 3, 1, 1]
+    monkeypatch.setattr(boosting, "AFRESH", 1)
+    afresh, _ = boosting.boost(blocks, shared, 6, 2, 0.3)
+    assert all(np.allclose(one.value, other.value) for one, other in zip(carried, afresh, strict=True))
