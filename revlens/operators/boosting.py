@@ -9,12 +9,13 @@ and time follow the number of words. Loss, steps and parameters are those of
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from contextlib import nullcontext
 from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, Broadcast, StorageLevel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -125,6 +126,47 @@ def _blocks(rows: DataFrame, features: str, bins) -> DataFrame:
     return _values(rows, features, "label", "weight").mapInArrow(run, BLOCK_SCHEMA)
 
 
+class Binned(NamedTuple):
+    """Training rows as blocks, kept for several passes, and the ranges that their codes stand for."""
+
+    bins: Broadcast
+    blocks: DataFrame
+
+    def release(self) -> None:
+        self.blocks.unpersist()
+        self.bins.unpersist()
+
+
+def bin_rows(rows: DataFrame, features: str, width: int, most: int) -> Binned:
+    """``rows`` of features, ``label`` and ``weight`` as numbered blocks."""
+    context = rows.sparkSession.sparkContext
+    bins = context.broadcast(find_bins(rows, features, width, most))
+    # numbered before they are put together, so that each block keeps its number and with it the rows that a forest draws
+    blocks = _blocks(rows, features, bins).withColumn("number", F.monotonically_increasing_id())
+    # as many parts as can be worked on at once, so that their sums stay few
+    return Binned(bins, blocks.coalesce(context.defaultParallelism).persist())
+
+
+class SharedBins:
+    """Lets learners that are fitted to the same rows, one after the other, sort the values into ranges once."""
+
+    def __init__(self):
+        self.held: dict[tuple, Binned] = {}
+
+    def __enter__(self) -> SharedBins:
+        return self
+
+    def __exit__(self, *_) -> None:
+        for binned in self.held.values():
+            binned.release()
+        self.held.clear()
+
+    def of(self, rows: DataFrame, features: str, width: int, most: int) -> Binned:
+        if (features, most) not in self.held:
+            self.held[features, most] = bin_rows(rows, features, width, most)
+        return self.held[features, most]
+
+
 def _opened(batches):
     """Each block's arrays."""
     for batch in batches:
@@ -307,6 +349,7 @@ class SparseGBTClassifier(GBTClassifier):
     """
 
     OTHERS = ("subsamplingRate", "featureSubsetStrategy", "minInstancesPerNode", "minInfoGain", "minWeightFractionPerNode", "validationIndicatorCol")
+    shared: SharedBins | None = None
 
     def _fit(self, dataset: DataFrame):
         features = self.getFeaturesCol()
@@ -316,11 +359,11 @@ class SparseGBTClassifier(GBTClassifier):
         spark = dataset.sparkSession
         weight = F.col(self.getWeightCol()) if self.isSet("weightCol") else F.lit(1.0)
         rows = dataset.select(features, F.col(self.getLabelCol()).cast("double").alias("label"), weight.cast("double").alias("weight"))
-        bins = spark.sparkContext.broadcast(find_bins(rows, features, some[0].size, self.getMaxBins()))
-        # as many parts as can be worked on at once, so that their sums stay few; some hundred short passes follow, which cost least without a plan
-        blocks = _blocks(rows, features, bins).coalesce(spark.sparkContext.defaultParallelism).rdd.map(_unscored).persist(StorageLevel.MEMORY_AND_DISK)
-        trees, steps = boost(blocks, bins, self.getMaxIter(), self.getMaxDepth(), self.getStepSize())
-        blocks.unpersist()
-        model = self._create_model(_mllib_model(spark, self.uid, trees, steps, bins.value))
-        bins.unpersist()
+        with nullcontext(self.shared) if self.shared else SharedBins() as shared:
+            bins, blocks = shared.of(rows, features, some[0].size, self.getMaxBins())
+            # some hundred short passes follow, which cost least without a plan
+            blocks = blocks.drop("number").rdd.map(_unscored).persist(StorageLevel.MEMORY_AND_DISK)
+            trees, steps = boost(blocks, bins, self.getMaxIter(), self.getMaxDepth(), self.getStepSize())
+            blocks.unpersist()
+            model = self._create_model(_mllib_model(spark, self.uid, trees, steps, bins.value))
         return self._copyValues(model)

@@ -130,12 +130,13 @@ def assembled_labels(df: DataFrame, label: str = "label") -> DataFrame:
 
 
 def split_column(df: DataFrame, train: float = 0.8, seed: int = 42) -> Column:
-    """'train' or 'test' from a seeded hash of the whole row.
+    """'train' or 'test' from a seeded hash of the whole row, without what ``with_terms`` added.
 
     Depends only on seed and row content, so it is repeatable whatever the
     partitioning; equal rows land on the same side.
     """
-    h = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns]), F.lit(1_000_000))
+    own = [c for c in df.columns if not (_has_terms(df) and c in TERM_COLUMNS)]
+    h = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in own]), F.lit(1_000_000))
     return F.when(h < F.lit(int(round(train * 1_000_000))), "train").otherwise("test")
 
 
@@ -174,9 +175,30 @@ def prepare_text(df: DataFrame) -> DataFrame:
     return feats.withColumn("review_votes_nn", F.greatest(F.col("review_votes_d"), F.lit(0.0)))
 
 
+#: Columns that ``with_terms`` adds.
+TERM_COLUMNS = (*TEXT_FEATURES, "review_votes_nn", "tf")
+
+
+def with_terms(df: DataFrame) -> DataFrame:
+    """Add all that features take from a text by itself: style features, clipped votes and term counts.
+
+    Stored once, such rows serve any number of feature fits, which then don't read the texts again.
+    """
+    own = df.columns
+    counted = hashed_tf(prepare_text(df.withColumn("__text", F.col("review_text"))))
+    return counted.select(*[F.col("__text").alias(c) if c == "review_text" else c for c in own], *TERM_COLUMNS)
+
+
+def _has_terms(df: DataFrame) -> bool:
+    return set(TERM_COLUMNS) <= set(df.columns)
+
+
 def fit_features(train: DataFrame, with_clipped: bool = True) -> PipelineModel:
     """Fit the feature pipeline (the IDF) on ``train`` rows."""
-    return feature_pipeline(with_clipped=with_clipped).fit(prepare_text(train))
+    pipeline = feature_pipeline(with_clipped=with_clipped)
+    if not _has_terms(train):
+        return pipeline.fit(prepare_text(train))
+    return PipelineModel(stages=[stage.fit(train) if isinstance(stage, IDF) else stage for stage in pipeline.getStages()])
 
 
 def apply_features(model: PipelineModel, df: DataFrame) -> DataFrame:
@@ -185,8 +207,11 @@ def apply_features(model: PipelineModel, df: DataFrame) -> DataFrame:
     They are dropped first: an assembler that skips rows has every text turned
     into numbers twice, once to test the row and once to assemble it.
     """
-    out = complete(prepare_text(df))
+    counted = _has_terms(df)
+    out = complete(df if counted else prepare_text(df))
     for stage in model.stages:
+        if counted and isinstance(stage, (Tokenizer, StopWordsRemover, HashingTF)):
+            continue
         if isinstance(stage, VectorAssembler):
             stage = stage.copy({stage.handleInvalid: "error"})
         out = stage.transform(out)

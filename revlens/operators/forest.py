@@ -8,6 +8,7 @@ and slots, and pruning are those of MLlib, and so are the fitted models.
 
 from __future__ import annotations
 
+from contextlib import nullcontext
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassi
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.operators.boosting import LEAST_GAIN, Bins, Tree, _blocks, _nodes, _opened, find_bins
+from revlens.operators.boosting import LEAST_GAIN, Bins, SharedBins, Tree, _nodes, _opened
 
 #: Depth up to which nodes are numbered.
 DEEPEST = 12
@@ -50,6 +51,20 @@ def _places(slots: np.ndarray, bins: Bins) -> tuple[np.ndarray, np.ndarray]:
     return np.append(0, np.cumsum(sizes)), sizes
 
 
+class Values(NamedTuple):
+    """The values of a block that aren't 0, by code."""
+
+    starts: np.ndarray  # of each code
+    rows: np.ndarray
+    slots: np.ndarray
+    codes: np.ndarray
+
+    @classmethod
+    def of(cls, starts: np.ndarray, rows: np.ndarray, bins: Bins) -> Values:
+        sizes = np.diff(starts)
+        return cls(starts, rows.astype(np.intp), np.repeat(bins.slot, sizes), np.repeat(np.arange(len(sizes), dtype=np.int32), sizes))
+
+
 class _Level:
     """Figures of the open ``nodes`` of one tree: rows, weights and weighted signs of the label, by node, slot and range."""
 
@@ -61,31 +76,33 @@ class _Level:
         self.rank[nodes] = np.arange(len(nodes))
         starts, _ = _places(slots, bins)
         self.ends = starts[np.append(0, np.cumsum([len(each) for each in tried]))]
-        self.slots, column = np.unique(slots, return_inverse=True)
-        self.column, self.node = column, np.repeat(np.arange(len(nodes)), [len(each) for each in tried])
+        self.slots, self.column = np.unique(slots, return_inverse=True)
+        if 2 * len(self.slots) > len(bins.zero):  # picking out the values of so many slots takes longer than to pass over the others
+            self.slots, self.column = np.arange(len(bins.zero)), slots
+        self.node = np.repeat(np.arange(len(nodes)), [len(each) for each in tried])
         self.shift = starts[:-1] - bins.first[slots]
         self.sums, self.totals = np.zeros((3, starts[-1])), np.zeros((3, len(nodes)))
 
-    def add(self, block: int, starts: np.ndarray, rows: np.ndarray, codes: np.ndarray, weight: np.ndarray, sign: np.ndarray) -> None:
-        size = self.totals.shape[1]
-        rank = self.rank[_nodes(self.tree, self.bins, starts, rows, len(weight))]
+    def add(self, number: int, block: Values, weight: np.ndarray, sign: np.ndarray) -> None:
+        size, width = self.totals.shape[1], len(self.slots)
+        starts, rows, slots, codes = block
+        rank = self.rank[_nodes(self.tree, self.bins, starts, rows, len(weight))].astype(np.intp)
         times = np.ones(len(weight))
         if self.plan.drawn:
-            times = np.random.default_rng((self.plan.seed, self.number, block)).poisson(1.0, len(weight)).astype(float)
+            times = np.random.default_rng((self.plan.seed, self.number, number)).poisson(1.0, len(weight)).astype(float)
             rank[times == 0] = size
         figures = times, times * weight, times * weight * sign
-        none = np.iinfo(np.int32).min
-        shift = np.full((len(self.slots), size + 1), none, np.int32)
-        shift[self.column, self.node] = self.shift
-        first, end = starts[self.bins.first[self.slots]], starts[self.bins.first[self.slots + 1]]
-        if len(self.slots) < len(self.bins.zero):
+        if width < len(self.bins.zero):
+            first, end = starts[self.bins.first[self.slots]], starts[self.bins.first[self.slots + 1]]
             parts = [slice(*ends) for ends in zip(first.tolist(), end.tolist(), strict=True)]
             rows, codes = (np.concatenate([each[part] for part in parts]) for each in (rows, codes))
-        found = np.repeat(np.arange(len(self.slots), dtype=np.int32) * (size + 1), end - first)
-        found += rank[rows]
-        found = shift.ravel()[found]
-        held = np.flatnonzero(found != none)
-        place, rows = found[held] + codes[held], rows[held]
+            slots = np.repeat(np.arange(width), end - first)
+        tried, shift = np.zeros((size + 1, width), bool), np.empty((size + 1, width), np.int32)
+        tried[self.node, self.column], shift[self.node, self.column] = True, self.shift
+        found = (rank * width).take(rows)
+        found += slots
+        held = np.flatnonzero(tried.take(found))  # few, as a node tries few slots
+        place, rows = shift.take(found[held]) + codes[held], rows[held]
         for sums, totals, each in zip(self.sums, self.totals, figures, strict=True):
             sums += np.bincount(place, each[rows], minlength=len(sums))
             totals += np.bincount(rank, each, minlength=size + 1)[:size]
@@ -119,9 +136,9 @@ def _split_nodes(blocks: DataFrame, plan: Plan, trees: list[Tree], nodes: dict[i
         for batch in batches:
             for number, arrays in zip(batch["number"].to_pylist(), _opened([batch.select(range(4))]), strict=True):
                 starts, rows, weight, sign = arrays
-                codes = np.repeat(np.arange(len(starts) - 1, dtype=np.int32), np.diff(starts))
+                block = Values.of(starts, rows, bins.value)
                 for level in levels:
-                    level.add(number, starts, rows, codes, weight, sign)
+                    level.add(number, block, weight, sign)
                 least = number if least is None else min(least, number)
         for level in levels if least is not None else ():
             for first in range(0, level.totals.shape[1], TOGETHER):
@@ -233,6 +250,7 @@ class _Sparse:
     """
 
     OTHERS = ("impurity", "minInfoGain", "minWeightFractionPerNode", "subsamplingRate", "featureSubsetStrategy", "bootstrap")
+    shared: SharedBins | None = None
 
     def _fit(self, dataset: DataFrame):
         features, label = self.getFeaturesCol(), F.col(self.getLabelCol()).cast("double")
@@ -243,14 +261,10 @@ class _Sparse:
         width = dataset.select(features).first()[0].size
         weight = F.col(self.getWeightCol()) if self.isSet("weightCol") else F.lit(1.0)
         rows = dataset.select(features, label.alias("label"), weight.cast("double").alias("weight"))
-        bins = spark.sparkContext.broadcast(find_bins(rows, features, width, self.getMaxBins()))
-        # numbered before they are put together, so that each block keeps its number and with it the rows that are drawn
-        blocks = _blocks(rows, features, bins).withColumn("number", F.monotonically_increasing_id())
-        blocks = blocks.coalesce(spark.sparkContext.defaultParallelism).persist()
-        trees = grow_trees(blocks, bins, self._plan(width))
-        blocks.unpersist()
-        model = self._create_model(self._joined(spark, _mllib_trees(spark, self.uid, trees, bins.value), width))
-        bins.unpersist()
+        with nullcontext(self.shared) if self.shared else SharedBins() as shared:
+            bins, blocks = shared.of(rows, features, width, self.getMaxBins())
+            trees = grow_trees(blocks, bins, self._plan(width))
+            model = self._create_model(self._joined(spark, _mllib_trees(spark, self.uid, trees, bins.value), width))
         return self._copyValues(model)
 
 

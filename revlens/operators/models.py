@@ -23,11 +23,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.operators.boosting import SparseGBTClassifier
+from revlens.operators.boosting import SharedBins, SparseGBTClassifier
 from revlens.operators.forest import SparseDecisionTreeClassifier, SparseRandomForestClassifier
 
 MODEL_NAMES = ("LogisticRegression", "DecisionTree", "RandomForest", "GBT", "NaiveBayes")
 
+TREE_MODELS = ("DecisionTree", "RandomForest", "GBT")
+
 DEFAULT_PARAMS = {
     "LogisticRegression": {"maxIter": 100, "regParam": 0.1, "elasticNetParam": 0.0},
     "DecisionTree": {"maxDepth": 10, "minInstancesPerNode": 5, "seed": 42},
@@ -61,9 +63,14 @@ def estimator(name: str, features_col: str = "features", **params):
     )
 
 
-def fit_model(name: str, train: DataFrame, features_col: str = "features", **params):
-    """Fit a named model; returns (model, fit seconds)."""
+def fit_model(name: str, train: DataFrame, features_col: str = "features", shared: SharedBins | None = None, **params):
+    """Fit a named model; returns (model, fit seconds).
+
+    Tree models fitted to the same rows can share their ranges of values through ``shared``.
+    """
     est = estimator(name, features_col, **params)
+    if name in TREE_MODELS:
+        est.shared = shared
     started = time.perf_counter()
     model = est.fit(train.withColumn("label", F.col("label").cast("double")))
     return model, time.perf_counter() - started

@@ -8,12 +8,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from revlens.operators import models as mo
+from revlens.operators.features import with_terms
 from revlens.plans.analysis import eda_statistics
 from revlens.plans.features import build_feature_table
 from revlens.plans.layers import run_layers
 from revlens.plans.models import train_all
 from revlens.session import fresh_folder, log, pin_utc
-from revlens.sources.tables import read_layer, table_path
+from revlens.sources.tables import overwrite_layer, read_layer, table_path
 
 
 def run_batch(spark: SparkSession, topic_source, root: str, topic_fmt: str = "parquet", names=mo.MODEL_NAMES) -> dict:
@@ -27,8 +28,11 @@ def run_batch(spark: SparkSession, topic_source, root: str, topic_fmt: str = "pa
     paths = run_layers(spark, topic_source, root, topic_fmt=topic_fmt)
     bronze, silver, gold = (read_layer(spark, paths[k]) for k in ("bronze", "silver", "gold"))
     eda = eda_statistics(bronze, silver, gold)
-    features = build_feature_table(silver, os.path.join(root, "features"))
-    trained = train_all(silver, os.path.join(root, "models"), os.path.join(root, "runs"), names=names)
+    terms = os.path.join(root, "terms")
+    overwrite_layer(with_terms(silver), terms)  # the feature table and the training features differ only in their weights
+    counted = read_layer(spark, terms)
+    features = build_feature_table(counted, os.path.join(root, "features"))
+    trained = train_all(counted, os.path.join(root, "models"), os.path.join(root, "runs"), names=names)
     report = {
         "eda": eda,
         "features": {

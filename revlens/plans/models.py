@@ -15,6 +15,7 @@ from revlens.operators import evaluation as ev
 from revlens.operators import features as fe
 from revlens.operators import models as mo
 from revlens.operators import runs as ru
+from revlens.operators.boosting import SharedBins
 from revlens.plans.ingest import silver_table
 from revlens.session import fresh_folder
 from revlens.sources.tables import append_layer, overwrite_layer, read_layer, read_named, write_report
@@ -46,7 +47,12 @@ def prepare_training(silver: DataFrame, root: str, train: float = 0.8, seed: int
 
 
 def fit_stored(name: str, sets: dict, **params):
-    """Fit one model on the stored training rows; returns (model, fit seconds)."""
+    """Fit one model on the stored training rows; returns (model, fit seconds).
+
+    Tree models keep the rows in a form of their own, which they share if ``sets`` has ``shared_bins``.
+    """
+    if name in mo.TREE_MODELS:
+        return mo.fit_model(name, sets["train"], shared=sets.get("shared_bins"), **params)
     train = sets["train"].persist()
     try:
         return mo.fit_model(name, train, "features_nn" if name == "NaiveBayes" else "features", **params)
@@ -132,21 +138,22 @@ def train_all(silver: DataFrame, root: str, runs_path: str, experiment: str = ru
     models_dir = os.path.join(root, "models")
     pred_path = os.path.join(root, "predictions")
     seconds, params, paths = {}, {}, {}
-    for name in names:
-        _, secs, path, scored = train_one(name, sets, models_dir)
-        seconds[name], paths[name] = secs, path
-        params[name] = mo.DEFAULT_PARAMS[name]
-        pred = scored.select(
-            F.lit(name).alias("run_id"),
-            F.lit(name).alias("model"),
-            "user_id",
-            "app_id",
-            "label",
-            "raw_prediction",
-            F.col("probability_arr").alias("probability"),
-            "prediction",
-        )
-        append_layer(pred, pred_path)
+    with SharedBins() as sets["shared_bins"]:
+        for name in names:
+            _, secs, path, scored = train_one(name, sets, models_dir)
+            seconds[name], paths[name] = secs, path
+            params[name] = mo.DEFAULT_PARAMS[name]
+            pred = scored.select(
+                F.lit(name).alias("run_id"),
+                F.lit(name).alias("model"),
+                "user_id",
+                "app_id",
+                "label",
+                "raw_prediction",
+                F.col("probability_arr").alias("probability"),
+                "prediction",
+            )
+            append_layer(pred, pred_path)
     preds = read_layer(spark, pred_path)
     records = ru.run_records(preds, experiment, models_dir, params, seconds)
     records = records.withColumn("model_path", F.concat(F.lit(models_dir.rstrip("/") + "/"), F.col("model")))
@@ -279,16 +286,17 @@ def save_models(silver: DataFrame, records: DataFrame, root: str, params: dict |
     records' model names.
     """
     models, measured, sets = dict(models or {}), {}, None
-    for record in records.select("model", "model_path").toLocalIterator():
-        name = _model_class_name(record["model"]) or record["model"]
-        if name not in models:
-            sets = sets or prepare_training(silver, root)
-            classifier, _ = fit_stored(name, sets, **(params or {}).get(record["model"], {}))
-            models[name] = mo.joined(sets["feature_model"], classifier)
-            measured[name] = ev.auc_of(mo.score(classifier, sets["test"]))
-        models[name].write().overwrite().save(record["model_path"])
-        if name in measured:
-            measured[record["model"]] = measured[name]
+    with SharedBins() as shared:
+        for record in records.select("model", "model_path").toLocalIterator():
+            name = _model_class_name(record["model"]) or record["model"]
+            if name not in models:
+                sets = sets or prepare_training(silver, root) | {"shared_bins": shared}
+                classifier, _ = fit_stored(name, sets, **(params or {}).get(record["model"], {}))
+                models[name] = mo.joined(sets["feature_model"], classifier)
+                measured[name] = ev.auc_of(mo.score(classifier, sets["test"]))
+            models[name].write().overwrite().save(record["model_path"])
+            if name in measured:
+                measured[record["model"]] = measured[name]
     return measured
 
 

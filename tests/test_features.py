@@ -108,3 +108,17 @@ def test_texts_become_features_once(reviews):
     assert not [line for line in plan.splitlines() if "Filter" in line and "UDF" in line]
     both = [frame.select("user_id", "features", "features_nn").collect() for frame in (assembled, model.transform(fe.prepare_text(reviews)))]
     assert sorted(both[0], key=str) == sorted(both[1], key=str) and len(both[0]) < reviews.count()
+
+
+def test_stored_terms_give_the_same_split_and_features_without_the_texts(reviews, workdir):
+    reviews = reviews.unionByName(reviews.withColumn("review_text", F.lit(None).cast("string")))
+    fe.with_terms(reviews).write.parquet(f"{workdir}/terms")
+    counted = reviews.sparkSession.read.parquet(f"{workdir}/terms")
+    found = []
+    for frame in (reviews, counted):
+        out = fe.apply_features(fe.fit_features(frame), frame.withColumn("split", fe.split_column(frame, 0.5)))
+        found.append(out.select("user_id", "split", "features", "features_nn"))
+    assert found[0].schema["features"].metadata == found[1].schema["features"].metadata
+    assert sorted(found[0].collect(), key=str) == sorted(found[1].collect(), key=str)
+    plan = found[1].select("features")._jdf.queryExecution().optimizedPlan().toString()
+    assert "review_text" not in plan.split("Relation")[0]

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql.functions import transform
 
-from revlens.operators import forest, models
+from revlens.operators import boosting, forest, models
 
 WIDTH = 30
 
@@ -59,3 +59,15 @@ def test_memory_follows_the_values_not_the_slots(spark, name):
     wide = spark.createDataFrame(found, ["id", "features", "label", "classWeight"])
     model, _ = models.fit_model(name, wide, maxDepth=3)
     assert model.numFeatures == width
+
+
+def test_models_of_the_same_rows_sort_values_into_ranges_once(rows, monkeypatch):
+    made, find = [], boosting.find_bins
+    monkeypatch.setattr(boosting, "find_bins", lambda *args: made.append(args) or find(*args))
+    train, small = rows.withColumnRenamed("weight", "classWeight"), {"DecisionTree": {}, "RandomForest": {"numTrees": 5}, "GBT": {"maxIter": 3}}
+    alone = [chances(models.fit_model(name, train, maxDepth=3, **params)[0], rows) for name, params in small.items()]
+    assert len(made) == 3
+    with boosting.SharedBins() as shared:
+        together = [chances(models.fit_model(name, train, shared=shared, maxDepth=3, **params)[0], rows) for name, params in small.items()]
+    assert len(made) == 4
+    assert np.array_equal(alone, together)
